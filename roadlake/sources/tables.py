@@ -28,3 +28,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(spark, tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its files, with its declared schema.
+
+    New files appearing in the table's folder are picked up as they land.
+    """
+    from roadlake.sources.messages import split_file_path
+
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, pattern = split_file_path(spark, table_path(spark, tables_dir, name))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
