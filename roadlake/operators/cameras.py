@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -91,26 +89,23 @@ _MANIFEST = StructType(
 )
 
 
-def _arrow_fs(root: str):
-    import pyarrow.fs as pafs
-
-    uri = root
-    if uri.startswith("s3a://"):
-        uri = "s3://" + uri[len("s3a://") :]
-    if "://" not in uri and not uri.startswith("file:"):
-        uri = "file://" + uri
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:") :]
-    return pafs.FileSystem.from_uri(uri)
-
-
 def _image_writer(root: str):
+    # Runs on the executors; self-contained so it needs nothing but pyarrow there.
     def write(batches):
         import base64
+        from urllib.parse import quote
 
         import pandas as pd
-
-        fs, base = _arrow_fs(root)
+        import pyarrow.fs as pafs
+
+        uri = root
+        if uri.startswith("s3a://"):
+            uri = "s3://" + uri[len("s3a://") :]
+        elif uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:") :]
+        elif "://" not in uri:
+            uri = "file://" + uri
+        fs, base = pafs.FileSystem.from_uri(uri)
         for batch in batches:
             sizes = []
             for ident, camera, day, text in zip(batch["id"], batch["cameraId"], batch["day"], batch["snapshot"]):
@@ -121,7 +116,12 @@ def _image_writer(root: str):
                     out.write(image)
                 sizes.append(len(image))
             yield pd.DataFrame(
-                {"id": batch["id"], "cameraId": batch["cameraId"], "day": batch["day"], "bytes": pd.Series(sizes, dtype="int64")}
+                {
+                    "id": batch["id"],
+                    "cameraId": batch["cameraId"],
+                    "day": batch["day"],
+                    "bytes": pd.Series(sizes, dtype="int64", index=batch.index),
+                }
             )
 
     return write

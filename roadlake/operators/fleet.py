@@ -243,3 +243,16 @@ def dedupe_records(records: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*[F.col(c).alias(c) for c in cols]), earliest).alias("r"))
         .select(*[F.col(f"r.{c}").alias(c) for c in cols])
     )
+
+
+def speed_histogram_by_vehicle_type(gps: DataFrame, width: int = 10) -> DataFrame:
+    """Histogram of gps speeds in ``width``-unit buckets per vehicle type, with
+    each bucket's share of the type's readings."""
+    rows = not_null(gps, "speed").where(~F.isnan("speed") & (F.col("speed") >= 0))
+    counts = rows.groupBy(
+        "vehicleType", (F.floor(F.col("speed") / width) * width).cast("int").alias("bucket")
+    ).agg(F.count(F.lit(1)).alias("readings"))
+    per_type = counts.groupBy("vehicleType").agg(F.sum("readings").alias("_total"))
+    return counts.join(per_type, counts["vehicleType"].eqNullSafe(per_type["vehicleType"])).select(
+        counts["vehicleType"], "bucket", "readings", (F.col("readings") / F.col("_total")).alias("share")
+    )

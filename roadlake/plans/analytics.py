@@ -280,3 +280,8 @@ def publish_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_feeds_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored feed row as a keyed message on its feed's topic."""
     return journeys.route_feeds_to_topics(_feeds(spark, tables_dir))
+
+
+def speed_histogram_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gps speed histogram in 10-unit buckets per vehicle type."""
+    return fleet.speed_histogram_by_vehicle_type(_t(spark, tables_dir, "gps_data"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, Feed
-from roadlake.sources import fs
+from roadlake.sources import fs, versioned
 
 
 class CheckpointMissingError(RuntimeError):
@@ -24,15 +24,28 @@ class CheckpointMissingError(RuntimeError):
 class Lake:
     root: str
 
-    def data_path(self, feed: Feed | str) -> str:
+    def home(self, feed: Feed | str) -> str:
+        """The feed's folder; rewritten versions live under it."""
         return f"{self.root.rstrip('/')}/data/{_name(feed)}"
 
+    def data_path(self, feed: Feed | str, spark: SparkSession | None = None) -> str:
+        """The folder holding the feed's current files.
+
+        Ingest appends to ``<root>/data/<feed>/live`` until a rewrite
+        (compaction, retention purge) publishes a new version of the feed.
+        """
+        if spark is not None:
+            version = versioned.current(spark, self.home(feed))
+            if version:
+                return version
+        return f"{self.home(feed)}/live"
+
     def checkpoint_path(self, feed: Feed | str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{_name(feed)}"
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """A feed's stored rows: committed files only, declared schema even when empty."""
-        path = self.data_path(feed)
+        path = self.data_path(feed, spark)
         if not fs.exists(spark, path):
             return spark.createDataFrame([], feed.schema)
         return spark.read.schema(feed.schema).parquet(path)

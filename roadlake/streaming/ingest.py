@@ -41,7 +41,7 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Start one feed's ingest query appending to ``lake``."""
     spark = messages.sparkSession
-    output, checkpoint = lake.data_path(feed), lake.checkpoint_path(feed)
+    output, checkpoint = lake.data_path(feed, spark), lake.checkpoint_path(feed)
     guard_output(spark, output, checkpoint)
     writer = (
         decode_stream(messages, feed)
