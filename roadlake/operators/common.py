@@ -23,3 +23,45 @@ def nulls_last_key(c: Column | str) -> list[Column]:
     """Sort expressions that order ``c`` ascending with NULL after every value."""
     c = F.col(c) if isinstance(c, str) else c
     return [c.isNull(), c]
+
+
+# SQL fragments for the reference SQL kept beside the jobs.  They state each
+# job's result in plain SQL over the tables (DuckDB dialect), as tests.
+
+
+def sql_coordinate(location: str, index: int) -> str:
+    """The ``index``-th element of a JSON position array, when it is a number."""
+    return (
+        f"(CASE WHEN json_valid({location}) AND json_type({location}, '$[{index}]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN CAST(json_extract({location}, '$[{index}]') AS DOUBLE) END)"
+    )
+
+
+def sql_strip(text: str) -> str:
+    return f"regexp_replace({text}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')"
+
+
+def sql_condition(text: str) -> str:
+    """Weather condition: stripped, first letter upper case, the rest lower case."""
+    s = sql_strip(text)
+    return f"(upper(substr({s}, 1, 1)) || lower(substr({s}, 2)))"
+
+
+def sql_incident(type_col: str) -> str:
+    return f"({type_col} IS NOT NULL AND lower({sql_strip(type_col)}) <> 'none')"
+
+
+def sql_finite(col: str) -> str:
+    return f"(CASE WHEN NOT isnan({col}) THEN {col} END)"
+
+
+def sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (
+        f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"
+    )
+
+
+def sql_utc(ts: str) -> str:
+    """A timestamp as UTC wall-clock time, whatever the session zone."""
+    return f"timezone('UTC', {ts})"

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.positions import cell, haversine_km, latitude, longitude
 from roadlake.functions.times import time_bucket, utc_day
-from roadlake.operators.common import finite, not_null, nulls_last_key
+from roadlake.operators.common import (
+    finite,
+    not_null,
+    nulls_last_key,
+    sql_coordinate,
+    sql_finite,
+    sql_haversine,
+    sql_utc,
+)
 from roadlake.operators.sequences import with_previous, with_running_max
 
 ATTRIBUTES = ["make", "model", "year", "fuelType"]
@@ -252,7 +260,120 @@ def speed_histogram_by_vehicle_type(gps: DataFrame, width: int = 10) -> DataFram
     counts = rows.groupBy(
         "vehicleType", (F.floor(F.col("speed") / width) * width).cast("int").alias("bucket")
     ).agg(F.count(F.lit(1)).alias("readings"))
-    per_type = counts.groupBy("vehicleType").agg(F.sum("readings").alias("_total"))
-    return counts.join(per_type, counts["vehicleType"].eqNullSafe(per_type["vehicleType"])).select(
-        counts["vehicleType"], "bucket", "readings", (F.col("readings") / F.col("_total")).alias("share")
-    )
+    # The counts are one row per (type, bucket): a small table, so a window over it is cheap.
+    total = F.sum("readings").over(Window.partitionBy("vehicleType"))
+    return counts.select("vehicleType", "bucket", "readings", (F.col("readings") / total).alias("share"))
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+_LAT, _LON = sql_coordinate("location", 0), sql_coordinate("location", 1)
+
+DEVICE_SPEED_SUMMARY_SQL = f"""
+SELECT "deviceId", count(*) AS readings,
+       min({sql_finite('speed')}) AS min_speed, max({sql_finite('speed')}) AS max_speed,
+       avg({sql_finite('speed')}) AS avg_speed,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM vehicle_data WHERE "deviceId" IS NOT NULL GROUP BY "deviceId"
+"""
+
+FLEET_PROFILE_SQL = """
+SELECT make, model, "year", "fuelType", count(DISTINCT "deviceId") AS vehicles, count(*) AS readings
+FROM vehicle_data WHERE "deviceId" IS NOT NULL GROUP BY ALL
+"""
+
+VEHICLE_ATTRIBUTE_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT "deviceId", make, model, "year", "fuelType", count(*) AS n
+  FROM vehicle_data WHERE "deviceId" IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT *, count(*) OVER (PARTITION BY "deviceId") AS variants,
+         sum(n) OVER (PARTITION BY "deviceId") AS readings,
+         row_number() OVER (PARTITION BY "deviceId" ORDER BY n DESC,
+            CAST(make IS NULL AS INT) + CAST(model IS NULL AS INT) + CAST("year" IS NULL AS INT) + CAST("fuelType" IS NULL AS INT),
+            make NULLS FIRST, model NULLS FIRST, "year" NULLS FIRST, "fuelType" NULLS FIRST) AS rk
+  FROM v)
+SELECT "deviceId", variants, CAST(readings AS BIGINT) AS readings, make AS top_make, model AS top_model,
+       "year" AS top_year, "fuelType" AS top_fuel
+FROM r WHERE rk = 1 AND variants >= 2
+"""
+
+UNPACK_LOCATION_SQL = f"""
+SELECT id, "deviceId", "timestamp", {_LAT} AS latitude, {_LON} AS longitude FROM vehicle_data
+"""
+
+DEVICE_LATEST_POSITION_SQL = f"""
+WITH p AS (
+  SELECT *, {_LAT} AS latitude, {_LON} AS longitude FROM vehicle_data
+  WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY "deviceId" ORDER BY "timestamp" DESC, id ASC NULLS LAST) AS rn
+  FROM p WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT "deviceId", "timestamp", latitude, longitude, speed, id FROM r WHERE rn = 1
+"""
+
+SPEED_ZSCORE_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND speed IS NOT NULL AND NOT isnan(speed)),
+s AS (SELECT "deviceId", avg(speed) AS m, stddev_pop(speed) AS sd FROM r GROUP BY "deviceId")
+SELECT id, r."deviceId", "timestamp", speed, (speed - m) / sd AS zscore
+FROM r JOIN s ON r."deviceId" = s."deviceId" WHERE sd > 0 AND abs(speed - m) > 3 * sd
+"""
+
+GRID_CELL_DENSITY_SQL = f"""
+WITH p AS (SELECT *, {_LAT} AS lat, {_LON} AS lon FROM vehicle_data)
+SELECT CAST(floor(lat * 100) AS BIGINT) AS cell_lat, CAST(floor(lon * 100) AS BIGINT) AS cell_lon,
+       count(*) AS readings, count(DISTINCT "deviceId") AS devices, avg({sql_finite('speed')}) AS avg_speed
+FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
+"""
+
+DEVICE_DAILY_ACTIVITY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+e AS (SELECT *, CAST({sql_utc('"timestamp"')} AS DATE) AS day, {_LAT} AS lat, {_LON} AS lon FROM d),
+c AS (SELECT "deviceId", day, count(*) AS readings, min("timestamp") AS first_time, max("timestamp") AS last_time
+      FROM e GROUP BY ALL),
+p AS (SELECT "deviceId", day, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+      FROM e WHERE lat IS NOT NULL AND lon IS NOT NULL
+      WINDOW w AS (PARTITION BY "deviceId", day ORDER BY "timestamp", id NULLS LAST)),
+k AS (SELECT "deviceId", day, sum({sql_haversine('plat', 'plon', 'lat', 'lon')}) AS km FROM p GROUP BY ALL)
+SELECT c."deviceId", c.day, c.readings, c.first_time, c.last_time, coalesce(k.km, 0.0) AS distance_km
+FROM c LEFT JOIN k ON c."deviceId" = k."deviceId" AND c.day = k.day
+"""
+
+DEVICE_TRIPS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+t AS (SELECT DISTINCT "deviceId", "timestamp" FROM d),
+g AS (SELECT "deviceId", "timestamp",
+             CASE WHEN lag("timestamp") OVER w IS NULL
+                    OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 600000000 THEN 1 ELSE 0 END AS s
+      FROM t WINDOW w AS (PARTITION BY "deviceId" ORDER BY "timestamp")),
+k AS (SELECT "deviceId", "timestamp", sum(s) OVER (PARTITION BY "deviceId" ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS trip
+      FROM g)
+SELECT d."deviceId", min(d."timestamp") AS trip_start, max(d."timestamp") AS trip_end, count(*) AS readings,
+       max({sql_finite('speed')}) AS max_speed
+FROM d JOIN k ON d."deviceId" = k."deviceId" AND d."timestamp" = k."timestamp"
+GROUP BY d."deviceId", k.trip
+"""
+
+SPEEDING_EPISODES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+f AS (SELECT *, coalesce(speed > 90 AND NOT isnan(speed), false) AS fast FROM d),
+g AS (SELECT *, row_number() OVER (PARTITION BY "deviceId" ORDER BY "timestamp", id NULLS LAST)
+              - row_number() OVER (PARTITION BY "deviceId", fast ORDER BY "timestamp", id NULLS LAST) AS grp
+      FROM f)
+SELECT "deviceId", min("timestamp") AS start_time, max("timestamp") AS end_time, count(*) AS readings,
+       max(speed) AS max_speed
+FROM g WHERE fast GROUP BY "deviceId", grp
+"""
+
+SPEED_HISTOGRAM_BY_VEHICLE_TYPE_SQL = """
+WITH r AS (SELECT "vehicleType", CAST(floor(speed / 10) * 10 AS INTEGER) AS bucket FROM gps_data
+           WHERE speed IS NOT NULL AND NOT isnan(speed) AND speed >= 0),
+c AS (SELECT "vehicleType", bucket, count(*) AS readings FROM r GROUP BY ALL)
+SELECT "vehicleType", bucket, readings, readings / sum(readings) OVER (PARTITION BY "vehicleType") AS share FROM c
+"""
+
+DEDUPE_FEED_RECORDS_SQL = """
+SELECT id, "deviceId", "timestamp", location, speed, direction, make, model, "year", "fuelType"
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" NULLS LAST) AS rn
+      FROM vehicle_data WHERE id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -1,3 +1,23 @@
-"""Reference SQL for the jobs whose result SQL can state, as tests of them."""
+"""Reference SQL for the jobs whose result plain SQL can state.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs in DuckDB over the tables registered as views under their
+names and returns what the job of the same name returns.  The tests compare
+every job with its statement; jobs whose result is approximate, random or a
+side effect have none.
+"""
+
+from roadlake.operators import fleet
+
+ORACLE_SQL: dict[str, str] = {
+    "device_speed_summary": fleet.DEVICE_SPEED_SUMMARY_SQL,
+    "fleet_profile": fleet.FLEET_PROFILE_SQL,
+    "vehicle_attribute_conflicts": fleet.VEHICLE_ATTRIBUTE_CONFLICTS_SQL,
+    "unpack_location": fleet.UNPACK_LOCATION_SQL,
+    "device_latest_position": fleet.DEVICE_LATEST_POSITION_SQL,
+    "speed_zscore_outliers": fleet.SPEED_ZSCORE_OUTLIERS_SQL,
+    "grid_cell_density": fleet.GRID_CELL_DENSITY_SQL,
+    "device_daily_activity": fleet.DEVICE_DAILY_ACTIVITY_SQL,
+    "device_trips": fleet.DEVICE_TRIPS_SQL,
+    "speeding_episodes": fleet.SPEEDING_EPISODES_SQL,
+    "speed_histogram_by_vehicle_type": fleet.SPEED_HISTOGRAM_BY_VEHICLE_TYPE_SQL,
+}
