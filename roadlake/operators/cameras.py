@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from roadlake.functions.times import utc_day, utc_hour, utc_minute
-from roadlake.operators.common import not_null
+from roadlake.operators.common import not_null, sql_utc
 
 
 def camera_hourly_counts(traffic: DataFrame) -> DataFrame:
@@ -145,3 +145,19 @@ def extract_camera_snapshots(traffic: DataFrame, root: str) -> DataFrame:
         .select("id", "r.cameraId", utc_day(F.col("r.timestamp")).alias("day"), "r.snapshot")
     )
     return one_per_id.mapInPandas(_image_writer(root), _MANIFEST).checkpoint()
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+CAMERA_HOURLY_COUNTS_SQL = f"""
+SELECT "cameraId", date_trunc('hour', {sql_utc('"timestamp"')}) AS hour, count(*) AS records,
+       count(DISTINCT "deviceId") AS devices,
+       count(CASE WHEN snapshot IS NOT NULL AND length(snapshot) > 0 THEN 1 END) AS snapshots
+FROM traffic_data WHERE "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+TOP_BUSIEST_CAMERAS_SQL = """
+WITH c AS (SELECT "cameraId", count(*) AS records, count(DISTINCT "deviceId") AS devices
+           FROM traffic_data WHERE "cameraId" IS NOT NULL GROUP BY ALL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, "cameraId") AS INTEGER) AS rank, * FROM c)
+SELECT rank, "cameraId", records, devices FROM r WHERE rank <= 10
+"""

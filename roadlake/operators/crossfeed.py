@@ -11,7 +11,15 @@ from roadlake.feeds import FEEDS
 from roadlake.functions.positions import haversine_km, latitude, longitude
 from roadlake.functions.text import clean_condition
 from roadlake.functions.times import time_bucket
-from roadlake.operators.common import finite, not_null, nulls_last_key
+from roadlake.operators.common import (
+    finite,
+    not_null,
+    nulls_last_key,
+    sql_condition,
+    sql_coordinate,
+    sql_finite,
+    sql_haversine,
+)
 
 FEED_ORDER = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]
 
@@ -298,3 +306,93 @@ def feed_quality_profile(feeds: dict[str, DataFrame]) -> DataFrame:
         "feed",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in out.columns if c != "feed"],
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+_KEYED = '"deviceId" IS NOT NULL AND "timestamp" IS NOT NULL'
+
+SPEED_BY_WEATHER_CONDITION_SQL = f"""
+SELECT {sql_condition('w."weatherCondition"')} AS condition, count(*) AS readings, count(DISTINCT v."deviceId") AS devices,
+       min({sql_finite('v.speed')}) AS min_speed, max({sql_finite('v.speed')}) AS max_speed,
+       avg({sql_finite('v.speed')}) AS avg_speed
+FROM vehicle_data v JOIN weather_data w ON v."deviceId" = w."deviceId" AND v."timestamp" = w."timestamp"
+GROUP BY ALL
+"""
+
+GPS_VEHICLE_SPEED_GAP_SQL = """
+WITH p AS (SELECT v."deviceId", v.speed AS vs, g.speed AS gs,
+                  CASE WHEN v.speed IS NOT NULL AND g.speed IS NOT NULL AND NOT isnan(v.speed) AND NOT isnan(g.speed)
+                       THEN v.speed - g.speed END AS gap
+           FROM vehicle_data v JOIN gps_data g ON v."deviceId" = g."deviceId" AND v."timestamp" = g."timestamp")
+SELECT "deviceId", count(*) AS pairs, count(gap) AS usable, avg(abs(gap)) AS mean_abs_gap, max(abs(gap)) AS max_abs_gap,
+       avg(gap) AS mean_gap
+FROM p GROUP BY "deviceId"
+"""
+
+
+def _positioned_sql(table: str, extra: str = "") -> str:
+    return (
+        f"(SELECT * FROM (SELECT *, {sql_coordinate('location', 0)} AS lat, {sql_coordinate('location', 1)} AS lon "
+        f"FROM {table} WHERE {_KEYED} {extra}) WHERE lat IS NOT NULL AND lon IS NOT NULL)"
+    )
+
+
+CROSS_FEED_LOCATION_MISMATCH_SQL = f"""
+WITH o AS (
+  SELECT 'traffic_data' AS feed, "deviceId", "timestamp", id, lat, lon FROM {_positioned_sql('traffic_data')}
+  UNION ALL SELECT 'weather_data', "deviceId", "timestamp", id, lat, lon FROM {_positioned_sql('weather_data')}
+  UNION ALL SELECT 'emergency_data', "deviceId", "timestamp", id, lat, lon FROM {_positioned_sql('emergency_data')}),
+p AS (SELECT o.feed, o."deviceId", o."timestamp", o.id AS other_id, v.id AS vehicle_id,
+             {sql_haversine('o.lat', 'o.lon', 'v.lat', 'v.lon')} * 1000.0 AS distance_m
+      FROM o JOIN {_positioned_sql('vehicle_data')} v ON o."deviceId" = v."deviceId" AND o."timestamp" = v."timestamp")
+SELECT * FROM p WHERE distance_m > 10.0
+"""
+
+ASOF_WEATHER_FOR_VEHICLE_SQL = f"""
+WITH v AS (SELECT row_number() OVER () AS rid, * FROM vehicle_data WHERE {_KEYED}),
+w AS (SELECT * FROM weather_data WHERE {_KEYED}),
+c AS (SELECT v.rid, w."timestamp" AS t, w."weatherCondition", w.temperature, w."airQualityIndex",
+             row_number() OVER (PARTITION BY v.rid ORDER BY w."timestamp" DESC, w.id NULLS LAST) AS rn
+      FROM v JOIN w ON v."deviceId" = w."deviceId" AND w."timestamp" <= v."timestamp"
+                   AND w."timestamp" >= v."timestamp" - INTERVAL 30 MINUTE)
+SELECT v.id, v."deviceId", v."timestamp", v.speed, c.t AS weather_time, {sql_condition('c."weatherCondition"')} AS condition,
+       c.temperature, c."airQualityIndex"
+FROM v LEFT JOIN c ON c.rid = v.rid AND c.rn = 1
+"""
+
+_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{name}' AS feed, \"deviceId\", \"timestamp\" FROM {name} WHERE {_KEYED}" for name in FEED_ORDER
+)
+
+OBSERVATION_COMPLETENESS_SQL = f"""
+WITH k AS ({_KEYS_SQL}),
+f AS (SELECT "deviceId", "timestamp",
+             bool_or(feed = 'vehicle_data') AS in_vehicle, bool_or(feed = 'gps_data') AS in_gps,
+             bool_or(feed = 'traffic_data') AS in_traffic, bool_or(feed = 'weather_data') AS in_weather,
+             bool_or(feed = 'emergency_data') AS in_emergency, CAST(count(*) AS INTEGER) AS feeds
+      FROM k GROUP BY ALL)
+SELECT * FROM f WHERE feeds < 5
+"""
+
+DEVICE_INVENTORY_SQL = " ".join(
+    [
+        "WITH u AS (",
+        " UNION ALL ".join(f"SELECT '{n}' AS feed, \"deviceId\", \"timestamp\" FROM {n} WHERE \"deviceId\" IS NOT NULL" for n in FEED_ORDER),
+        ")",
+        'SELECT "deviceId", CAST(count(DISTINCT feed) AS INTEGER) AS feeds, count(*) AS records,',
+        'min("timestamp") AS first_seen, max("timestamp") AS last_seen, bool_or(feed = \'vehicle_data\') AS in_vehicle',
+        'FROM u GROUP BY "deviceId"',
+    ]
+)
+
+FEED_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{n}' AS feed, count(*) AS rows,
+       (SELECT count(*) FROM {n} WHERE COLUMNS(*) IS NULL) AS all_null_rows,
+       count(*) FILTER (WHERE id IS NULL) AS null_id, count(*) FILTER (WHERE "deviceId" IS NULL) AS null_device,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS null_time, count(DISTINCT id) AS distinct_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {n}) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+         AS conflicting_ids
+FROM {n}"""
+    for n in FEED_ORDER
+)

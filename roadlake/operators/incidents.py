@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from roadlake.functions.positions import haversine_km, latitude, longitude, unit_vector_cell
 from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import seconds_between, time_bucket
-from roadlake.operators.common import not_null, nulls_last_key
+from roadlake.operators.common import (
+    not_null,
+    nulls_last_key,
+    sql_condition,
+    sql_coordinate,
+    sql_haversine,
+    sql_incident,
+    sql_strip,
+)
 from roadlake.operators.sequences import with_previous
 
 
@@ -130,6 +138,20 @@ def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 3600)
     )
 
 
+def one_per_id(df: DataFrame) -> DataFrame:
+    """One row per record id: the earliest copy, then the least position and
+    device (NULL last), so repeated ids resolve the same way on every run."""
+    cols = df.columns
+    order = F.struct(
+        F.col("timestamp"), *nulls_last_key("location"), *nulls_last_key("deviceId")
+    )
+    return (
+        df.groupBy("id")
+        .agg(F.min_by(F.struct(*[F.col(c).alias(c) for c in cols if c != "id"]), order).alias("r"))
+        .select("id", "r.*")
+    )
+
+
 def _cells_around(value: str, half_width: float, size: float) -> F.Column:
     # The distinct cells of width ``size`` touched by [value - half, value + half].
     lo = F.floor((F.col(value) - half_width) / size).cast("bigint")
@@ -162,7 +184,7 @@ def incident_camera_evidence(
             .withColumn("t", F.unix_micros("timestamp") / F.lit(1_000_000.0))
         )
 
-    inc = located(not_null(incidents(emergency), "id", "timestamp").dropDuplicates(["id"])).select(
+    inc = located(one_per_id(not_null(incidents(emergency), "id", "timestamp"))).select(
         F.col("id").alias("incident_id"),
         F.col("deviceId").alias("inc_device"),
         F.col("timestamp").alias("inc_time"),
@@ -179,7 +201,7 @@ def incident_camera_evidence(
         .select("*", F.explode(_cells_around("t", float(window_seconds), float(span))).alias("ct"))
         .drop("y", "z", "t")
     )
-    cams = located(not_null(traffic, "id", "cameraId", "timestamp").dropDuplicates(["id"]))
+    cams = located(one_per_id(not_null(traffic, "id", "cameraId", "timestamp")))
     cx, cy, cz = unit_vector_cell(F.col("lat"), F.col("lon"), size_km)
     cams = cams.select(
         F.col("id").alias("traffic_id"),
@@ -207,3 +229,75 @@ def incident_camera_evidence(
         )
         .where((F.abs(F.col("seconds")) <= window_seconds) & (F.col("distance_km") <= radius_km))
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+_INCIDENT = sql_incident("type")
+_WCOND = sql_condition('"weatherCondition"')
+
+INCIDENTS_BY_TYPE_STATUS_SQL = f"""
+SELECT "type", status, count(*) AS incidents, count(DISTINCT "deviceId") AS devices
+FROM emergency_data WHERE {_INCIDENT} GROUP BY ALL
+"""
+
+INCIDENT_ROLLUP_SQL = f"""
+WITH w AS (SELECT "deviceId", "timestamp", {_WCOND} AS condition FROM weather_data
+           WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT w.condition, e."type", e.status FROM emergency_data e
+      LEFT JOIN w ON e."deviceId" = w."deviceId" AND e."timestamp" = w."timestamp" WHERE {sql_incident('e."type"')})
+SELECT CAST(CASE grouping(condition, "type", status) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       condition, "type", status, count(*) AS incidents
+FROM p GROUP BY ROLLUP (condition, "type", status)
+"""
+
+WEATHER_AT_INCIDENTS_SQL = f"""
+WITH i AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" NULLS LAST) AS rn
+                          FROM emergency_data WHERE {_INCIDENT} AND id IS NOT NULL) WHERE rn = 1),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "deviceId", "timestamp" ORDER BY id NULLS LAST) AS rn
+                     FROM weather_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1)
+SELECT i.id, i."deviceId", i."timestamp", i."type", i.status, w.temperature, {sql_condition('w."weatherCondition"')} AS condition,
+       w.precipitation, w."windSpeed", w.humidity, w."airQualityIndex"
+FROM i LEFT JOIN w ON i."deviceId" = w."deviceId" AND i."timestamp" = w."timestamp"
+"""
+
+INCIDENT_RATE_BY_WEATHER_SQL = f"""
+WITH o AS (SELECT DISTINCT "deviceId", "timestamp", {_WCOND} AS condition FROM weather_data
+           WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+i AS (SELECT DISTINCT "deviceId", "timestamp" FROM emergency_data
+      WHERE {_INCIDENT} AND "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT condition, count(*) AS observations, count(i."deviceId") AS incident_observations,
+       count(i."deviceId") / count(*) AS rate
+FROM o LEFT JOIN i ON o."deviceId" = i."deviceId" AND o."timestamp" = i."timestamp" GROUP BY condition
+"""
+
+INCIDENT_RESOLUTION_TIMES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM emergency_data
+           WHERE {_INCIDENT} AND "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT "deviceId", "type", "timestamp", lower({sql_strip('status')}) AS state,
+             lag(lower({sql_strip('status')})) OVER w AS prev_state, lag("timestamp") OVER w AS prev_time
+      FROM d WINDOW w AS (PARTITION BY "deviceId", "type" ORDER BY "timestamp", id NULLS LAST))
+SELECT "deviceId", "type", prev_time AS active_time, "timestamp" AS resolved_time,
+       (epoch_us("timestamp") - epoch_us(prev_time)) / 60000000.0 AS minutes
+FROM s WHERE state = 'resolved' AND prev_state = 'active'
+"""
+
+INCIDENT_CAMERA_EVIDENCE_SQL = f"""
+WITH i AS (SELECT * FROM (SELECT id, "deviceId", "timestamp", {sql_coordinate('location', 0)} AS lat,
+                                 {sql_coordinate('location', 1)} AS lon,
+                                 row_number() OVER (PARTITION BY id ORDER BY "timestamp", location NULLS LAST,
+                                                    "deviceId" NULLS LAST) AS rn
+                          FROM emergency_data WHERE {_INCIDENT} AND id IS NOT NULL AND "timestamp" IS NOT NULL)
+           WHERE rn = 1 AND lat IS NOT NULL AND lon IS NOT NULL),
+t AS (SELECT * FROM (SELECT id, "cameraId", "deviceId", "timestamp", {sql_coordinate('location', 0)} AS lat,
+                            {sql_coordinate('location', 1)} AS lon,
+                            row_number() OVER (PARTITION BY id ORDER BY "timestamp", location NULLS LAST,
+                                               "deviceId" NULLS LAST) AS rn
+                     FROM traffic_data WHERE id IS NOT NULL AND "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL)
+      WHERE rn = 1 AND lat IS NOT NULL AND lon IS NOT NULL),
+p AS (SELECT i.id AS incident_id, t.id AS traffic_id, t."cameraId",
+             coalesce(i."deviceId" = t."deviceId", false) AS same_device,
+             (epoch_us(t."timestamp") - epoch_us(i."timestamp")) / 1000000.0 AS seconds,
+             {sql_haversine('i.lat', 'i.lon', 't.lat', 't.lon')} AS distance_km
+      FROM i JOIN t ON abs(epoch_us(t."timestamp") - epoch_us(i."timestamp")) <= 300000000)
+SELECT * FROM p WHERE distance_km <= 1.0
+"""

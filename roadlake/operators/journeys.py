@@ -175,3 +175,52 @@ def route_feeds_to_topics(feeds: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+_ARRIVED = "coalesce(latitude >= 52.4862 AND longitude >= -1.8904, false)"
+
+ARRIVAL_FLAGS_SQL = f"""
+SELECT "observationId", "deviceId", "timestamp", {_ARRIVED} AS arrived FROM observations
+"""
+
+JOURNEY_UNTIL_ARRIVAL_SQL = f"""
+WITH f AS (SELECT "deviceId", min("timestamp") FILTER (WHERE {_ARRIVED}) AS first FROM observations GROUP BY ALL)
+SELECT o."observationId", o."deviceId", o."timestamp", o.latitude, o.longitude
+FROM observations o LEFT JOIN f ON o."deviceId" IS NOT DISTINCT FROM f."deviceId"
+WHERE f.first IS NULL OR o."timestamp" < f.first
+"""
+
+_LOCATION_LIST = "CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN [latitude, longitude] END"
+
+
+def _split_select(topic: str, values: dict[str, str]) -> str:
+    base = {
+        "topic": f"'{topic}'",
+        "id": f"md5('{topic}:' || CAST(\"observationId\" AS VARCHAR))",
+        "deviceId": '"deviceId"',
+        "timestamp": '"timestamp"',
+        **values,
+    }
+    types = {"location": "DOUBLE[]", "speed": "DOUBLE", "year": "INTEGER", "temperature": "DOUBLE",
+             "precipitation": "DOUBLE", "windSpeed": "DOUBLE", "humidity": "DOUBLE", "airQualityIndex": "DOUBLE",
+             "timestamp": "TIMESTAMPTZ"}
+    cols = [f'CAST({base.get(c, "NULL")} AS {types.get(c, "VARCHAR")}) AS "{c}"' for c in SPLIT_COLUMNS]
+    return "SELECT " + ", ".join(cols) + " FROM observations"
+
+
+SPLIT_OBSERVATIONS_SQL = " UNION ALL ".join(
+    [
+        _split_select("vehicle_data", {"location": _LOCATION_LIST, "speed": "speed", "direction": "direction",
+                                       "make": "make", "model": "model", "year": '"year"', "fuelType": '"fuelType"'}),
+        _split_select("gps_data", {"speed": '"gpsSpeed"', "direction": "direction",
+                                   "vehicleType": "coalesce(\"vehicleType\", 'private')"}),
+        _split_select("traffic_data", {"location": _LOCATION_LIST, "cameraId": '"cameraId"', "snapshot": "snapshot"}),
+        _split_select("weather_data", {"location": _LOCATION_LIST, "temperature": "temperature",
+                                       "weatherCondition": '"weatherCondition"', "precipitation": "precipitation",
+                                       "windSpeed": '"windSpeed"', "humidity": "humidity",
+                                       "airQualityIndex": '"airQualityIndex"'}),
+        _split_select("emergency_data", {"location": _LOCATION_LIST, "type": '"type"', "status": "status",
+                                         "description": "description"}),
+    ]
+)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from roadlake.functions.positions import cell, latitude, longitude
 from roadlake.functions.text import clean_condition
 from roadlake.functions.times import utc_day, utc_hour
-from roadlake.operators.common import finite, not_null, nulls_last_key
+from roadlake.operators.common import (
+    finite,
+    not_null,
+    nulls_last_key,
+    sql_condition,
+    sql_coordinate,
+    sql_finite,
+    sql_utc,
+)
 
 
 def weather_hourly_averages(weather: DataFrame) -> DataFrame:
@@ -115,3 +123,49 @@ def sample_readings_by_condition(weather: DataFrame, k: int = 100, seed: int = 1
     candidates = local.where(F.col("_rank") <= k).drop("_rank")
     picked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy("condition").orderBy(*order)))
     return picked.where(F.col("_rank") <= k).select("condition", *cols)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+_COND = sql_condition('"weatherCondition"')
+_AQ_ROWS = f"""
+  SELECT *, CAST(floor(lat * 10) AS BIGINT) AS cell_lat, CAST(floor(lon * 10) AS BIGINT) AS cell_lon
+  FROM (SELECT *, {sql_coordinate('location', 0)} AS lat, {sql_coordinate('location', 1)} AS lon FROM weather_data
+        WHERE "timestamp" IS NOT NULL AND "airQualityIndex" IS NOT NULL AND NOT isnan("airQualityIndex"))
+  WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+
+WEATHER_HOURLY_AVERAGES_SQL = f"""
+SELECT date_trunc('hour', {sql_utc('"timestamp"')}) AS hour, {_COND} AS condition, count(*) AS readings,
+       avg({sql_finite('temperature')}) AS avg_temperature, avg({sql_finite('"windSpeed"')}) AS avg_wind_speed,
+       avg({sql_finite('humidity')}) AS avg_humidity, avg({sql_finite('"airQualityIndex"')}) AS avg_air_quality,
+       max({sql_finite('precipitation')}) AS max_precipitation
+FROM weather_data WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+TEMPERATURE_EXTREMES_BY_DAY_SQL = f"""
+WITH r AS (SELECT *, CAST({sql_utc('"timestamp"')} AS DATE) AS day FROM weather_data
+           WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+lo AS (SELECT day, temperature, "deviceId", "timestamp",
+              row_number() OVER (PARTITION BY day ORDER BY temperature, "timestamp", "deviceId" NULLS LAST, id NULLS LAST) AS rn
+       FROM r),
+hi AS (SELECT day, temperature, "deviceId", "timestamp",
+              row_number() OVER (PARTITION BY day ORDER BY temperature DESC, "timestamp", "deviceId" NULLS LAST, id NULLS LAST) AS rn
+       FROM r)
+SELECT lo.day, lo.temperature AS min_temperature, lo."deviceId" AS min_device, lo."timestamp" AS min_time,
+       hi.temperature AS max_temperature, hi."deviceId" AS max_device, hi."timestamp" AS max_time
+FROM lo JOIN hi ON lo.day = hi.day WHERE lo.rn = 1 AND hi.rn = 1
+"""
+
+AIR_QUALITY_ALERTS_SQL = f"""
+SELECT date_trunc('hour', {sql_utc('"timestamp"')}) AS hour, cell_lat, cell_lon, count(*) AS readings,
+       avg("airQualityIndex") AS avg_aqi, max("airQualityIndex") AS max_aqi, count(DISTINCT "deviceId") AS devices
+FROM ({_AQ_ROWS}) GROUP BY ALL HAVING avg("airQualityIndex") > 100
+"""
+
+ROLLING_DAILY_AIR_QUALITY_SQL = f"""
+WITH d AS (SELECT cell_lat, cell_lon, CAST({sql_utc('"timestamp"')} AS DATE) AS day, count(*) AS readings,
+                  avg("airQualityIndex") AS daily_mean
+           FROM ({_AQ_ROWS}) GROUP BY ALL)
+SELECT cell_lat, cell_lon, day, readings, daily_mean,
+       avg(daily_mean) OVER w AS rolling_7d_mean, CAST(count(*) OVER w AS INTEGER) AS days_in_window
+FROM d WINDOW w AS (PARTITION BY cell_lat, cell_lon ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -184,3 +184,9 @@ def stream_vehicle_weather_join(spark: SparkSession, tables_dir: str) -> DataFra
         trigger=DRAIN,
     ).awaitTermination()
     return jobs.vehicle_weather_pairs(spark, table)
+
+
+# Reference SQL (DuckDB): the row count of every feed table.
+REGISTER_FEED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in FEEDS
+)

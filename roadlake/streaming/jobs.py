@@ -398,3 +398,49 @@ _PAIRS = StructType(
 
 def vehicle_weather_pairs(spark: SparkSession, table: str) -> DataFrame:
     return read_partials(spark, table, "pairs", _PAIRS)
+
+
+# Reference SQL (DuckDB): what each continuously maintained result equals once
+# every row has arrived, whatever the order and delay.
+WINDOWED_DEVICE_SPEED_SQL = """
+WITH r AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', "timestamp")) AS ws FROM vehicle_data
+           WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT "deviceId", ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(speed) THEN speed END) AS avg_speed, max(CASE WHEN NOT isnan(speed) THEN speed END) AS max_speed
+FROM r GROUP BY ALL
+"""
+
+SLIDING_WEATHER_SQL = """
+WITH r AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', "timestamp")) AS b,
+                  upper(substr(regexp_replace("weatherCondition", '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), 1, 1))
+                  || lower(substr(regexp_replace("weatherCondition", '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), 2)) AS condition
+           FROM weather_data WHERE "timestamp" IS NOT NULL),
+w AS (SELECT *, b AS ws FROM r UNION ALL SELECT *, b - INTERVAL 5 MINUTE AS ws FROM r)
+SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, condition, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS avg_temperature,
+       avg(CASE WHEN NOT isnan("airQualityIndex") THEN "airQualityIndex" END) AS avg_air_quality
+FROM w GROUP BY ALL
+"""
+
+DEVICE_SESSIONS_SQL = """
+WITH r AS (SELECT "deviceId", "timestamp" FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
+                       OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) >= 600000000 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY "deviceId" ORDER BY "timestamp")),
+k AS (SELECT *, sum(s) OVER (PARTITION BY "deviceId" ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT "deviceId", min("timestamp") AS session_start, max("timestamp") + INTERVAL 10 MINUTE AS session_end,
+       count(*) AS readings
+FROM k GROUP BY "deviceId", session
+"""
+
+FEED_COUNTS_SQL = """
+SELECT topic, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones, coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       count(DISTINCT key) AS keys
+FROM feed_messages GROUP BY ALL
+"""
+
+VEHICLE_WEATHER_JOIN_SQL = """
+SELECT v."deviceId", v."timestamp", v.id AS vehicle_id, w.id AS weather_id, v.speed, w."weatherCondition", w.temperature
+FROM vehicle_data v JOIN weather_data w ON v."deviceId" = w."deviceId" AND v."timestamp" = w."timestamp"
+"""
