@@ -65,3 +65,21 @@ def sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 def sql_utc(ts: str) -> str:
     """A timestamp as UTC wall-clock time, whatever the session zone."""
     return f"timezone('UTC', {ts})"
+
+
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 128-bit fingerprint of the whole row: two seeded 64-bit hashes over
+    every column and the pattern of its NULLs (NaN and -0.0 as Spark's
+    grouping treats them)."""
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    return F.struct(F.xxhash64(F.lit(17), nulls, *cols).alias("a"), F.xxhash64(F.lit(101), nulls, *cols).alias("b"))
+
+
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of the rows of ``df`` with exact repeats removed.
+
+    Only the kept columns and a fingerprint of the whole row are shuffled, not
+    the whole row: a redelivered record with a long text costs 16 bytes.
+    """
+    return df.select(*keep, row_fingerprint(df).alias("_row")).dropDuplicates(["_row"]).drop("_row")

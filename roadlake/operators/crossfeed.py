@@ -13,6 +13,7 @@ from roadlake.functions.text import clean_condition
 from roadlake.functions.times import time_bucket
 from roadlake.operators.common import (
     finite,
+    row_fingerprint,
     not_null,
     nulls_last_key,
     sql_condition,
@@ -272,21 +273,28 @@ def feed_quality_profile(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed: rows, undecodable (all-NULL) rows, missing keys and times,
     distinct ids, redelivered copies and ids carried by differing rows.
 
-    Computed from the table of distinct rows with their multiplicities, grouped
-    once more by id; no row-level self-join.
+    Computed from distinct rows (identified by a fingerprint of the whole row)
+    with their multiplicities, grouped once more by id; no row-level self-join
+    and no shuffle of whole rows.
     """
     profiles = []
     for name in FEED_ORDER:
         df = feeds[name]
-        cols = df.columns
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in cols])
+        all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in df.columns])
+        # One row per distinct row (by fingerprint) with its multiplicity; only
+        # the id, the fingerprint and three flags are shuffled.
+        distinct_rows = df.groupBy("id", row_fingerprint(df).alias("_row")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(all_null).alias("all_null"),
+            F.max(F.col("deviceId").isNull()).alias("no_device"),
+            F.max(F.col("timestamp").isNull()).alias("no_time"),
+        )
         per_id = distinct_rows.groupBy("id").agg(
             F.count(F.lit(1)).alias("variants"),
             F.sum("n").alias("rows"),
-            F.sum(F.when(all_null, F.col("n")).otherwise(0)).alias("all_null_rows"),
-            F.sum(F.when(F.col("deviceId").isNull(), F.col("n")).otherwise(0)).alias("null_device"),
-            F.sum(F.when(F.col("timestamp").isNull(), F.col("n")).otherwise(0)).alias("null_time"),
+            F.sum(F.when(F.col("all_null"), F.col("n")).otherwise(0)).alias("all_null_rows"),
+            F.sum(F.when(F.col("no_device"), F.col("n")).otherwise(0)).alias("null_device"),
+            F.sum(F.when(F.col("no_time"), F.col("n")).otherwise(0)).alias("null_time"),
         )
         profiles.append(
             per_id.agg(

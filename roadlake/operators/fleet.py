@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.positions import cell, haversine_km, latitude, longitude
 from roadlake.functions.times import time_bucket, utc_day
 from roadlake.operators.common import (
+    distinct_rows,
     finite,
     not_null,
     nulls_last_key,
@@ -149,7 +150,8 @@ def grid_cell_density(vehicle: DataFrame, per_degree: int = 100) -> DataFrame:
 def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Per device and UTC day: readings, first and last time, and the distance
     travelled along consecutive positioned readings, ordered by (time, id)."""
-    rows = not_null(vehicle, "deviceId", "timestamp").dropDuplicates().withColumn("day", utc_day(F.col("timestamp")))
+    rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "location"])
+    rows = rows.withColumn("day", utc_day(F.col("timestamp")))
     counts = rows.groupBy("deviceId", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("timestamp").alias("first_time"),
@@ -177,7 +179,7 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 3600) -> Dat
 def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
     """Trips per device: a new trip starts after more than ``gap_seconds``
     without a reading.  Exact repeated rows count once."""
-    rows = not_null(vehicle, "deviceId", "timestamp").dropDuplicates()
+    rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "speed"])
     instants = rows.select("deviceId", "timestamp").distinct()
     bucket = time_bucket(F.col("timestamp"), bucket_seconds)
     with_prev = with_previous(instants, ["deviceId"], [F.col("timestamp")], ["timestamp"], bucket)
@@ -209,7 +211,7 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int
 def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive readings faster than ``limit`` per device,
     in (time, id) order.  A NULL or NaN speed ends a run."""
-    rows = not_null(vehicle, "deviceId", "timestamp").dropDuplicates()
+    rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "speed"])
     rows = rows.withColumn(
         "fast", F.coalesce(F.col("speed").isNotNull() & ~F.isnan("speed") & (F.col("speed") > limit), F.lit(False))
     )

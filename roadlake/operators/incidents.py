@@ -9,6 +9,7 @@ from roadlake.functions.positions import haversine_km, latitude, longitude, unit
 from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import seconds_between, time_bucket
 from roadlake.operators.common import (
+    distinct_rows,
     not_null,
     nulls_last_key,
     sql_condition,
@@ -120,7 +121,9 @@ def incident_rate_by_weather(weather: DataFrame, emergency: DataFrame) -> DataFr
 def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Minutes from an active report to the resolved report right after it, per
     device and incident type, in (time, id) order."""
-    rows = not_null(incidents(emergency), "deviceId", "timestamp").dropDuplicates()
+    rows = distinct_rows(
+        not_null(incidents(emergency), "deviceId", "timestamp"), ["deviceId", "type", "timestamp", "id", "status"]
+    )
     rows = rows.withColumn("state", normalized(F.col("status")))
     ordered = with_previous(
         rows,

@@ -43,7 +43,9 @@ def with_previous(
         (F.row_number().over(w) == 1).alias("_seq_first"),
     )
     order_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    last_in_bucket = df.groupBy(*part).agg(
+    # Summarised from the windowed rows, which are already partitioned by
+    # (keys, bucket): no further shuffle of the full input.
+    last_in_bucket = local.groupBy(*part).agg(
         F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), order_key).alias("_seq_last")
     )
     carried = last_in_bucket.select(
@@ -80,7 +82,9 @@ def with_running_max(
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.withColumn("_seq_local", F.max("_seq_value").over(w))
-    per_bucket = df.groupBy(*part).agg(F.max("_seq_value").alias("_seq_bmax"))
+    # The bucket maximum is the last running maximum; summarised from the
+    # windowed rows, which are already partitioned by (keys, bucket).
+    per_bucket = local.groupBy(*part).agg(F.max("_seq_value").alias("_seq_bmax"))
     carried = per_bucket.select(
         *part,
         F.max("_seq_bmax")
