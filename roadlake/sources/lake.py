@@ -22,39 +22,77 @@ class CheckpointMissingError(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
+    """Feed storage: an append-only ingest folder per feed plus, after a
+    rewrite, a published version holding a compacted base.
+
+    ``<root>/data/<feed>/live`` is the ingest's file-sink folder; it is only
+    ever appended to.  A rewrite (compaction, retention purge) publishes
+    ``<root>/data/<feed>/v-.../`` with ``base`` (the rewritten rows) and
+    ``ABSORBED`` (the ingest files the base replaces).  Readers read the base
+    and the ingest files not absorbed, so a rewrite never stops or confuses
+    the ingest, and a reader sees the feed before or after a rewrite, never a
+    mix.
+    """
+
     root: str
 
     def home(self, feed: Feed | str) -> str:
-        """The feed's folder; rewritten versions live under it."""
         return f"{self.root.rstrip('/')}/data/{_name(feed)}"
 
-    def data_path(self, feed: Feed | str, spark: SparkSession | None = None) -> str:
-        """The folder holding the feed's current files.
-
-        Ingest appends to ``<root>/data/<feed>/live`` until a rewrite
-        (compaction, retention purge) publishes a new version of the feed.
-        """
-        if spark is not None:
-            version = versioned.current(spark, self.home(feed))
-            if version:
-                return version
+    def live_path(self, feed: Feed | str) -> str:
+        """The folder the feed's ingest appends to."""
         return f"{self.home(feed)}/live"
 
+    def data_path(self, feed: Feed | str, spark: SparkSession | None = None) -> str:
+        return self.live_path(feed)
+
     def checkpoint_path(self, feed: Feed | str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{_name(feed)}"
 
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """A feed's stored rows: committed files only, declared schema even when empty."""
-        path = self.data_path(feed, spark)
+    def read_live(self, spark: SparkSession, feed: Feed) -> DataFrame | None:
+        """The committed files of the ingest folder, listed once now."""
+        path = self.live_path(feed)
         if not fs.exists(spark, path):
-            return spark.createDataFrame([], feed.schema)
+            return None
         return spark.read.schema(feed.schema).parquet(path)
 
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """A feed's stored rows: the published base, if any, plus the ingested
+        files it has not absorbed; declared schema even when empty."""
+        return self.snapshot(spark, feed)[0]
+
+    def snapshot(self, spark: SparkSession, feed: Feed) -> tuple[DataFrame, list[str], str | None]:
+        """``(rows, committed ingest files, current version)`` read at one instant.
+
+        Only file names pass through the driver (as in Spark's own file index);
+        the rows are read by the executors from the base and the fresh files.
+        """
+        version = versioned.current(spark, self.home(feed))
+        live = self.read_live(spark, feed)
+        committed = sorted(live.inputFiles()) if live is not None else []
+        absorbed = set(absorbed_files(spark, version)) if version else set()
+        fresh = [f for f in committed if f not in absorbed]
+        parts = []
+        if version is not None:
+            parts.append(spark.read.schema(feed.schema).parquet(f"{version}/base"))
+        if fresh:
+            parts.append(spark.read.schema(feed.schema).parquet(*fresh))
+        if not parts:
+            return spark.createDataFrame([], feed.schema), committed, version
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows, committed, version
+
     def feeds_present(self, spark: SparkSession) -> list[str]:
         """Feed folders found under ``<root>/data``."""
         return [n for n, is_dir in fs.list_children(spark, f"{self.root.rstrip('/')}/data") if is_dir and n in FEEDS]
 
 
+def absorbed_files(spark: SparkSession, version: str) -> list[str]:
+    """The ingest files a published version's base replaces."""
+    text = fs.read_text(spark, f"{version}/ABSORBED")
+    return [line for line in (text or "").splitlines() if line]
+
+
 def _name(feed: Feed | str) -> str:
     return feed if isinstance(feed, str) else feed.name
 

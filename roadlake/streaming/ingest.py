@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.feeds import FEEDS, Feed
@@ -41,7 +42,7 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Start one feed's ingest query appending to ``lake``."""
     spark = messages.sparkSession
-    output, checkpoint = lake.data_path(feed, spark), lake.checkpoint_path(feed)
+    output, checkpoint = lake.live_path(feed), lake.checkpoint_path(feed)
     guard_output(spark, output, checkpoint)
     writer = (
         decode_stream(messages, feed)
@@ -78,8 +79,13 @@ class IngestHandle:
                 return
             if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError("ingest did not finish in time")
-            self.spark.streams.awaitAnyTermination(self.poll_seconds)
-            self.spark.streams.resetTerminated()
+            # Wait on this handle's own queries only; other queries of the
+            # session are not this handle's business.
+            running = next(q for q in self.queries.values() if q.isActive)
+            try:
+                running.awaitTermination(self.poll_seconds)
+            except StreamingQueryException:
+                pass  # reported through exception() on the next pass
 
     def stop(self) -> None:
         for q in self.queries.values():
