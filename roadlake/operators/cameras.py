@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from roadlake.functions.times import utc_day, utc_hour, utc_minute
 from roadlake.operators.common import not_null, sql_utc
+from roadlake.workspace import checkpoint_root
 
 
 def camera_hourly_counts(traffic: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ def co_located_device_groups(traffic: DataFrame) -> DataFrame:
     by many devices costs one row per device.  Lineage is cut after every round
     with a reliable checkpoint.
     """
+    checkpoint_root(traffic.sparkSession)
     visits = (
         not_null(traffic, "deviceId", "cameraId", "timestamp")
         .select("cameraId", utc_minute(F.col("timestamp")).alias("minute"), "deviceId")
@@ -135,6 +137,7 @@ def extract_camera_snapshots(traffic: DataFrame, root: str) -> DataFrame:
     partition; a rerun writes the same paths, so it overwrites rather than adds.
     The manifest is checkpointed so the images are written once.
     """
+    checkpoint_root(traffic.sparkSession)
     valid = (
         not_null(traffic, "id", "cameraId", "timestamp", "snapshot")
         .where((F.length("snapshot") > 0) & F.col("snapshot").rlike(_BASE64))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import cameras, crossfeed, fleet, incidents, journeys, messages, sketches, weather
 from roadlake.sources.tables import read_table
+from roadlake.workspace import new_folder
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -218,13 +219,18 @@ def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded header of every archived message."""
-    return messages.decode_message_archive(_t(spark, tables_dir, "feed_messages"))
+    """Decode an archived dump into the five feed tables; returns the decoded
+    header of every message by broker position."""
+    archive = _t(spark, tables_dir, "feed_messages")
+    messages.write_decoded_feeds(archive, new_folder(spark, "decoded_archive"))
+    return messages.decode_message_archive(archive)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot yield a usable record, with the reason."""
-    return messages.quarantine_bad_messages(_t(spark, tables_dir, "feed_messages"))
+    """Set aside messages that cannot yield a usable record, with the reason,
+    and decode the rest into the feed tables; returns the quarantine table."""
+    quarantine, _ = messages.triage_messages(_t(spark, tables_dir, "feed_messages"), new_folder(spark, "triage"))
+    return spark.read.parquet(quarantine)
 
 
 def unknown_fields_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,3 +87,20 @@ def test_kafka_options():
     assert opts["failOnDataLoss"] == "true"
     sink = kafka_sink_options("broker:29092", "/cp/alerts", topic="incident_alerts")
     assert sink == {"kafka.bootstrap.servers": "broker:29092", "checkpointLocation": "/cp/alerts", "topic": "incident_alerts"}
+
+
+def test_triage_sends_passing_messages_to_the_feed_tables(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from roadlake.operators.messages import decode_feed, triage_messages
+    from roadlake.sources.tables import read_table
+
+    archive = read_table(spark, data_dir("odd"), "feed_messages")
+    quarantine, feeds = triage_messages(archive, str(tmp_path / "triage"))
+    failing = spark.read.parquet(quarantine)
+    total = archive.count()
+    passing = sum(spark.read.parquet(p).count() for p in feeds.values())
+    assert failing.count() + passing == archive.where(F.col("topic").isin(list(FEEDS))).count() <= total
+    vehicle = spark.read.parquet(feeds["vehicle_data"])
+    assert vehicle.where(F.col("id").isNull() | F.col("timestamp").isNull()).count() == 0
+    assert vehicle.exceptAll(decode_feed(archive, FEEDS["vehicle_data"])).count() == 0
