@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import cameras, crossfeed, fleet, incidents, journeys, messages, sketches, weather
+from roadlake.sources.messages import publish_to_folder
 from roadlake.sources.tables import read_table
 from roadlake.workspace import new_folder
 
@@ -278,14 +279,24 @@ def split_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.split_observations(_t(spark, tables_dir, "observations"))
 
 
+def _publish(spark: SparkSession, messages_df: DataFrame, purpose: str) -> DataFrame:
+    """Send ``(topic, key, value)`` messages to the broker stand-in folder and
+    return what was published."""
+    folder = new_folder(spark, purpose)
+    publish_to_folder(messages_df, folder)
+    return spark.read.parquet(folder).select("topic", "key", "value")
+
+
 def publish_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed messages for each device's observations up to its first arrival."""
-    return journeys.publish_observations(_t(spark, tables_dir, "observations"))
+    """Publish each device's observations up to its first arrival as keyed
+    messages on the five feed topics; returns the published messages."""
+    return _publish(spark, journeys.publish_observations(_t(spark, tables_dir, "observations")), "published")
 
 
 def route_feeds_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored feed row as a keyed message on its feed's topic."""
-    return journeys.route_feeds_to_topics(_feeds(spark, tables_dir))
+    """Publish every stored feed row as a keyed message on its feed's topic;
+    returns the published messages."""
+    return _publish(spark, journeys.route_feeds_to_topics(_feeds(spark, tables_dir)), "routed")
 
 
 def speed_histogram_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
