@@ -379,3 +379,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" NULLS LA
       FROM vehicle_data WHERE id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def device_silence_report(vehicle: DataFrame, silent_after_seconds: int = 3600) -> DataFrame:
+    """Devices whose latest vehicle reading is more than ``silent_after_seconds``
+    behind the newest reading of the whole fleet, with how long they have been
+    silent.  The fleet's newest time is a scalar subquery."""
+    rows = not_null(vehicle, "deviceId", "timestamp")
+    newest = rows.agg(F.max("timestamp")).scalar()
+    last = rows.groupBy("deviceId").agg(F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("readings"))
+    silence = (F.unix_micros(newest) - F.unix_micros("last_seen")) / F.lit(1_000_000.0)
+    return last.select("deviceId", "last_seen", "readings", silence.alias("silent_seconds")).where(
+        F.col("silent_seconds") > silent_after_seconds
+    )
+
+
+DEVICE_SILENCE_REPORT_SQL = """
+WITH r AS (SELECT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+l AS (SELECT "deviceId", max("timestamp") AS last_seen, count(*) AS readings FROM r GROUP BY ALL)
+SELECT "deviceId", last_seen, readings,
+       (epoch_us((SELECT max("timestamp") FROM r)) - epoch_us(last_seen)) / 1000000.0 AS silent_seconds
+FROM l WHERE (epoch_us((SELECT max("timestamp") FROM r)) - epoch_us(last_seen)) / 1000000.0 > 3600
+"""

@@ -302,3 +302,13 @@ def route_feeds_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speed_histogram_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gps speed histogram in 10-unit buckets per vehicle type."""
     return fleet.speed_histogram_by_vehicle_type(_t(spark, tables_dir, "gps_data"))
+
+
+def feed_freshness_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest append and event time per topic, with the lag between them."""
+    return messages.feed_freshness_by_topic(_t(spark, tables_dir, "feed_messages"))
+
+
+def device_silence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices silent for more than an hour before the fleet's newest reading."""
+    return fleet.device_silence_report(_t(spark, tables_dir, "vehicle_data"))

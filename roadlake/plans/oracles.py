@@ -60,4 +60,6 @@ ORACLE_SQL: dict[str, str] = {
     "retention_purge_feed": maintenance.RETENTION_PURGE_FEED_SQL,
     "upsert_device_state": maintenance.UPSERT_DEVICE_STATE_SQL,
     "register_feed_tables": pipelines.REGISTER_FEED_TABLES_SQL,
+    "feed_freshness_by_topic": messages.FEED_FRESHNESS_BY_TOPIC_SQL,
+    "device_silence_report": fleet.DEVICE_SILENCE_REPORT_SQL,
 }
