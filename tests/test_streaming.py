@@ -89,5 +89,22 @@ def test_dedupe_and_alerts_keep_one_row_per_id(spark, dataset):
     assert deduped.exceptAll(decoded).count() == 0
     alerts = pipelines.stream_incident_alerts(spark, data_dir(dataset))
     assert alerts.count() == alerts.select("id").distinct().count()
-    bad = alerts.where(F.lower(F.trim("status")).isNull() if "status" in alerts.columns else F.lit(False))
-    assert bad.count() == 0
+    import pyarrow.parquet as pq
+
+    from roadlake.feeds import EMERGENCY
+    from tests.reference_decode import decode
+
+    expected = {}
+    rows = pq.read_table(f"{data_dir(dataset)}/feed_messages.parquet").to_pylist()
+    for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        if r["topic"] != "emergency_data":
+            continue
+        rec = dict(zip(EMERGENCY.columns, decode(r["value"], EMERGENCY.schema)))
+        t, st = rec["type"], rec["status"]
+        if rec["id"] is None or t is None or st is None:
+            continue
+        if t.strip(" \t\r\n").lower() == "none" or st.strip(" \t\r\n").lower() != "active":
+            continue
+        expected.setdefault(rec["id"], (rec["deviceId"], rec["type"], rec["location"], rec["description"]))
+    got = {r["id"]: (r["deviceId"], r["type"], r["location"], r["description"]) for r in alerts.collect()}
+    assert got == expected
