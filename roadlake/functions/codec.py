@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import StringType, StructType
 
 # Options for from_json: zone-less event times are UTC.
 DECODE_OPTIONS = {"timeZone": "UTC"}
@@ -79,14 +79,15 @@ def decode_fields(value: Column, schema: StructType, names: list[str] | None = N
 def encode_value(columns: list[str], schema: StructType | None = None) -> Column:
     """Encode columns into a UTF-8 JSON object, one field per column.
 
-    A ``location`` text that holds JSON is embedded as JSON (an array stays an
-    array on the wire); any other text is written as a JSON string.
+    A text ``location`` that holds JSON is embedded as JSON (an array stays an
+    array on the wire, its numbers written exactly as stored); any other text
+    is written as a JSON string.
     """
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
     parts = []
     for name in columns:
         col = F.col(name)
-        if name == "location" and not isinstance(types.get(name), TimestampType):
+        if name == "location" and isinstance(types.get(name, StringType()), StringType):
             col = F.when(
                 col.isNotNull(),
                 F.coalesce(F.try_parse_json(col), col.cast("variant")),

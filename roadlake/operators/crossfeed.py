@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.feeds import FEEDS
 from roadlake.functions.positions import haversine_km, latitude, longitude
 from roadlake.functions.text import clean_condition
 from roadlake.functions.times import time_bucket

@@ -30,7 +30,7 @@ SourceFactory = Callable[[Feed], DataFrame]
 def decode_stream(messages: DataFrame, feed: Feed) -> DataFrame:
     """The feed's records from a stream (or batch) of broker records."""
     records = messages.where(F.col("topic") == feed.topic_name).select(*decode_fields(F.col("value"), feed.schema))
-    return records.withWatermark(feed.event_time, feed.watermark)
+    return records.withWatermark(feed.event_time, feed.watermark).alias(feed.name)
 
 
 def start_feed_ingest(

@@ -94,3 +94,25 @@ def test_published_messages_hold_exactly_the_topic_fields(spark):
             datetime.strptime(record["timestamp"], "%Y-%m-%dT%H:%M:%S.%f")
         if row["topic"] == "gps_data":
             assert record["vehicleType"] is not None
+
+
+def test_journeys_are_cut_at_first_arrival(spark):
+    """Hand-derived arrival cases (made-up devices) against the inclusive
+    quadrant lat >= 52.4862 and lon >= -1.8904."""
+    from datetime import timedelta
+
+    from roadlake.operators.journeys import arrival_flags, until_arrival
+
+    t = datetime(2026, 3, 2, 8, 0)
+    rows = [
+        (1, "A", t, 52.0, -1.0), (2, "A", t + timedelta(minutes=1), 52.5, -1.8), (3, "A", t + timedelta(minutes=2), 52.0, -1.0),
+        (4, "B", t, 52.4862, -1.8904),
+        (5, "C", t, 52.5, -1.9), (6, "C", t + timedelta(minutes=1), 51.0, 0.5),
+        (7, "D", t, None, None), (8, "D", t + timedelta(minutes=1), 52.6, -1.0),
+        (9, "E", t + timedelta(minutes=5), 52.6, -1.0), (10, "E", t + timedelta(minutes=5), 51.0, -1.0),
+    ]
+    obs = spark.createDataFrame(rows, "observationId long, deviceId string, timestamp timestamp, latitude double, longitude double")
+    kept = sorted(r["observationId"] for r in until_arrival(obs).collect())
+    assert kept == [1, 5, 6, 7]
+    flags = {r["observationId"]: r["arrived"] for r in arrival_flags(obs).collect()}
+    assert [k for k, v in sorted(flags.items()) if v] == [2, 4, 8, 9]

@@ -90,3 +90,34 @@ def test_one_failing_feed_stops_the_others(spark, messages_path, tmp_path):
     with pytest.raises(RuntimeError, match="gps_data"):
         handle.wait()
     assert not any(q.isActive for q in handle.queries.values())
+
+
+def _message(topic, record):
+    import json
+
+    return (None if record is None else json.dumps(record).encode(), topic)
+
+
+def test_late_rows_duplicates_and_null_times_are_all_stored(spark, tmp_path):
+    """Made-up vehicle messages sent in four runs on one checkpoint: a late row,
+    a duplicate and a NULL event time are all stored, and a restart with no new
+    input stores nothing."""
+    inbox = str(tmp_path / "inbox")
+    lake = Lake(str(tmp_path / "lake"))
+    schema = "value binary, topic string, key binary, partition int, offset bigint, timestamp timestamp, timestampType int"
+    runs = [
+        [{"id": "a", "timestamp": "2024-01-01T08:00:00"}, {"id": "b", "timestamp": "2024-01-01T08:10:00"}],
+        [{"id": "c", "timestamp": "2024-01-01T08:09:00"}, {"id": "d", "timestamp": "2024-01-01T08:01:00"},
+         {"id": "b", "timestamp": "2024-01-01T08:10:00"}],
+        [{"id": "e", "timestamp": None}],
+        [],
+    ]
+    expected = []
+    for run in runs:
+        if run:
+            rows = [(_message("vehicle_data", r)[0], "vehicle_data", None, 0, i, None, 0) for i, r in enumerate(run)]
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(inbox)
+        ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
+        expected += [r["id"] for r in run]
+        stored = sorted(r["id"] for r in lake.read(spark, VEHICLE).collect())
+        assert stored == sorted(expected)
