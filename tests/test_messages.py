@@ -99,8 +99,23 @@ def test_triage_sends_passing_messages_to_the_feed_tables(spark, tmp_path):
     quarantine, feeds = triage_messages(archive, str(tmp_path / "triage"))
     failing = spark.read.parquet(quarantine)
     total = archive.count()
-    passing = sum(spark.read.parquet(p).count() for p in feeds.values())
+    from roadlake.operators.messages import read_decoded_feed
+
+    passing = sum(read_decoded_feed(spark, p, FEEDS[n]).count() for n, p in feeds.items())
     assert failing.count() + passing == archive.where(F.col("topic").isin(list(FEEDS))).count() <= total
-    vehicle = spark.read.parquet(feeds["vehicle_data"])
+    vehicle = read_decoded_feed(spark, feeds["vehicle_data"], FEEDS["vehicle_data"])
     assert vehicle.where(F.col("id").isNull() | F.col("timestamp").isNull()).count() == 0
     assert vehicle.exceptAll(decode_feed(archive, FEEDS["vehicle_data"])).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_one_pass_decode_equals_per_topic_decode(spark, dataset, tmp_path):
+    from roadlake.operators.messages import decode_feed, read_decoded_feed, write_decoded_feeds
+    from roadlake.sources.tables import read_table
+    from tests.support import assert_same_rows, rows_of_spark
+
+    archive = read_table(spark, data_dir(dataset), "feed_messages")
+    paths = write_decoded_feeds(archive, str(tmp_path / "decoded"))
+    for name, feed in FEEDS.items():
+        got = read_decoded_feed(spark, paths[name], feed)
+        assert_same_rows(rows_of_spark(got, 17), rows_of_spark(decode_feed(archive, feed), 17), name)
