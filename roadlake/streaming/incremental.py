@@ -1,23 +1,53 @@
 """Results kept current by a stream, correct however late a row arrives.
 
 Each micro-batch is reduced to mergeable partial aggregates (counts, sums,
-maxima, partial sessions) written to ``<table>/batch=<id>``.  Reading the table
-merges the partials, so a row that arrives hours behind the watermark still
-updates its window or session.  A replayed batch rewrites its own folder, so a
-restart never double counts; the checkpoint records which batches are done.
+maxima, partial sessions) and written once to a fresh attempt folder
+``<table>/<part>/batch-<id>-<attempt>``; a marker ``<table>/_commits/<id>-<attempt>``
+then commits it.  Reading merges the committed partials, so a row that arrives
+hours behind the watermark still updates its window or session.  A batch
+replayed after a failure is skipped when already committed; an interrupted
+attempt is never committed and never read.  Nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Reduces one micro-batch to partial aggregates: {sub-table name: DataFrame}.
+from roadlake.sources import fs
+
+# Reduces one micro-batch to partial aggregates: {part name: DataFrame}.
 PartialFn = Callable[[DataFrame], dict[str, DataFrame]]
 
 
+def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed batch ids and the attempt folder name of each."""
+    out = {}
+    for name, _ in fs.list_children(spark, f"{table}/_commits"):
+        batch, _, attempt = name.partition("-")
+        if batch.isdigit() and attempt:
+            out[int(batch)] = f"batch-{int(batch):012d}-{attempt}"
+    return out
+
+
+def write_batch_once(spark: SparkSession, table: str, batch_id: int, parts: Callable[[], dict[str, DataFrame]]) -> bool:
+    """Write a batch's parts and commit them, unless the batch is committed.
+
+    Returns whether anything was written.
+    """
+    if batch_id in committed_attempts(spark, table):
+        return False
+    attempt = uuid.uuid4().hex[:12]
+    folder = f"batch-{batch_id:012d}-{attempt}"
+    for part, df in parts().items():
+        df.write.mode("errorifexists").parquet(f"{table}/{part}/{folder}")
+    fs.write_text(spark, f"{table}/_commits/{batch_id}-{attempt}", "")
+    return True
+
+
 def start_partials(
     stream: DataFrame,
     partials: PartialFn,
@@ -26,11 +56,11 @@ def start_partials(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that appends each batch's partials under ``table``."""
+    """Start a query that commits each batch's partials under ``table``."""
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        for sub, df in partials(batch).items():
-            df.write.mode("overwrite").parquet(f"{table}/{sub}/batch={batch_id}")
+        write_batch_once(spark, table, batch_id, lambda: partials(batch))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if name:
@@ -40,11 +70,11 @@ def start_partials(
     return writer.start()
 
 
-def read_partials(spark, table: str, sub: str, schema) -> DataFrame:
-    """All batches' partials of one sub-table (empty with ``schema`` if none yet)."""
-    from roadlake.sources import fs
-
-    path = f"{table}/{sub}"
-    if not fs.exists(spark, path):
+def read_partials(spark: SparkSession, table: str, part: str, schema, before: int | None = None) -> DataFrame:
+    """The committed partials of one part (of batches before ``before`` if
+    given); empty with ``schema`` if none yet."""
+    attempts = committed_attempts(spark, table)
+    paths = [f"{table}/{part}/{folder}" for batch, folder in sorted(attempts.items()) if before is None or batch < before]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.schema(schema).parquet(*paths)

@@ -20,10 +20,9 @@ from roadlake.feeds import EMERGENCY, VEHICLE
 from roadlake.functions.codec import ENCODE_OPTIONS, decode_fields
 from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import time_bucket, utc_day, utc_hour
-from roadlake.sources import fs
 from roadlake.operators.common import finite, not_null
 from roadlake.operators.sequences import with_running_max
-from roadlake.streaming.incremental import read_partials, start_partials
+from roadlake.streaming.incremental import read_partials, start_partials, write_batch_once
 
 # Windowed device speed
 
@@ -348,30 +347,29 @@ def start_vehicle_weather_join(
 ) -> StreamingQuery:
     """Inner join of the two feeds on device and event time, each pair emitted once.
 
-    Each batch joins its new rows against the rows stored by earlier batches
-    (the join state lives in Parquet, partitioned by event day, so a lookup reads
-    only the days the batch touches) and against each other:
+    Each batch joins its new rows against the rows committed by earlier
+    batches (the join state lives in Parquet, not in memory; the join key
+    includes the event day) and against each other:
     new pairs = dV x (W_old + dW) + V_old x dW.  A row is never dropped for
-    being late, and a replayed batch rewrites its own output.
+    being late, and a replayed batch that was already committed is skipped.
     """
     spark = vehicle_stream.sparkSession
-    sides = f"{table}/sides"
-    pairs = f"{table}/pairs"
+    sides_schema = StructType([*_SIDE.fields, StructField("day", DateType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         delta = batch.withColumn("day", utc_day(F.col("timestamp"))).persist()
         try:
-            dv = delta.where(F.col("side") == "vehicle")
-            dw = delta.where(F.col("side") == "weather")
-            if fs.exists(spark, sides):
-                old = spark.read.parquet(sides).where(F.col("batch") < batch_id).drop("batch")
-            else:
-                old = spark.createDataFrame([], StructType([*_SIDE.fields, StructField("day", DateType())]))
-            v_old = old.where(F.col("side") == "vehicle")
-            w_old = old.where(F.col("side") == "weather")
-            new_pairs = _pairs(dv, w_old.unionByName(dw)).unionByName(_pairs(v_old, dw))
-            new_pairs.write.mode("overwrite").parquet(f"{pairs}/batch={batch_id}")
-            delta.write.mode("overwrite").partitionBy("day").parquet(f"{sides}/batch={batch_id}")
+
+            def parts() -> dict[str, DataFrame]:
+                old = read_partials(spark, table, "sides", sides_schema, before=batch_id)
+                dv = delta.where(F.col("side") == "vehicle")
+                dw = delta.where(F.col("side") == "weather")
+                v_old = old.where(F.col("side") == "vehicle")
+                w_old = old.where(F.col("side") == "weather")
+                new_pairs = _pairs(dv, w_old.unionByName(dw)).unionByName(_pairs(v_old, dw))
+                return {"pairs": new_pairs, "sides": delta}
+
+            write_batch_once(spark, table, batch_id, parts)
         finally:
             delta.unpersist()
 

@@ -67,11 +67,17 @@ def test_restart_resumes_without_loss_or_repeat(spark, messages_path, tmp_path):
 
 def test_new_checkpoint_on_committed_output_is_refused(spark, messages_path, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
-    source = lambda f: file_source(spark, messages_path)
+
+    def source(f):
+        return file_source(spark, messages_path)
+
     ingest_feeds(spark, source, lake, [VEHICLE], {"availableNow": True}).wait()
-    moved = Lake(str(tmp_path / "lake"))
-    # Point the same output at a checkpoint folder that does not exist.
-    object.__setattr__(moved, "checkpoint_path", lambda feed: str(tmp_path / "elsewhere"))
+
+    class LostCheckpoint(Lake):
+        def checkpoint_path(self, feed):
+            return str(tmp_path / "elsewhere")
+
+    moved = LostCheckpoint(str(tmp_path / "lake"))
     with pytest.raises(CheckpointMissingError):
         ingest_feeds(spark, source, moved, [VEHICLE], {"availableNow": True})
 
