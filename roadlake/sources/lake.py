@@ -82,6 +82,18 @@ class Lake:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return rows, committed, version
 
+    def register(self, spark: SparkSession, feeds: list[Feed] | None = None) -> list[str]:
+        """Expose each feed's current rows to SQL as a view named after the feed.
+
+        A view over :meth:`read` covers the published base and the newer
+        ingest files; call again after an ingest or a rewrite to see them.
+        """
+        names = []
+        for feed in feeds or list(FEEDS.values()):
+            self.read(spark, feed).createOrReplaceTempView(feed.name)
+            names.append(feed.name)
+        return names
+
     def feeds_present(self, spark: SparkSession) -> list[str]:
         """Feed folders found under ``<root>/data``."""
         return [n for n, is_dir in fs.list_children(spark, f"{self.root.rstrip('/')}/data") if is_dir and n in FEEDS]

@@ -168,3 +168,18 @@ def test_reassembled_observations(spark, dataset):
             assert row["vehicleType"] == parts["gps_data"]["vehicleType"]
         if "emergency_data" in parts:
             assert row["type"] == parts["emergency_data"]["type"]
+
+
+def test_lake_views_cover_base_and_new_ingest_files(spark, tmp_path):
+    messages = f"{data_dir('sf0.01')}/feed_messages.parquet"
+    inbox = str(tmp_path / "inbox")
+    lake = Lake(str(tmp_path / "lake"))
+    vehicle_msgs = spark.read.parquet(messages).where(F.col("topic") == "vehicle_data")
+    first, second = vehicle_msgs.randomSplit([0.5, 0.5], seed=4)
+    first.write.mode("append").parquet(inbox)
+    ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
+    maintenance.compact_feed(spark, lake, VEHICLE)
+    second.write.mode("append").parquet(inbox)
+    ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
+    lake.register(spark, [VEHICLE])
+    assert spark.sql("SELECT count(*) FROM vehicle_data").first()[0] == vehicle_msgs.count()
