@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.sources import fs
+from roadlake.sources import fs, versioned
 
 # Reduces one micro-batch to partial aggregates: {part name: DataFrame}.
 PartialFn = Callable[[DataFrame], dict[str, DataFrame]]
@@ -70,11 +70,45 @@ def start_partials(
     return writer.start()
 
 
+def _rollup(spark: SparkSession, table: str, part: str) -> tuple[str | None, int]:
+    version = versioned.current(spark, f"{table}/_rollups/{part}")
+    if version is None:
+        return None, -1
+    return version, int((fs.read_text(spark, f"{version}/COVERS") or "-1").strip())
+
+
 def read_partials(spark: SparkSession, table: str, part: str, schema, before: int | None = None) -> DataFrame:
     """The committed partials of one part (of batches before ``before`` if
-    given); empty with ``schema`` if none yet."""
+    given): the latest roll-up plus the batches committed after it; empty with
+    ``schema`` if none yet."""
+    rolled, covers = _rollup(spark, table, part)
+    if rolled is not None and before is not None and covers >= before:
+        rolled, covers = None, -1
     attempts = committed_attempts(spark, table)
-    paths = [f"{table}/{part}/{folder}" for batch, folder in sorted(attempts.items()) if before is None or batch < before]
+    paths = [f"{rolled}/data"] if rolled else []
+    paths += [
+        f"{table}/{part}/{folder}"
+        for batch, folder in sorted(attempts.items())
+        if batch > covers and (before is None or batch < before)
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def roll_up(spark: SparkSession, table: str, part: str, schema, combine: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge the committed partials of ``part`` into one published roll-up, so
+    later reads open one folder instead of one per batch.  ``combine`` must
+    return rows of the partial shape (sums, counts, maxima, partial sessions).
+    Batches committed while this runs stay visible as batches after it.
+    Returns the last batch id covered."""
+    attempts = committed_attempts(spark, table)
+    if not attempts:
+        return -1
+    covers = max(attempts)
+    current = read_partials(spark, table, part, schema, before=covers + 1)
+    new = versioned.new_version_path(f"{table}/_rollups/{part}")
+    combine(current).write.mode("errorifexists").parquet(f"{new}/data")
+    fs.write_text(spark, f"{new}/COVERS", str(covers))
+    versioned.publish(spark, f"{table}/_rollups/{part}", new)
+    return covers

@@ -22,7 +22,7 @@ from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import time_bucket, utc_day, utc_hour
 from roadlake.operators.common import finite, not_null
 from roadlake.operators.sequences import with_running_max
-from roadlake.streaming.incremental import read_partials, start_partials, write_batch_once
+from roadlake.streaming.incremental import read_partials, roll_up, start_partials, write_batch_once
 
 # Windowed device speed
 
@@ -61,15 +61,28 @@ def start_windowed_device_speed(
     return start_partials(stream, lambda b: _speed_partials(b, window), table, checkpoint, trigger, "windowed_device_speed")
 
 
-def windowed_device_speed(spark: SparkSession, table: str) -> DataFrame:
-    p = read_partials(spark, table, "windows", _SPEED_PARTIALS)
+def _merge_speed_partials(p: DataFrame) -> DataFrame:
     return p.groupBy("deviceId", "window_start", "window_end").agg(
         F.sum("readings").alias("readings"),
-        (F.sum("speed_sum") / F.sum("speed_n")).alias("avg_speed"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
         F.max("max_speed").alias("max_speed"),
     )
 
 
+def windowed_device_speed(spark: SparkSession, table: str) -> DataFrame:
+    merged = _merge_speed_partials(read_partials(spark, table, "windows", _SPEED_PARTIALS))
+    return merged.select(
+        "deviceId", "window_start", "window_end", "readings",
+        (F.col("speed_sum") / F.col("speed_n")).alias("avg_speed"), "max_speed",
+    )
+
+
+def roll_up_windowed_device_speed(spark: SparkSession, table: str) -> int:
+    """Merge the committed windows into one roll-up (run periodically)."""
+    return roll_up(spark, table, "windows", _SPEED_PARTIALS, _merge_speed_partials)
+
+
 # Sliding weather windows
 
 
@@ -117,15 +130,25 @@ def start_sliding_weather(
     return start_partials(stream, lambda b: _weather_partials(b, length, slide), table, checkpoint, trigger, "sliding_weather")
 
 
-def sliding_weather(spark: SparkSession, table: str) -> DataFrame:
-    p = read_partials(spark, table, "windows", _WEATHER_PARTIALS)
+def _merge_weather_partials(p: DataFrame) -> DataFrame:
     return p.groupBy("window_start", "window_end", "condition").agg(
-        F.sum("readings").alias("readings"),
-        (F.sum("t_sum") / F.sum("t_n")).alias("avg_temperature"),
-        (F.sum("a_sum") / F.sum("a_n")).alias("avg_air_quality"),
+        *[F.sum(c).alias(c) for c in ("readings", "t_sum", "t_n", "a_sum", "a_n")]
+    )
+
+
+def sliding_weather(spark: SparkSession, table: str) -> DataFrame:
+    merged = _merge_weather_partials(read_partials(spark, table, "windows", _WEATHER_PARTIALS))
+    return merged.select(
+        "window_start", "window_end", "condition", "readings",
+        (F.col("t_sum") / F.col("t_n")).alias("avg_temperature"),
+        (F.col("a_sum") / F.col("a_n")).alias("avg_air_quality"),
     )
 
 
+def roll_up_sliding_weather(spark: SparkSession, table: str) -> int:
+    return roll_up(spark, table, "windows", _WEATHER_PARTIALS, _merge_weather_partials)
+
+
 # Device sessions
 
 
@@ -188,6 +211,18 @@ def device_sessions(spark: SparkSession, table: str) -> DataFrame:
     return merge_sessions(read_partials(spark, table, "sessions", _SESSION_PARTIALS))
 
 
+def roll_up_device_sessions(spark: SparkSession, table: str) -> int:
+    """Merge committed partial sessions into whole sessions so far; they keep
+    the partial shape, so later batches still merge into them."""
+
+    def combine(p: DataFrame) -> DataFrame:
+        return merge_sessions(p).select(
+            "deviceId", F.col("session_start").alias("start"), F.col("session_end").alias("end"), "readings"
+        )
+
+    return roll_up(spark, table, "sessions", _SESSION_PARTIALS, combine)
+
+
 # Broker monitor
 
 

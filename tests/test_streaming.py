@@ -108,3 +108,20 @@ def test_dedupe_and_alerts_keep_one_row_per_id(spark, dataset):
         expected.setdefault(rec["id"], (rec["deviceId"], rec["type"], rec["location"], rec["description"]))
     got = {r["id"]: (r["deviceId"], r["type"], r["location"], r["description"]) for r in alerts.collect()}
     assert got == expected
+
+
+def test_roll_ups_keep_results_exact_as_batches_continue(spark, tmp_path):
+    vehicle = read_table(spark, data_dir("sf0.01"), "vehicle_data")
+    inbox = str(tmp_path / "inbox")
+    parts = vehicle.randomSplit([0.3, 0.3, 0.4], seed=8)
+    speed, sessions = str(tmp_path / "speed"), str(tmp_path / "sessions")
+    for i, part in enumerate(parts):
+        part.write.mode("append").parquet(f"{inbox}/p{i}")
+        stream = spark.readStream.schema(VEHICLE.schema).option("recursiveFileLookup", "true").parquet(inbox)
+        _drain(jobs.start_windowed_device_speed(stream, speed, f"{speed}-cp", trigger={"availableNow": True}))
+        _drain(jobs.start_device_sessions(stream, sessions, f"{sessions}-cp", trigger={"availableNow": True}))
+        if i < 2:
+            jobs.roll_up_windowed_device_speed(spark, speed)
+            jobs.roll_up_device_sessions(spark, sessions)
+    assert_same_rows(rows_of_spark(jobs.windowed_device_speed(spark, speed)), _expected("stream_windowed_device_speed"))
+    assert_same_rows(rows_of_spark(jobs.device_sessions(spark, sessions)), _expected("stream_device_sessions"))
