@@ -158,6 +158,20 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 
 
+def _union_schema() -> StructType:
+    fields: dict[str, StructField] = {}
+    for f in FEEDS.values():
+        for field in f.schema.fields:
+            known = fields.setdefault(field.name, field)
+            if known.dataType != field.dataType:
+                raise TypeError(f"field {field.name} has two types across feeds")
+    return StructType(list(fields.values()))
+
+
+# Every field of the five feeds once; a field has the same type in every feed.
+UNION_SCHEMA = _union_schema()
+
+
 def feed(name: str) -> Feed:
     """Look a feed up by table name (``vehicle_data``) or short name (``vehicle``)."""
     if name in FEEDS:

@@ -12,7 +12,7 @@ UTC text with microseconds, so that decoding a message gives its row back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -45,35 +45,54 @@ def json_number_text(text: Column) -> Column:
     return F.when(text.contains("E"), fixed).otherwise(text)
 
 
+def parse_value(value: Column, schema: StructType) -> Column:
+    """The raw decoded struct of a binary or text JSON message (NULL fields
+    for an undecodable one).  Use its fields through :func:`record_field`."""
+    return F.from_json(value.cast("string"), schema, DECODE_OPTIONS)
+
+
+def record_field(record: Column, name: str) -> Column:
+    """One field of a parsed record; a position keeps its compact JSON text
+    with numbers in shortest form."""
+    field = record[name]
+    return json_number_text(field) if name == "location" else field
+
+
 def decode_value(value: Column, schema: StructType) -> Column:
-    """Decode a binary or text JSON message into a struct of ``schema``.
+    """Decode a message into a struct of ``schema`` in one expression.
 
-    Text fields that receive JSON arrays or objects (the position) keep their
-    compact JSON text.
+    Prefer :func:`decode_records` on DataFrames: it parses each message once
+    however many fields are used.
     """
-    decoded = F.from_json(value.cast("string"), schema, DECODE_OPTIONS)
-    fixes = {
-        f.name: json_number_text(decoded[f.name])
-        for f in schema.fields
-        if isinstance(f.dataType, StringType) and f.name == "location"
-    }
-    if not fixes:
-        return decoded
-    # A NULL record (undecodable value) must stay NULL, not become a struct of NULLs.
-    rebuilt = F.struct(*[fixes.get(f.name, decoded[f.name]).alias(f.name) for f in schema.fields])
-    return F.when(decoded.isNotNull(), rebuilt)
+    record = parse_value(value, schema)
+    return F.struct(*[record_field(record, f.name).alias(f.name) for f in schema.fields])
 
 
 def decode_fields(value: Column, schema: StructType, names: list[str] | None = None) -> list[Column]:
-    """Decode ``value`` and return one top-level column per schema field.
+    """Decode ``value`` and return one top-level column per schema field."""
+    if names is not None:
+        schema = StructType([f for f in schema.fields if f.name in set(names)])
+    record = parse_value(value, schema)
+    return [record_field(record, f.name).alias(f.name) for f in schema.fields]
+
+
+def decode_records(
+    df: DataFrame, value: str, schema: StructType, keep: list | None = None, names: list[str] | None = None
+) -> DataFrame:
+    """``df`` with ``keep`` columns and the decoded record's fields, each
+    message parsed once.
 
-    Passing ``names`` decodes only those fields, which keeps the JSON parse
-    narrow when a job needs a few fields of a wide record.
+    The parsed record is materialised as one column first and its fields are
+    taken from that column (Spark does not merge projections when that would
+    repeat an expensive expression), so the JSON is parsed once per message.
+    Passing ``names`` parses only those fields.
     """
+    keep = list(keep or [])
     if names is not None:
         schema = StructType([f for f in schema.fields if f.name in set(names)])
-    record = decode_value(value, schema)
-    return [record[f.name].alias(f.name) for f in schema.fields]
+    parsed = df.select(*keep, parse_value(F.col(value), schema).alias("_record"))
+    fields = [record_field(F.col("_record"), f.name).alias(f.name) for f in schema.fields]
+    return parsed.select(*[c for c in parsed.columns if c != "_record"], *fields)
 
 
 def encode_value(columns: list[str], schema: StructType | None = None) -> Column:

@@ -72,7 +72,8 @@ def row_fingerprint(df: DataFrame) -> Column:
     every column and the pattern of its NULLs (NaN and -0.0 as Spark's
     grouping treats them)."""
     cols = [F.col(c) for c in df.columns]
-    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    # Which columns are NULL, as bits of one number (hashing skips NULLs).
+    nulls = sum(F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(df.columns))
     return F.struct(F.xxhash64(F.lit(17), nulls, *cols).alias("a"), F.xxhash64(F.lit(101), nulls, *cols).alias("b"))
 
 

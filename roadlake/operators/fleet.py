@@ -179,8 +179,11 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 3600) -> Dat
 def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
     """Trips per device: a new trip starts after more than ``gap_seconds``
     without a reading.  Exact repeated rows count once."""
-    rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "speed"])
-    instants = rows.select("deviceId", "timestamp").distinct()
+    keyed = not_null(vehicle, "deviceId", "timestamp")
+    rows = distinct_rows(keyed, ["deviceId", "timestamp", "speed"])
+    # The distinct instants do not depend on removing repeated rows; taking
+    # them from the scan reads two columns and skips the row fingerprint.
+    instants = keyed.select("deviceId", "timestamp").distinct()
     bucket = time_bucket(F.col("timestamp"), bucket_seconds)
     with_prev = with_previous(instants, ["deviceId"], [F.col("timestamp")], ["timestamp"], bucket)
     starts = with_prev.withColumn(

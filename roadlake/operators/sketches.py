@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS
-from roadlake.functions.codec import decode_fields
+from roadlake.functions.codec import decode_records
 from roadlake.functions.times import utc_hour
 from roadlake.operators.common import not_null
 
@@ -53,9 +53,7 @@ def approx_heavy_devices(messages: DataFrame, share: float = 0.01) -> DataFrame:
     partial count per device, so memory per task is bounded by the devices it
     sees, never by the messages.  The total is a scalar subquery.
     """
-    header = FEEDS["vehicle_data"].schema
-    device = decode_fields(F.col("value"), header, ["deviceId"])[0]
-    tagged = messages.select(device.alias("deviceId"))
+    tagged = decode_records(messages, "value", FEEDS["vehicle_data"].schema, names=["deviceId"])
     total = messages.agg(F.count(F.lit(1))).scalar()
     return (
         tagged.where(F.col("deviceId").isNotNull())

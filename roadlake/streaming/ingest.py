@@ -20,7 +20,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.feeds import FEEDS, Feed
-from roadlake.functions.codec import decode_fields
+from roadlake.functions.codec import decode_records
 from roadlake.sources.lake import Lake, guard_output
 
 # A function returning a fresh stream of broker records for one topic.
@@ -29,7 +29,7 @@ SourceFactory = Callable[[Feed], DataFrame]
 
 def decode_stream(messages: DataFrame, feed: Feed) -> DataFrame:
     """The feed's records from a stream (or batch) of broker records."""
-    records = messages.where(F.col("topic") == feed.topic_name).select(*decode_fields(F.col("value"), feed.schema))
+    records = decode_records(messages.where(F.col("topic") == feed.topic_name), "value", feed.schema)
     return records.withWatermark(feed.event_time, feed.watermark).alias(feed.name)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from roadlake.feeds import EMERGENCY, VEHICLE
-from roadlake.functions.codec import ENCODE_OPTIONS, decode_fields
+from roadlake.functions.codec import ENCODE_OPTIONS, decode_records
 from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import time_bucket, utc_day, utc_hour
 from roadlake.operators.common import finite, not_null
@@ -279,9 +279,7 @@ def dedupe_stream(messages_stream: DataFrame) -> DataFrame:
     delay.  State holds one entry per id (use the RocksDB state store for large
     feeds); the checkpoint keeps it across restarts.
     """
-    records = messages_stream.where(F.col("topic") == VEHICLE.topic_name).select(
-        *decode_fields(F.col("value"), VEHICLE.schema)
-    )
+    records = decode_records(messages_stream.where(F.col("topic") == VEHICLE.topic_name), "value", VEHICLE.schema)
     return records.where(F.col("id").isNotNull()).dropDuplicates(["id"])
 
 
@@ -303,9 +301,7 @@ def start_dedupe_ingest(messages_stream: DataFrame, output: str, checkpoint: str
 
 def alert_stream(messages_stream: DataFrame) -> DataFrame:
     """One record per active incident report id, first copy wins."""
-    records = messages_stream.where(F.col("topic") == EMERGENCY.topic_name).select(
-        *decode_fields(F.col("value"), EMERGENCY.schema)
-    )
+    records = decode_records(messages_stream.where(F.col("topic") == EMERGENCY.topic_name), "value", EMERGENCY.schema)
     alerts = records.where(
         F.col("id").isNotNull() & is_incident(F.col("type")) & (normalized(F.col("status")) == "active")
     )
@@ -339,7 +335,7 @@ ALERT_SCHEMA = StructType([f for f in EMERGENCY.schema.fields if f.name in ("id"
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Alerts decoded back from the published broker records."""
     published = spark.read.parquet(output)
-    return published.select(*decode_fields(F.col("value"), ALERT_SCHEMA)).select(*ALERT_COLUMNS)
+    return decode_records(published, "value", ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
 # Stream-stream join on (deviceId, timestamp)
