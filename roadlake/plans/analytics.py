@@ -231,7 +231,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside messages that cannot yield a usable record, with the reason,
     and decode the rest into the feed tables; returns the quarantine table."""
     quarantine, _ = messages.triage_messages(_t(spark, tables_dir, "feed_messages"), new_folder(spark, "triage"))
-    return spark.read.parquet(quarantine)
+    return quarantine
 
 
 def unknown_fields_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

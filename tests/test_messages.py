@@ -96,8 +96,7 @@ def test_triage_sends_passing_messages_to_the_feed_tables(spark, tmp_path):
     from roadlake.sources.tables import read_table
 
     archive = read_table(spark, data_dir("odd"), "feed_messages")
-    quarantine, feeds = triage_messages(archive, str(tmp_path / "triage"))
-    failing = spark.read.parquet(quarantine)
+    failing, feeds = triage_messages(archive, str(tmp_path / "triage"))
     total = archive.count()
     from roadlake.operators.messages import read_decoded_feed
 
