@@ -15,12 +15,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.sources import fs, versioned
 
-# Reduces one micro-batch to partial aggregates: {part name: DataFrame}.
-PartialFn = Callable[[DataFrame], dict[str, DataFrame]]
+# Reduces one micro-batch to partial aggregates: {part name: DataFrame}, or
+# {part name: (DataFrame, partition columns)} for a part written partitioned.
+PartialFn = Callable[[DataFrame], dict[str, object]]
 
 
 def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
@@ -33,7 +35,7 @@ def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def write_batch_once(spark: SparkSession, table: str, batch_id: int, parts: Callable[[], dict[str, DataFrame]]) -> bool:
+def write_batch_once(spark: SparkSession, table: str, batch_id: int, parts: Callable[[], dict[str, object]]) -> bool:
     """Write a batch's parts and commit them, unless the batch is committed.
 
     Returns whether anything was written.
@@ -42,8 +44,16 @@ def write_batch_once(spark: SparkSession, table: str, batch_id: int, parts: Call
         return False
     attempt = uuid.uuid4().hex[:12]
     folder = f"batch-{batch_id:012d}-{attempt}"
-    for part, df in parts().items():
-        df.write.mode("errorifexists").parquet(f"{table}/{part}/{folder}")
+    for part, spec in parts().items():
+        if isinstance(spec, tuple):
+            # A partitioned part shares one folder; the attempt is a partition
+            # column, so uncommitted attempts are filtered out by partition.
+            df, partition_by = spec
+            df.withColumn("attempt", F.lit(folder)).write.mode("append").partitionBy(*partition_by, "attempt").parquet(
+                f"{table}/{part}"
+            )
+        else:
+            spec.write.mode("errorifexists").parquet(f"{table}/{part}/{folder}")
     fs.write_text(spark, f"{table}/_commits/{batch_id}-{attempt}", "")
     return True
 
@@ -96,6 +106,17 @@ def read_partials(spark: SparkSession, table: str, part: str, schema, before: in
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_partitioned_partials(spark: SparkSession, table: str, part: str, schema, before: int | None = None) -> DataFrame:
+    """The committed rows of a partitioned part (of batches before ``before``
+    if given).  Filters on its partition columns prune folders."""
+    attempts = committed_attempts(spark, table)
+    folders = [folder for batch, folder in attempts.items() if before is None or batch < before]
+    if not folders or not fs.exists(spark, f"{table}/{part}"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(f"{table}/{part}")
+    return rows.where(F.col("attempt").isin(folders)).select(*schema.fieldNames())
+
+
 def roll_up(spark: SparkSession, table: str, part: str, schema, combine: Callable[[DataFrame], DataFrame]) -> int:
     """Merge the committed partials of ``part`` into one published roll-up, so
     later reads open one folder instead of one per batch.  ``combine`` must

@@ -22,7 +22,13 @@ from roadlake.functions.text import clean_condition, is_incident, normalized
 from roadlake.functions.times import time_bucket, utc_day, utc_hour
 from roadlake.operators.common import finite, not_null
 from roadlake.operators.sequences import with_running_max
-from roadlake.streaming.incremental import read_partials, roll_up, start_partials, write_batch_once
+from roadlake.streaming.incremental import (
+    read_partials,
+    read_partitioned_partials,
+    roll_up,
+    start_partials,
+    write_batch_once,
+)
 
 # Windowed device speed
 
@@ -379,8 +385,8 @@ def start_vehicle_weather_join(
     """Inner join of the two feeds on device and event time, each pair emitted once.
 
     Each batch joins its new rows against the rows committed by earlier
-    batches (the join state lives in Parquet, not in memory; the join key
-    includes the event day) and against each other:
+    batches and against each other.  The join state lives in Parquet,
+    partitioned by event day, and a batch reads only the days its rows carry:
     new pairs = dV x (W_old + dW) + V_old x dW.  A row is never dropped for
     being late, and a replayed batch that was already committed is skipped.
     """
@@ -391,14 +397,18 @@ def start_vehicle_weather_join(
         delta = batch.withColumn("day", utc_day(F.col("timestamp"))).persist()
         try:
 
-            def parts() -> dict[str, DataFrame]:
-                old = read_partials(spark, table, "sides", sides_schema, before=batch_id)
+            def parts() -> dict[str, object]:
+                # The event days of this batch: a short list, even with late rows.
+                days = [r["day"] for r in delta.select("day").distinct().collect()]
+                old = read_partitioned_partials(spark, table, "sides", sides_schema, before=batch_id).where(
+                    F.col("day").isin(days)
+                )
                 dv = delta.where(F.col("side") == "vehicle")
                 dw = delta.where(F.col("side") == "weather")
                 v_old = old.where(F.col("side") == "vehicle")
                 w_old = old.where(F.col("side") == "weather")
                 new_pairs = _pairs(dv, w_old.unionByName(dw)).unionByName(_pairs(v_old, dw))
-                return {"pairs": new_pairs, "sides": delta}
+                return {"pairs": new_pairs, "sides": (delta, ["day"])}
 
             write_batch_once(spark, table, batch_id, parts)
         finally:
