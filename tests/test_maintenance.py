@@ -94,9 +94,14 @@ def test_purge_publishes_a_new_version(spark, tmp_path):
 
 
 def test_date_filter_prunes_partitions(spark):
+    import contextlib
+    import io
+
     table = upkeep.partition_feed_by_date(spark, data_dir("sf0.01"))
-    plan = table.where(F.col("event_date") == F.lit("2026-03-05").cast("date"))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        table.where(F.col("event_date") == F.lit("2026-03-05").cast("date")).explain()
+    assert "PartitionFilters: [isnotnull(event_date" in printed.getvalue()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
