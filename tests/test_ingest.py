@@ -9,6 +9,7 @@ from roadlake.feeds import FEEDS, VEHICLE
 from roadlake.plans import pipelines
 from roadlake.sources.lake import CheckpointMissingError, Lake
 from roadlake.sources.messages import file_source
+from roadlake.sources.tables import read_table
 from roadlake.streaming.ingest import ingest_feeds
 from roadlake.workspace import new_folder
 from tests.reference_decode import decode
@@ -127,3 +128,33 @@ def test_late_rows_duplicates_and_null_times_are_all_stored(spark, tmp_path):
         expected += [r["id"] for r in run]
         stored = sorted(r["id"] for r in lake.read(spark, VEHICLE).collect())
         assert stored == sorted(expected)
+
+
+def test_published_observations_come_back_through_the_ingest(spark, tmp_path):
+    """Observations -> keyed messages -> streaming ingest -> stored feeds equals
+    a direct projection of the observations cut at first arrival."""
+    import json
+
+    from roadlake.operators.journeys import publish_observations, split_observations, until_arrival
+    from roadlake.sources.messages import publish_to_folder
+
+    observations = read_table(spark, data_dir("sf0.01"), "observations")
+    broker = str(tmp_path / "broker")
+    publish_to_folder(publish_observations(observations), broker)
+    inbox = str(tmp_path / "inbox")
+    spark.read.parquet(broker).write.parquet(inbox)
+    lake = Lake(str(tmp_path / "lake"))
+    ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, trigger={"availableNow": True}).wait()
+    split = split_observations(until_arrival(observations)).collect()
+    for name, feed in FEEDS.items():
+        expected = []
+        for r in split:
+            if r["topic"] != feed.topic_name:
+                continue
+            row = r.asDict()
+            if "location" in feed.columns:
+                loc = row["location"]
+                row["location"] = None if loc is None else json.dumps(list(loc), separators=(",", ":"))
+            expected.append(tuple(_norm(row[c], 12) for c in feed.columns))
+        stored = rows_of_spark(lake.read(spark, feed), 12)
+        assert_same_rows(stored, expected, name)
