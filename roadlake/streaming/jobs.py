@@ -261,19 +261,31 @@ def start_feed_counts(messages_stream: DataFrame, table: str, checkpoint: str, t
     return start_partials(messages_stream, _count_partials, table, checkpoint, trigger, "feed_counts")
 
 
-def feed_counts(spark: SparkSession, table: str) -> DataFrame:
-    counts = read_partials(spark, table, "counts", _COUNT_PARTIALS).groupBy("topic", "hour").agg(
+_KEY_PARTIALS = StructType(
+    [StructField("topic", StringType()), StructField("hour", TimestampType()), StructField("key", BinaryType())]
+)
+
+
+def _merge_counts(p: DataFrame) -> DataFrame:
+    return p.groupBy("topic", "hour").agg(
         F.sum("messages").alias("messages"), F.sum("tombstones").alias("tombstones"), F.sum("value_bytes").alias("value_bytes")
     )
-    key_schema = StructType(
-        [StructField("topic", StringType()), StructField("hour", TimestampType()), StructField("key", BinaryType())]
-    )
-    keys = read_partials(spark, table, "keys", key_schema).groupBy("topic", "hour").agg(F.countDistinct("key").alias("keys"))
+
+
+def feed_counts(spark: SparkSession, table: str) -> DataFrame:
+    counts = _merge_counts(read_partials(spark, table, "counts", _COUNT_PARTIALS))
+    keys = read_partials(spark, table, "keys", _KEY_PARTIALS).groupBy("topic", "hour").agg(F.countDistinct("key").alias("keys"))
     return counts.join(keys, ["topic", "hour"], "left").select(
         "topic", "hour", "messages", "tombstones", "value_bytes", F.coalesce(F.col("keys"), F.lit(0)).alias("keys")
     )
 
 
+def roll_up_feed_counts(spark: SparkSession, table: str) -> int:
+    """Merge committed counts (sums) and keys (distinct) into roll-ups."""
+    roll_up(spark, table, "keys", _KEY_PARTIALS, lambda p: p.distinct())
+    return roll_up(spark, table, "counts", _COUNT_PARTIALS, _merge_counts)
+
+
 # Deduplicating ingest
 
 

@@ -125,3 +125,17 @@ def test_roll_ups_keep_results_exact_as_batches_continue(spark, tmp_path):
             jobs.roll_up_device_sessions(spark, sessions)
     assert_same_rows(rows_of_spark(jobs.windowed_device_speed(spark, speed)), _expected("stream_windowed_device_speed"))
     assert_same_rows(rows_of_spark(jobs.device_sessions(spark, sessions)), _expected("stream_device_sessions"))
+
+
+def test_feed_counts_roll_up(spark, tmp_path):
+    from roadlake.sources.messages import file_source
+
+    messages = read_table(spark, data_dir("sf0.01"), "feed_messages")
+    inbox = str(tmp_path / "inbox")
+    table = str(tmp_path / "counts")
+    for i, part in enumerate(messages.randomSplit([0.5, 0.5], seed=6)):
+        part.write.mode("append").parquet(inbox)
+        _drain(jobs.start_feed_counts(file_source(spark, inbox), table, f"{table}-cp", trigger={"availableNow": True}))
+        if i == 0:
+            jobs.roll_up_feed_counts(spark, table)
+    assert_same_rows(rows_of_spark(jobs.feed_counts(spark, table)), _expected("stream_feed_counts"))
