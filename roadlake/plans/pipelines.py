@@ -98,16 +98,19 @@ def register_feed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Example of ad hoc SQL over the registered feeds: readings, devices and the
 # vehicle speed range per weather condition at the same device and time.
-FEED_SQL_EXAMPLE = """
-SELECT initcap(trim(w.weatherCondition)) AS condition,
+FEED_SQL_EXAMPLE = r"""
+WITH w AS (
+  SELECT deviceId, `timestamp`, regexp_replace(weatherCondition, '^[ \t\r\n]+|[ \t\r\n]+$', '') AS c
+  FROM spark_catalog.default.weather_data
+)
+SELECT concat(upper(substr(w.c, 1, 1)), lower(substr(w.c, 2))) AS condition,
        count(*) AS readings,
        count(DISTINCT v.deviceId) AS devices,
-       min(v.speed) AS min_speed,
-       max(v.speed) AS max_speed
+       min(CASE WHEN NOT isnan(v.speed) THEN v.speed END) AS min_speed,
+       max(CASE WHEN NOT isnan(v.speed) THEN v.speed END) AS max_speed
 FROM spark_catalog.default.vehicle_data v
-JOIN spark_catalog.default.weather_data w
-  ON v.deviceId = w.deviceId AND v.`timestamp` = w.`timestamp`
-GROUP BY initcap(trim(w.weatherCondition))
+JOIN w ON v.deviceId = w.deviceId AND v.`timestamp` = w.`timestamp`
+GROUP BY 1
 """
 
 

@@ -188,3 +188,12 @@ def test_lake_views_cover_base_and_new_ingest_files(spark, tmp_path):
     ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
     lake.register(spark, [VEHICLE])
     assert spark.sql("SELECT count(*) FROM vehicle_data").first()[0] == vehicle_msgs.count()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_sql_over_registered_feeds_matches_the_job(spark, dataset):
+    from roadlake.plans import analytics
+
+    via_sql = pipelines.lake_sql_over_feeds(spark, data_dir(dataset))
+    job = analytics.speed_by_weather_condition(spark, data_dir(dataset)).drop("avg_speed")
+    assert_same_rows(rows_of_spark(via_sql), rows_of_spark(job), "sql over feeds")
