@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BinaryType,
     DateType,
@@ -317,13 +318,47 @@ def start_dedupe_ingest(messages_stream: DataFrame, output: str, checkpoint: str
 # Incident alerts
 
 
+def _first_copy_per_id():
+    # Runs on the executors for each id of a micro-batch; self-contained.
+    def first_copy(key, batches, state):
+        import pandas as pd
+
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.sort_values(["_append", "_partition", "_offset"], kind="stable").head(1)
+        state.update((True,))
+        yield first[["id", "deviceId", "timestamp", "type", "location", "description"]]
+
+    return first_copy
+
+
 def alert_stream(messages_stream: DataFrame) -> DataFrame:
-    """One record per active incident report id, first copy wins."""
-    records = decode_records(messages_stream.where(F.col("topic") == EMERGENCY.topic_name), "value", EMERGENCY.schema)
+    """One record per active incident report id: its first copy in broker
+    order (append time, partition, offset), however late later copies come.
+
+    Alerts are a small share of the emergency topic, so a per-id state function
+    keeps the exact first copy: it sees every copy of an id in a micro-batch
+    together and remembers the ids already alerted across batches.
+    """
+    keep = [
+        F.col("timestamp").alias("_append"),
+        F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"),
+    ]
+    records = decode_records(
+        messages_stream.where(F.col("topic") == EMERGENCY.topic_name), "value", EMERGENCY.schema, keep
+    )
     alerts = records.where(
         F.col("id").isNotNull() & is_incident(F.col("type")) & (normalized(F.col("status")) == "active")
     )
-    return alerts.dropDuplicates(["id"]).select("id", "deviceId", "timestamp", "type", "location", "description")
+    return alerts.groupBy("id").applyInPandasWithState(
+        _first_copy_per_id(),
+        outputStructType=ALERT_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
 
 def start_incident_alerts(

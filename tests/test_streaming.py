@@ -139,3 +139,28 @@ def test_feed_counts_roll_up(spark, tmp_path):
         if i == 0:
             jobs.roll_up_feed_counts(spark, table)
     assert_same_rows(rows_of_spark(jobs.feed_counts(spark, table)), _expected("stream_feed_counts"))
+
+
+def test_alert_keeps_the_first_copy_in_broker_order(spark, tmp_path):
+    """Made-up emergency messages: two differing copies of one incident id,
+    the later one (by append time) stored first in the file."""
+    import json
+    from datetime import datetime
+
+    from roadlake.sources.messages import file_source
+
+    def msg(desc, append, offset):
+        body = {"id": "inc-1", "deviceId": "dev-1", "timestamp": "2026-03-02T08:00:00", "type": "Fire",
+                "status": " active", "location": "[52.1,-1.2]", "description": desc}
+        return (json.dumps(body).encode(), "emergency_data", b"inc-1", 0, offset, append, 0)
+
+    rows = [msg("second", datetime(2026, 3, 2, 8, 0, 5), 7), msg("first", datetime(2026, 3, 2, 8, 0, 1), 3)]
+    schema = "value binary, topic string, key binary, partition int, offset bigint, timestamp timestamp, timestampType int"
+    inbox = str(tmp_path / "inbox")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox)
+    out = str(tmp_path / "alerts")
+    _drain(jobs.start_incident_alerts(file_source(spark, inbox), out, f"{out}-cp", trigger={"availableNow": True}))
+    later = [msg("third", datetime(2026, 3, 2, 9, 0), 9)]
+    spark.createDataFrame(later, schema).write.mode("append").parquet(inbox)
+    _drain(jobs.start_incident_alerts(file_source(spark, inbox), out, f"{out}-cp", trigger={"availableNow": True}))
+    assert [r["description"] for r in jobs.read_alerts(spark, out).collect()] == ["first"]
