@@ -164,3 +164,25 @@ WITH c AS (SELECT "cameraId", count(*) AS records, count(DISTINCT "deviceId") AS
 r AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, "cameraId") AS INTEGER) AS rank, * FROM c)
 SELECT rank, "cameraId", records, devices FROM r WHERE rank <= 10
 """
+
+
+def camera_snapshot_coverage(traffic: DataFrame) -> DataFrame:
+    """Per camera and UTC day: records and the share carrying a decodable
+    snapshot (non-empty standard base64), to spot failing cameras."""
+    rows = not_null(traffic, "cameraId", "timestamp")
+    valid = F.col("snapshot").isNotNull() & (F.length("snapshot") > 0) & F.col("snapshot").rlike(_BASE64)
+    return (
+        rows.groupBy("cameraId", utc_day(F.col("timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("records"), F.sum(valid.cast("long")).alias("with_snapshot"))
+        .withColumn("coverage", F.col("with_snapshot") / F.col("records"))
+    )
+
+
+CAMERA_SNAPSHOT_COVERAGE_SQL = f"""
+SELECT "cameraId", CAST({sql_utc('"timestamp"')} AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE snapshot IS NOT NULL AND length(snapshot) > 0
+                        AND regexp_full_match(snapshot, '(?:[A-Za-z0-9+/]{{4}})*(?:[A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?'))
+         AS with_snapshot,
+       with_snapshot / count(*) AS coverage
+FROM traffic_data WHERE "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+"""

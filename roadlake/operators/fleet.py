@@ -404,3 +404,23 @@ SELECT "deviceId", last_seen, readings,
        (epoch_us((SELECT max("timestamp") FROM r)) - epoch_us(last_seen)) / 1000000.0 AS silent_seconds
 FROM l WHERE (epoch_us((SELECT max("timestamp") FROM r)) - epoch_us(last_seen)) / 1000000.0 > 3600
 """
+
+
+def corridor_speed_profile(vehicle: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Typical speed per 0.01-degree cell and UTC hour of week (0 = Monday
+    00:00): readings, mean and approximate median and 85th percentile, a
+    baseline for congestion and speeding reports."""
+    rows = _positioned(vehicle).where(F.col("speed").isNotNull() & ~F.isnan("speed") & F.col("timestamp").isNotNull())
+    # 1970-01-01 was a Thursday: shift by three days so the week starts on Monday.
+    hour_of_week = F.pmod(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) + F.lit(72), F.lit(168))
+    q = F.percentile_approx("speed", [0.5, 0.85], 10_000)
+    return (
+        rows.groupBy(
+            cell(F.col("latitude"), per_degree).alias("cell_lat"),
+            cell(F.col("longitude"), per_degree).alias("cell_lon"),
+            hour_of_week.cast("int").alias("hour_of_week"),
+        )
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"), q.alias("q"))
+        .select("cell_lat", "cell_lon", "hour_of_week", "readings", "avg_speed",
+                F.col("q")[0].alias("p50_speed"), F.col("q")[1].alias("p85_speed"))
+    )

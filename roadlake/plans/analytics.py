@@ -312,3 +312,13 @@ def feed_freshness_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_silence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices silent for more than an hour before the fleet's newest reading."""
     return fleet.device_silence_report(_t(spark, tables_dir, "vehicle_data"))
+
+
+def corridor_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical speed per 0.01-degree cell and hour of week."""
+    return fleet.corridor_speed_profile(_t(spark, tables_dir, "vehicle_data"))
+
+
+def camera_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of traffic records per camera and day with a decodable snapshot."""
+    return cameras.camera_snapshot_coverage(_t(spark, tables_dir, "traffic_data"))

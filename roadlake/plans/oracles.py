@@ -62,4 +62,5 @@ ORACLE_SQL: dict[str, str] = {
     "register_feed_tables": pipelines.REGISTER_FEED_TABLES_SQL,
     "feed_freshness_by_topic": messages.FEED_FRESHNESS_BY_TOPIC_SQL,
     "device_silence_report": fleet.DEVICE_SILENCE_REPORT_SQL,
+    "camera_snapshot_coverage": cameras.CAMERA_SNAPSHOT_COVERAGE_SQL,
 }

@@ -81,3 +81,32 @@ def test_sample_sizes_membership_and_repeatability(spark, dataset):
         assert sum(counts.values()) == min(100, sum(population[cond].values()))
         for row, k in counts.items():
             assert k <= population[cond][row]
+
+
+def test_corridor_speed_profile(spark):
+    import json
+
+    rows = _vehicle("sf0.1")
+    groups = defaultdict(list)
+    for r in rows:
+        s, ts = r["speed"], r["timestamp"]
+        if s is None or math.isnan(s) or ts is None or r["location"] is None:
+            continue
+        try:
+            loc = json.loads(r["location"])
+        except ValueError:
+            continue
+        if not (isinstance(loc, list) and len(loc) >= 2 and all(isinstance(x, (int, float)) for x in loc[:2])):
+            continue
+        how = ts.weekday() * 24 + ts.hour
+        groups[(math.floor(loc[0] * 100), math.floor(loc[1] * 100), how)].append(s)
+    got = analytics.corridor_speed_profile(spark, data_dir("sf0.1")).collect()
+    assert {(r["cell_lat"], r["cell_lon"], r["hour_of_week"]) for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[(r["cell_lat"], r["cell_lon"], r["hour_of_week"])])
+        n = len(values)
+        assert r["readings"] == n
+        assert r["avg_speed"] == pytest.approx(sum(values) / n)
+        for q, name in ((0.5, "p50_speed"), (0.85, "p85_speed")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
