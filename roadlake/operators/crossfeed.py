@@ -92,19 +92,18 @@ def cross_feed_location_mismatch(
 
 
 def asof_weather_for_vehicle(
-    vehicle: DataFrame, weather: DataFrame, window_seconds: int = 1800, bucket_seconds: int = 3600
+    vehicle: DataFrame, weather: DataFrame, window_seconds: int = 1800, bucket_seconds: int = 600
 ) -> DataFrame:
     """Each vehicle reading with the device's latest weather reading at or before
     it, no more than ``window_seconds`` earlier (ties on time: least id).
 
     An as-of join without pairs: both feeds are merged in time order per device
     and time bucket, and each vehicle row takes the last weather row before it.
-    A vehicle row with no weather earlier in its bucket falls back to the last
-    weather row of the previous bucket, which is enough because the bucket is
-    at least as long as the window.
+    A vehicle row with no weather earlier in its bucket takes the last weather
+    row of the nearest earlier bucket that has one, carried along a small
+    per-(device, bucket) summary; the window test then applies.  Work per task
+    is one bucket of one device, whatever the device's share of the rows.
     """
-    if bucket_seconds < window_seconds:
-        raise ValueError("bucket_seconds must be at least window_seconds")
     w_struct = F.struct(
         F.col("timestamp").alias("t"),
         clean_condition(F.col("weatherCondition")).alias("condition"),
@@ -132,12 +131,15 @@ def asof_weather_for_vehicle(
     order = [F.col("timestamp"), F.col("kind"), F.col("wid").isNull().desc(), F.col("wid").desc()]
     w = Window.partitionBy("deviceId", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = merged.withColumn("match", F.last("w", ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    last_per_bucket = readings.groupBy("deviceId", "bucket").agg(
-        F.min_by(
-            "w", F.struct((-F.unix_micros("timestamp")).alias("t"), *nulls_last_key("wid"))
-        ).alias("carry")
-    ).withColumn("bucket", F.col("bucket") + 1)
-    joined = local.join(last_per_bucket, ["deviceId", "bucket"], "left")
+    # The last weather row of each (device, bucket), NULL for buckets with
+    # vehicle rows only; then, per device in bucket order, the last one before.
+    preference = F.when(
+        F.col("kind") == 0, F.struct((-F.unix_micros("timestamp")).alias("t"), *nulls_last_key("wid"))
+    )
+    per_bucket = merged.groupBy("deviceId", "bucket").agg(F.min_by("w", preference).alias("last_w"))
+    earlier = Window.partitionBy("deviceId").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("deviceId", "bucket", F.last("last_w", ignorenulls=True).over(earlier).alias("carry"))
+    joined = local.join(carried, ["deviceId", "bucket"], "left")
     match = F.coalesce(F.col("match"), F.col("carry"))
     in_window = match["t"] >= F.col("timestamp") - F.expr(f"INTERVAL {window_seconds} SECONDS")
     m = F.when(in_window, match)

@@ -147,7 +147,7 @@ def grid_cell_density(vehicle: DataFrame, per_degree: int = 100) -> DataFrame:
     )
 
 
-def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Per device and UTC day: readings, first and last time, and the distance
     travelled along consecutive positioned readings, ordered by (time, id)."""
     rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "location"])
@@ -176,7 +176,7 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 3600) -> Dat
     )
 
 
-def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
+def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
     """Trips per device: a new trip starts after more than ``gap_seconds``
     without a reading.  Exact repeated rows count once."""
     keyed = not_null(vehicle, "deviceId", "timestamp")
@@ -211,7 +211,7 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int
     )
 
 
-def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 3600) -> DataFrame:
+def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 600) -> DataFrame:
     """Maximal runs of consecutive readings faster than ``limit`` per device,
     in (time, id) order.  A NULL or NaN speed ends a run."""
     rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "speed"])

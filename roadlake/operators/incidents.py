@@ -118,7 +118,7 @@ def incident_rate_by_weather(weather: DataFrame, emergency: DataFrame) -> DataFr
     )
 
 
-def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Minutes from an active report to the resolved report right after it, per
     device and incident type, in (time, id) order."""
     rows = distinct_rows(
