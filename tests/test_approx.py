@@ -110,3 +110,15 @@ def test_corridor_speed_profile(spark):
         for q, name in ((0.5, "p50_speed"), (0.85, "p85_speed")):
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_sample_is_exact_whatever_the_oversampling(spark, dataset):
+    from roadlake.operators.weather import sample_readings_by_condition
+    from roadlake.sources.tables import read_table
+    from tests.support import assert_same_rows, rows_of_spark
+
+    weather = read_table(spark, data_dir(dataset), "weather_data")
+    tight = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=1))
+    loose = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=10_000))
+    assert_same_rows(tight, loose, "sample")
