@@ -108,12 +108,15 @@ def _image_writer(root: str):
         elif "://" not in uri:
             uri = "file://" + uri
         fs, base = pafs.FileSystem.from_uri(uri)
+        made = set()
         for batch in batches:
             sizes = []
             for ident, camera, day, text in zip(batch["id"], batch["cameraId"], batch["day"], batch["snapshot"]):
                 image = base64.b64decode(text)
                 folder = f"{base}/{quote(camera, safe='')}/{day.isoformat()}"
-                fs.create_dir(folder, recursive=True)
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
                 with fs.open_output_stream(f"{folder}/{quote(ident, safe='')}") as out:
                     out.write(image)
                 sizes.append(len(image))
