@@ -176,13 +176,9 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 600) -> Data
     )
 
 
-def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
-    """Trips per device: a new trip starts after more than ``gap_seconds``
-    without a reading.  Exact repeated rows count once."""
-    keyed = not_null(vehicle, "deviceId", "timestamp")
-    rows = distinct_rows(keyed, ["deviceId", "timestamp", "speed"])
-    # The distinct instants do not depend on removing repeated rows; taking
-    # them from the scan reads two columns and skips the row fingerprint.
+def trip_of_instant(keyed: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
+    """``(deviceId, timestamp, trip_start)`` for each distinct reading time of a
+    device: a new trip starts after more than ``gap_seconds`` without one."""
     instants = keyed.select("deviceId", "timestamp").distinct()
     bucket = time_bucket(F.col("timestamp"), bucket_seconds)
     with_prev = with_previous(instants, ["deviceId"], [F.col("timestamp")], ["timestamp"], bucket)
@@ -191,7 +187,7 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int
         F.col("prev_timestamp").isNull()
         | ((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) > F.lit(gap_seconds * 1_000_000)),
     )
-    trips = with_running_max(
+    return with_running_max(
         starts,
         ["deviceId"],
         [F.col("timestamp")],
@@ -199,6 +195,16 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int
         bucket,
         "trip_start",
     ).select("deviceId", "timestamp", "trip_start")
+
+
+def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
+    """Trips per device: a new trip starts after more than ``gap_seconds``
+    without a reading.  Exact repeated rows count once."""
+    keyed = not_null(vehicle, "deviceId", "timestamp")
+    rows = distinct_rows(keyed, ["deviceId", "timestamp", "speed"])
+    # The distinct instants do not depend on removing repeated rows; taking
+    # them from the scan reads two columns and skips the row fingerprint.
+    trips = trip_of_instant(keyed, gap_seconds, bucket_seconds)
     return (
         rows.join(trips, ["deviceId", "timestamp"])
         .groupBy("deviceId", "trip_start")
@@ -211,6 +217,36 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int
     )
 
 
+def trip_origin_destination(vehicle: DataFrame, per_degree: int = 10, gap_seconds: int = 600) -> DataFrame:
+    """Trips counted by origin and destination cell (0.1 degree): a trip's
+    origin is its first positioned reading, its destination its last (ties on
+    time: least id, then least position text).  Trips without a positioned
+    reading are not counted."""
+    keyed = not_null(vehicle, "deviceId", "timestamp")
+    trips = trip_of_instant(keyed, gap_seconds)
+    placed = _positioned(keyed).select(
+        "deviceId",
+        "timestamp",
+        F.struct(cell(F.col("latitude"), per_degree).alias("lat"), cell(F.col("longitude"), per_degree).alias("lon")).alias("cell"),
+        *[c.alias(f"_k{i}") for i, c in enumerate([*nulls_last_key("id"), F.col("location")])],
+    )
+    tie = [F.col("_k0"), F.col("_k1"), F.col("_k2")]
+    ends = (
+        placed.join(trips, ["deviceId", "timestamp"])
+        .groupBy("deviceId", "trip_start")
+        .agg(
+            F.min_by("cell", F.struct(F.col("timestamp"), *tie)).alias("origin"),
+            F.min_by("cell", F.struct(-F.unix_micros("timestamp"), *tie)).alias("destination"),
+        )
+    )
+    return ends.groupBy(
+        F.col("origin.lat").alias("origin_lat"),
+        F.col("origin.lon").alias("origin_lon"),
+        F.col("destination.lat").alias("dest_lat"),
+        F.col("destination.lon").alias("dest_lon"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("deviceId").alias("devices"))
+
+
 def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 600) -> DataFrame:
     """Maximal runs of consecutive readings faster than ``limit`` per device,
     in (time, id) order.  A NULL or NaN speed ends a run."""
@@ -424,3 +460,28 @@ def corridor_speed_profile(vehicle: DataFrame, per_degree: int = 100) -> DataFra
         .select("cell_lat", "cell_lon", "hour_of_week", "readings", "avg_speed",
                 F.col("q")[0].alias("p50_speed"), F.col("q")[1].alias("p85_speed"))
     )
+
+
+TRIP_ORIGIN_DESTINATION_SQL = f"""
+WITH k AS (SELECT * FROM vehicle_data WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+t AS (SELECT DISTINCT "deviceId", "timestamp" FROM k),
+g AS (SELECT "deviceId", "timestamp",
+             CASE WHEN lag("timestamp") OVER w IS NULL
+                    OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 600000000 THEN 1 ELSE 0 END AS s
+      FROM t WINDOW w AS (PARTITION BY "deviceId" ORDER BY "timestamp")),
+trip AS (SELECT "deviceId", "timestamp", sum(s) OVER (PARTITION BY "deviceId" ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS n
+         FROM g),
+p AS (SELECT k."deviceId", k."timestamp", k.id, k.location, trip.n,
+             CAST(floor({_LAT} * 10) AS BIGINT) AS clat, CAST(floor({_LON} * 10) AS BIGINT) AS clon
+      FROM k JOIN trip ON k."deviceId" = trip."deviceId" AND k."timestamp" = trip."timestamp"
+      WHERE {_LAT} IS NOT NULL AND {_LON} IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "deviceId", n ORDER BY "timestamp", id NULLS LAST, location) AS first_rank,
+             row_number() OVER (PARTITION BY "deviceId", n ORDER BY "timestamp" DESC, id NULLS LAST, location) AS last_rank
+      FROM p),
+e AS (SELECT "deviceId", n, max(CASE WHEN first_rank = 1 THEN clat END) AS origin_lat,
+             max(CASE WHEN first_rank = 1 THEN clon END) AS origin_lon,
+             max(CASE WHEN last_rank = 1 THEN clat END) AS dest_lat, max(CASE WHEN last_rank = 1 THEN clon END) AS dest_lon
+      FROM r GROUP BY "deviceId", n)
+SELECT origin_lat, origin_lon, dest_lat, dest_lon, count(*) AS trips, count(DISTINCT "deviceId") AS devices
+FROM e GROUP BY ALL
+"""

@@ -322,3 +322,8 @@ def corridor_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def camera_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of traffic records per camera and day with a decodable snapshot."""
     return cameras.camera_snapshot_coverage(_t(spark, tables_dir, "traffic_data"))
+
+
+def trip_origin_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips counted by 0.1-degree origin and destination cell."""
+    return fleet.trip_origin_destination(_t(spark, tables_dir, "vehicle_data"))

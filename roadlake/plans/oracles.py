@@ -63,4 +63,5 @@ ORACLE_SQL: dict[str, str] = {
     "feed_freshness_by_topic": messages.FEED_FRESHNESS_BY_TOPIC_SQL,
     "device_silence_report": fleet.DEVICE_SILENCE_REPORT_SQL,
     "camera_snapshot_coverage": cameras.CAMERA_SNAPSHOT_COVERAGE_SQL,
+    "trip_origin_destination": fleet.TRIP_ORIGIN_DESTINATION_SQL,
 }
