@@ -118,26 +118,54 @@ def incident_rate_by_weather(weather: DataFrame, emergency: DataFrame) -> DataFr
     )
 
 
-def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 600) -> DataFrame:
-    """Minutes from an active report to the resolved report right after it, per
-    device and incident type, in (time, id) order."""
+def _resolutions(emergency: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Resolved reports right after an active one, per device and incident
+    type in (time, id) order, with the active report's time and position."""
     rows = distinct_rows(
-        not_null(incidents(emergency), "deviceId", "timestamp"), ["deviceId", "type", "timestamp", "id", "status"]
+        not_null(incidents(emergency), "deviceId", "timestamp"),
+        ["deviceId", "type", "timestamp", "id", "status", "location"],
     )
     rows = rows.withColumn("state", normalized(F.col("status")))
     ordered = with_previous(
         rows,
         keys=["deviceId", "type"],
         order=[F.col("timestamp"), *nulls_last_key("id")],
-        values=["state", "timestamp"],
+        values=["state", "timestamp", "location"],
         bucket=time_bucket(F.col("timestamp"), bucket_seconds),
     )
-    return ordered.where((F.col("state") == "resolved") & (F.col("prev_state") == "active")).select(
+    return ordered.where((F.col("state") == "resolved") & (F.col("prev_state") == "active")).withColumn(
+        "minutes", seconds_between(F.col("timestamp"), F.col("prev_timestamp")) / 60.0
+    )
+
+
+def incident_resolution_times(emergency: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Minutes from an active report to the resolved report right after it, per
+    device and incident type, in (time, id) order."""
+    return _resolutions(emergency, bucket_seconds).select(
         "deviceId",
         "type",
         F.col("prev_timestamp").alias("active_time"),
         F.col("timestamp").alias("resolved_time"),
-        (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) / 60.0).alias("minutes"),
+        "minutes",
+    )
+
+
+def incident_response_by_area(emergency: DataFrame, per_degree: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Resolution times per 0.1-degree cell of the active report and incident
+    type: resolutions, mean and approximate median minutes (rank error at most
+    resolutions / accuracy).  Resolutions whose active report has no position
+    are not counted."""
+    rows = _resolutions(emergency)
+    lat, lon = latitude(F.col("prev_location")), longitude(F.col("prev_location"))
+    placed = rows.where(lat.isNotNull() & lon.isNotNull())
+    return placed.groupBy(
+        F.floor(lat * F.lit(float(per_degree))).cast("bigint").alias("cell_lat"),
+        F.floor(lon * F.lit(float(per_degree))).cast("bigint").alias("cell_lon"),
+        "type",
+    ).agg(
+        F.count(F.lit(1)).alias("resolutions"),
+        F.avg("minutes").alias("avg_minutes"),
+        F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes"),
     )
 
 

@@ -327,3 +327,8 @@ def camera_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_origin_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips counted by 0.1-degree origin and destination cell."""
     return fleet.trip_origin_destination(_t(spark, tables_dir, "vehicle_data"))
+
+
+def incident_response_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolution times per 0.1-degree cell and incident type."""
+    return incidents.incident_response_by_area(_t(spark, tables_dir, "emergency_data"))

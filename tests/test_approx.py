@@ -122,3 +122,37 @@ def test_sample_is_exact_whatever_the_oversampling(spark, dataset):
     tight = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=1))
     loose = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=10_000))
     assert_same_rows(tight, loose, "sample")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_incident_response_by_area(spark, dataset):
+    import json
+
+    from roadlake.plans import analytics as jobs
+
+    resolutions = jobs.incident_resolution_times(spark, data_dir(dataset)).collect()
+    rows = pq.read_table(f"{data_dir(dataset)}/emergency_data.parquet").to_pylist()
+    where = {}
+    for r in rows:
+        if r["deviceId"] is not None and r["timestamp"] is not None:
+            where.setdefault((r["deviceId"], r["type"], r["timestamp"].replace(tzinfo=None)), set()).add(r["location"])
+    groups = defaultdict(list)
+    for res in resolutions:
+        locations = where[(res["deviceId"], res["type"], res["active_time"].replace(tzinfo=None))]
+        assert len(locations) == 1
+        (loc,) = locations
+        try:
+            arr = json.loads(loc) if loc is not None else None
+        except ValueError:
+            arr = None
+        if isinstance(arr, list) and len(arr) >= 2 and all(isinstance(x, (int, float)) for x in arr[:2]):
+            groups[(math.floor(arr[0] * 10), math.floor(arr[1] * 10), res["type"])].append(res["minutes"])
+    got = jobs.incident_response_by_area(spark, data_dir(dataset)).collect()
+    assert {(r["cell_lat"], r["cell_lon"], r["type"]) for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[(r["cell_lat"], r["cell_lon"], r["type"])])
+        n = len(values)
+        assert r["resolutions"] == n
+        assert r["avg_minutes"] == pytest.approx(sum(values) / n)
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - r["median_minutes"]) < 1e-9]
+        assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= max(1, 0.01 * n)
