@@ -332,3 +332,8 @@ def trip_origin_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_response_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolution times per 0.1-degree cell and incident type."""
     return incidents.incident_response_by_area(_t(spark, tables_dir, "emergency_data"))
+
+
+def feed_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of observations a device's feed missed while others reported."""
+    return crossfeed.feed_delivery_gaps(_feeds(spark, tables_dir))

@@ -64,4 +64,5 @@ ORACLE_SQL: dict[str, str] = {
     "device_silence_report": fleet.DEVICE_SILENCE_REPORT_SQL,
     "camera_snapshot_coverage": cameras.CAMERA_SNAPSHOT_COVERAGE_SQL,
     "trip_origin_destination": fleet.TRIP_ORIGIN_DESTINATION_SQL,
+    "feed_delivery_gaps": crossfeed.FEED_DELIVERY_GAPS_SQL,
 }
