@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import byte_pairs, decontamination, quality_rules, repeated_passages
+from roadlake.llm import byte_pairs, decontamination, quality_rules, repeated_bytes, repeated_passages
 from roadlake.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def _digest(text: Column) -> Column:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of earlier documents are cut."""
     cut = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    words = F.trim(F.regexp_replace("row.text", r"[ \t-\r]+", " "))
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
     return cut.select("row.doc_id", "n_words", "n_removed", _digest(words).alias("kept_sha256"))
 
 
@@ -51,3 +51,9 @@ def quality_rules_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document's text and whether the certified quality rules keep it."""
     rated = quality_rules.rate_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return rated.select("doc_id", *quality_rules.MEASURES[:5], "base_failed", "kept", "lang", "n_upper")
+
+
+def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once 100-byte strings that start earlier are cut."""
+    cut = repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlake.llm import spans as found
 from roadlake.llm import texts
@@ -53,8 +54,8 @@ def _packed(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]
     begin, last = at[cut], at[np.append(cut[1:], len(at)) - 1] + window - 1
     ids = block.column("doc_id").to_numpy(zero_copy_only=False)[row[begin]]
     hashes = block.column("text_hash").to_numpy(zero_copy_only=False)[row[begin]]
-    word = begin - first[row[begin]]
-    count = last - begin + 1
+    word = (begin - first[row[begin]]).astype(np.int32)
+    count = (last - begin + 1).astype(np.int32)
     # one space between words, whatever stood there
     gap = texts.GAPS[data]
     keep = ~gap
@@ -77,7 +78,7 @@ def _packed(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]
         yield int(bucket[again[0]]), ids[again].tobytes(), hashes[again].tobytes(), word[again].tobytes(), (word + count)[again].tobytes(), None, None
     order = order[sent]
     edges = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])), len(order))
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 3)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         some, text = order[a:b], b"\n".join(strings[a:b])
         yield int(bucket[some[0]]), ids[some].tobytes(), hashes[some].tobytes(), word[some].tobytes(), None, codec.compress(text, asbytes=True), len(text)
@@ -93,14 +94,18 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
 
 
 def _spans(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    return pa.table({"doc_id": ids, "text_hash": hashes, "start": starts, "end": ends})
+    return pa.table({"doc_id": ids, "text_hash": hashes, "start": starts.astype(np.int64), "end": ends.astype(np.int64)})
 
 
 def _repeats(table: pa.Table, window: int) -> pa.Table:
     """Spans of one bucket whose windows a smaller document has too."""
     codec = pa.Codec("zstd")
     out, rows = [], table.to_pylist()
-    whole = lambda name, some: np.concatenate([np.frombuffer(r[name], np.int64) for r in some] or [np.zeros(0, np.int64)])
+
+    def whole(name: str, some: list[dict]) -> np.ndarray:
+        kind = np.int64 if name == "ids" else np.int32
+        return np.concatenate([np.frombuffer(r[name], kind) for r in some] or [np.zeros(0, kind)])
+
     known = [r for r in rows if r["size"] is None]
     out.append(_spans(*(whole(c, known) for c in ("ids", "hashes", "starts", "ends"))))
     rows = [r for r in rows if r["size"] is not None]
@@ -164,47 +169,37 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(repeats, found.SPAN_SCHEMA)
 
 
-def _cut_text(text: str, ranges: list[dict]) -> tuple[str, int]:
-    """The text without the words in ``ranges`` (each goes with the gap after it), and their number."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    starts, _, _ = texts.split_words(data, np.array([0, len(data)]))
-    steps = np.zeros(len(starts) + 1, np.int64)
-    for r in ranges:
-        steps[r["start"]] += 1
-        steps[r["end"]] -= 1
-    gone = np.cumsum(steps[:-1]) > 0
-    edges = np.append(starts, len(data))
-    keep = np.ones(len(data), bool)
-    keep[edges[0] :] = np.repeat(~gone, np.diff(edges))
-    return data[keep].tobytes().decode(), int(gone.sum())
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, ranges = batch.column("row"), batch.column("spans")
-        column = row.type.get_field_index("text")
-        kept = row.field(column).to_pylist()
-        _, _, first = texts.split_words(*texts.text_bytes(row.field(column)))
-        removed = np.zeros(batch.num_rows, np.int64)
-        for i in np.flatnonzero(np.asarray(ranges.is_valid())).tolist():
-            kept[i], removed[i] = _cut_text(kept[i], ranges[i].as_py())
-        fields = [row.field(i) if i != column else pa.array(kept, row.type[column].type) for i in range(row.type.num_fields)]
-        fixed = pa.StructArray.from_arrays(fields, fields=list(row.type))
-        yield pa.RecordBatch.from_arrays([fixed, pa.array(np.diff(first)), pa.array(removed)], names=["row", "n_words", "n_removed"])
+        kept, words, removed = [], [], []
+        for text, spans in found.texts_of(batch):
+            data = np.frombuffer(text or b"", np.uint8)
+            starts, _, _ = texts.split_words(data, np.array([0, len(data)]))
+            words.append(len(starts))
+            removed.append(0)
+            if spans is not None:
+                gone = found.covered(spans, len(starts))
+                keep = np.ones(len(data), bool)
+                keep[starts[0] :] = np.repeat(~gone, np.diff(np.append(starts, len(data))))
+                text, removed[-1] = data[keep].tobytes(), int(gone.sum())
+            kept.append(None if text is None else text.decode())
+        columns = [batch.column("row"), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["row", "text", "n_words", "n_removed"])
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut every word covered by a window that also starts in a document with a smaller id.
 
     Words are runs of bytes other than space, \\t, \\n, \\v, \\f and \\r, taken as
-    they are; windows are judged on the input.  Returns a struct ``row`` with all
-    columns of ``documents``, ``text`` reduced to what is left, and ``n_words`` and
-    ``n_removed``.  A null text stays null and has no words.  A null id counts as
-    smaller than any other.  Rows with equal ids never remove each other's words.
+    they are; windows are judged on the input.  A removed word takes the gap after
+    it along.  Returns ``row`` (a struct of all other columns of ``documents``),
+    ``text`` reduced to what is left, ``n_words`` (of the input) and ``n_removed``.
+    A null text stays null and has no words.  A null id counts as smaller than any
+    other.  Rows with equal ids never remove each other's words.
     """
     attached = found.attach(documents, repeated_spans(documents, window))
-    kind = attached.schema["row"].dataType.simpleString()
-    return attached.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long")
+    fields = [attached.schema["row"], StructField("text", StringType()), StructField("n_words", LongType())]
+    return attached.mapInArrow(_cut, StructType([*fields, StructField("n_removed", LongType())]))
 
 
 def remaining_documents(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -212,7 +207,8 @@ def remaining_documents(documents: DataFrame, window: int = WINDOW) -> DataFrame
 
     A column ``n_chars`` that holds the text's length is brought up to date.
     """
-    cut = remove_repeats(documents, window).where("n_removed = 0 or n_removed < n_words").select("row.*")
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cut
+    cut = remove_repeats(documents, window).where("n_removed = 0 or n_removed < n_words")
+    values = {c: F.col("row").getField(c) for c in documents.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in values:
+        values["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return cut.select(*[values[c].alias(c) for c in documents.columns])
