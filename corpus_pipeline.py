@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.llm import byte_pairs, decontamination, quality_rules, repeated_passages
+from roadlake.llm import byte_pairs, decontamination, near_duplicates, quality_rules, repeated_passages
 from roadlake.sources.tables import read_table
 from roadlake.workspace import new_folder
 
@@ -20,6 +20,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_rules.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near duplicates."""
+    return near_duplicates.one_of_each_group(docs)
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those left empty go."""
     return repeated_passages.remaining_documents(docs)
@@ -37,6 +42,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_good_quality),
+    ("near duplicates", drop_near_duplicates),
     ("substring dedup", cut_repeated_passages),
     ("benchmark decontamination", drop_benchmark_copies),
     ("byte-level BPE", tokenize),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import byte_pairs, decontamination, quality_rules, repeated_bytes, repeated_passages
+from roadlake.llm import byte_pairs, decontamination, near_duplicates, quality_rules, repeated_bytes, repeated_passages, spans
 from roadlake.sources.tables import read_table
 
 
@@ -57,3 +57,10 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once 100-byte strings that start earlier are cut."""
     cut = repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingles of each document and the smallest id among its near duplicates."""
+    groups = near_duplicates.shingle_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    doc_id = F.when(F.col("doc_id") != spans.NO_ID, F.col("doc_id"))
+    return groups.select(doc_id.alias("doc_id"), "n_shingles", "component_id")

@@ -38,19 +38,24 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def attach(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents with their spans, for :func:`texts_of` to open.
+def packed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, the text compressed in ``packed`` with its ``size``, and all else in ``row``.
 
-    ``row`` holds all columns but ``text``, which travels compressed in ``packed``
-    with its ``size``; ``spans`` is null where nothing was found.  Each document is
-    shuffled once.
+    Whole texts take about half as much of a shuffle this way.
     """
-    grouped = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
     left = documents.select(row_id().alias("doc_id"), F.hash("text").alias("text_hash"), F.struct(*others).alias("row"), "text")
     fields = [f for f in left.schema if f.name != "text"] + [StructField("packed", BinaryType()), StructField("size", LongType())]
-    packed = left.mapInArrow(_compress, StructType(fields))
-    return packed.join(grouped, ["doc_id", "text_hash"], "left").select("row", "packed", "size", "spans")
+    return left.mapInArrow(_compress, StructType(fields))
+
+
+def attach(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents with their spans, for :func:`texts_of` to open.
+
+    ``spans`` is null where nothing was found.  Each document is shuffled once.
+    """
+    grouped = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return packed(documents).join(grouped, ["doc_id", "text_hash"], "left").select("row", "packed", "size", "spans")
 
 
 def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes | None, np.ndarray | None]]:

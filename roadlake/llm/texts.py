@@ -18,6 +18,9 @@ GAPS[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Rows of a block at most.
+MOST_ROWS = 1 << 16
+
 _U = np.uint64
 #: Odd 64-bit multipliers of the splitmix64 finaliser.
 _M1, _M2 = _U(0xBF58476D1CE4E5B9), _U(0x94D049BB133111EB)
@@ -61,7 +64,7 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-            stop = min(max(stop, start + 1), batch.num_rows)
+            stop = min(max(stop, start + 1), batch.num_rows, start + MOST_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 
