@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import byte_pairs, decontamination, near_duplicates, quality_rules, repeated_bytes, repeated_passages, spans
+from roadlake.llm import (
+    byte_pairs,
+    decontamination,
+    html_text,
+    languages,
+    near_duplicates,
+    quality_network,
+    quality_rules,
+    repeated_bytes,
+    repeated_passages,
+    spans,
+)
 from roadlake.sources.tables import read_table
 
 
@@ -64,3 +75,32 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicates.shingle_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     doc_id = F.when(F.col("doc_id") != spans.NO_ID, F.col("doc_id"))
     return groups.select(doc_id.alias("doc_id"), "n_shingles", "component_id")
+
+
+def _remainder(divisor: int) -> Column:
+    """Splits documents into folds by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by a model fitted on two of three folds."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = languages.train(documents.where(~held_out))
+    found = languages.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document by a network trained on four of five folds."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    network = quality_network.train(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    rated = quality_network.rate(documents.withColumn("held_out", held_out), network)
+    return rated.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    pages = html_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
