@@ -13,8 +13,9 @@ any unrelated sets share.  The boundary between small and large is where the
 estimated number of keys and scanned entries is least.  Sets near it, which may
 link with either kind, do both.
 
-How often a shingle occurs is counted over all documents, in a fixed number of
-counters; shingles that share one only change the order, not the result.
+How many sets have a shingle is counted exactly: every block of documents sends its
+shingles to buckets, and each bucket returns those that others have too, with their
+counts.  A set of which more than a fifth is its own links with nothing and is done.
 
 Verification.  A list links its members to its smallest one, never each with each.
 The connected groups of these unverified links hold every true pair.  Each group is
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,17 @@ WORDS = 5
 #: Two sets link if 100 * intersection >= PERCENT * union.
 PERCENT = 80
 BLOCK = 8 << 20
-COUNTERS = 1 << 21
-_PARTS = 8
 #: Sets up to this size may be handled as small.
 MOST_SMALL = 64
+#: Entries expected in a scanned list, for choosing the boundary.
+LISTED = 8
 MOST_TOGETHER = 2000
 BUCKETS_A_PARTITION = 3
 
 _U = np.uint64
-_SET_SCHEMA = "doc_id long, text_hash int, n_shingles long, node long, keys binary"
+_SET_SCHEMA = "doc_id long, text_hash int, n_shingles long, node long"
+_DEALT = {"block": pa.int64(), "bucket": pa.int32(), "shingles": pa.binary(), "counts": pa.binary(), "ranks": pa.binary(), "nodes": pa.binary()}
+_DEALT_SCHEMA = "block long, bucket int, shingles binary, counts binary, ranks binary, nodes binary"
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,47 +73,21 @@ def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owner)
 
 
-def _distinct(hashes: np.ndarray, row: np.ndarray, rank: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each row, by row, then rank, then hash."""
-    key = (row.astype(_U) << _U(48)) | (np.asarray(rank, _U) << _U(40)) | (hashes >> _U(24))
-    order = np.argsort(key)
+def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each row, ordered by row and hash."""
+    order = np.argsort((row.astype(_U) << _U(48)) | (hashes >> _U(16)))
     hashes, row = hashes[order], row[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
     return hashes[new], row[new]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, sizes = np.zeros(COUNTERS, np.uint32), np.zeros(MOST_SMALL * 2, np.int64)
-    for block in texts.blocks(batches, BLOCK):
-        hashes, row = _distinct(*_shingles(block.column("text")))
-        np.add(counts, np.bincount((hashes & _U(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS), out=counts, casting="unsafe")
-        size = np.bincount(row, minlength=1)
-        sizes += np.bincount(size[size < len(sizes)], minlength=len(sizes))
-    codec = pa.Codec("zstd", 1)
-    parts = [codec.compress(p.tobytes(), asbytes=True) for p in np.split(counts, _PARTS)] + [codec.compress(sizes.tobytes(), asbytes=True)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS + 1), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
-
-
-def _open_counts(part: int, packed: bytes) -> np.ndarray:
-    kind, size = (np.int64, MOST_SMALL * 2) if part == _PARTS else (np.uint32, COUNTERS // _PARTS)
-    return np.frombuffer(pa.Codec("zstd").decompress(packed, size * np.dtype(kind).itemsize, asbytes=True), kind)
-
-
-def _add(table: pa.Table) -> pa.Table:
-    part = table.column("part")[0].as_py()
-    total = sum(_open_counts(part, c).astype(np.int64) for c in table.column("counts").to_pylist())
-    kind = np.int64 if part == _PARTS else np.uint32
-    total = np.minimum(total, np.iinfo(kind).max).astype(kind)
-    return pa.table({"part": pa.array([part], pa.int32()), "counts": [pa.Codec("zstd").compress(total.tobytes(), asbytes=True)]})
-
-
 def prefix_size(size: int | np.ndarray, common: int = 1) -> int | np.ndarray:
-    """Shingles of a set, rare first, of which any linked set has at least ``common``."""
+    """Shingles of a set, in any order, among which a linked set has at least ``common``."""
     return size - -(-PERCENT * size // 100) + common
 
 
-def choose_boundary(sizes: np.ndarray, listed: float) -> int:
+def choose_boundary(sizes: np.ndarray, listed: float = LISTED) -> int:
     """Largest size handled by subsets: where keys made plus list entries scanned are fewest.
 
     ``sizes`` counts sets by size; ``listed`` is the expected length of a list.
@@ -125,53 +103,123 @@ def choose_boundary(sizes: np.ndarray, listed: float) -> int:
     return min(range(5, MOST_SMALL + 1), key=cost)
 
 
-def _keys(hashes: np.ndarray, boundary: int) -> np.ndarray:
-    """Keys under which a set, rare shingles first, meets every set that it may link with."""
-    size = len(hashes)
+def candidate_keys(shared: np.ndarray, size: int, boundary: int) -> np.ndarray:
+    """Keys under which a set meets every set that it may link with.
+
+    ``shared`` has the shingles that other sets have too, rare ones first; the set's
+    other shingles come before them in the order and match nothing.
+    """
     if size * (100 - PERCENT) < 100:
-        return hashes[:0]  # links with equal sets only
-    lists = hashes[: prefix_size(size)] if size > boundary else hashes[:0]
+        return shared[:0]  # links with equal sets only
+    own = size - len(shared)
+    lists = shared[: max(0, prefix_size(size) - own)] if size > boundary else shared[:0]
     if size * PERCENT > boundary * 100:
         return lists
-    subset = hashes[: prefix_size(size, 2)]
+    subset = shared[: max(0, prefix_size(size, 2) - own)]
     i, j = np.triu_indices(len(subset), 1)
     return np.concatenate([lists, texts.mix(subset[i] + texts.mix(subset[j]))])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], ranks, boundary: int) -> Iterator[pa.RecordBatch]:
+def _nodes(hashes: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each row's set, and a number that equal sets share."""
+    size = np.bincount(row, minlength=rows)
+    edge = np.concatenate([[0], np.cumsum(size)])
+    total = np.concatenate([np.zeros(1, _U), np.cumsum(texts.mix(hashes))])
+    return size, texts.mix(total[edge[1:]] - total[edge[:-1]] + size.astype(_U)).view(np.int64)
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in texts.blocks(batches, BLOCK):
-        hashes, row = _shingles(block.column("text"))
-        hashes, row = _distinct(hashes, row, ranks.value[(hashes & _U(COUNTERS - 1)).astype(np.int64)])
-        size = np.bincount(row, minlength=block.num_rows)
-        edge = np.concatenate([[0], np.cumsum(size)])
-        total = np.concatenate([np.zeros(1, _U), np.cumsum(texts.mix(hashes))])
-        node = texts.mix(total[edge[1:]] - total[edge[:-1]] + size.astype(_U)).view(np.int64)
-        seen: set[int] = set()
-        keys = []
-        for i, name in enumerate(node.tolist()):
-            keys.append(None if name in seen or not size[i] else _keys(hashes[edge[i] : edge[i + 1]], boundary).tobytes())
-            seen.add(name)
+        size, node = _nodes(*_distinct(*_shingles(block.column("text"))), block.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), block.column("text_hash"), pa.array(size), pa.array(node), pa.array(keys, pa.binary())],
-            names=["doc_id", "text_hash", "n_shingles", "node", "keys"],
+            [block.column("doc_id"), block.column("text_hash"), pa.array(size), pa.array(node)],
+            names=["doc_id", "text_hash", "n_shingles", "node"],
         )
 
 
+def _table(rows: list[dict]) -> pa.Table:
+    return pa.table({name: pa.array([r.get(name) for r in rows], kind) for name, kind in _DEALT.items()})
+
+
 def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Keys and nodes sorted into buckets, a row for each bucket and batch."""
-    for batch in batches:
-        lists = [np.frombuffer(k, _U) for k in batch.column("keys").to_pylist()]
-        if not lists:
-            continue
-        keys = np.concatenate(lists)
-        node = np.repeat(batch.column("node").to_numpy(), [len(k) for k in lists])
-        bucket = (texts.mix(keys) % _U(buckets)).astype(np.int32)
+    """The shingles of each block by bucket, with their number per row; a row of nodes per block."""
+    number = TaskContext.get().partitionId() << 32
+    for block in texts.blocks(batches, BLOCK):
+        number += 1
+        hashes, row = _distinct(*_shingles(block.column("text")))
+        size, node = _nodes(hashes, row, block.num_rows)
+        once = np.zeros(block.num_rows, bool)
+        once[np.unique(node, return_index=True)[1]] = True
+        hashes, row = hashes[once[row]], row[once[row]]
+        bucket = (texts.mix(hashes) % _U(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), np.diff(bucket[order]) != 0]))
-        rows = [(int(bucket[o[0]]), (keys[o] >> _U(16)).astype(np.uint32).tobytes(), node[o].tobytes()) for o in np.split(order, edges[1:]) if len(o)]
-        columns = list(zip(*rows)) or [(), (), ()]
-        kinds = (pa.int32(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["bucket", "keys", "nodes"])
+        edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [{"block": number, "bucket": number % buckets, "nodes": np.stack([node, size]).tobytes()}]
+        for k in np.flatnonzero(np.diff(edge)).tolist():
+            some = order[edge[k] : edge[k + 1]]
+            counts = np.bincount(row[some], minlength=block.num_rows).astype(np.uint32)
+            rows.append({"block": number, "bucket": k, "shingles": (hashes[some] >> _U(16)).astype(np.uint32).tobytes(), "counts": _packed(counts)})
+        yield from _table(rows).to_batches()
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return pa.Codec("zstd", 1).compress(np.append(counts, np.uint32(0)).tobytes(), asbytes=True)
+
+
+def _rows(packed: bytes, rows: int) -> np.ndarray:
+    counts = np.frombuffer(pa.Codec("zstd").decompress(packed, 4 * rows + 4, asbytes=True), np.uint32)[:-1]
+    return np.repeat(np.arange(rows), counts)
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """Of one bucket's shingles those in several sets, with a rank that grows with their number."""
+    rows = table.to_pylist()
+    out = [r for r in rows if r["shingles"] is None]
+    rows = [r for r in rows if r["shingles"] is not None]
+    if rows:
+        parts = [np.frombuffer(r["shingles"], np.uint32) for r in rows]
+        _, back, sets = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        rank = np.minimum(8 * np.log2(sets), 255).astype(np.uint8)[back]
+        edge = 0
+        for r, part in zip(rows, parts):
+            mine = rank[edge : edge + len(part)]
+            edge += len(part)
+            # which of the block's shingles are meant is told by their places
+            out.append({"block": r["block"], "bucket": r["bucket"], "shingles": part[mine > 0].tobytes(), "ranks": mine.tobytes(), "counts": r["counts"]})
+    return _table(out)
+
+
+def _enter(table: pa.Table, boundary: int, buckets: int) -> pa.Table:
+    """Keys of one block's sets, by bucket."""
+    rows = table.to_pylist()
+    node, size = np.frombuffer(next(r["nodes"] for r in rows if r["nodes"] is not None), np.int64).reshape(2, -1)
+    shingles, ranks, owner = [np.zeros(0, _U)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
+    for r in rows:
+        if r["nodes"] is None:
+            rank = np.frombuffer(r["ranks"], np.uint8)
+            shingles.append(np.frombuffer(r["shingles"], np.uint32) + (_U(r["bucket"]) << _U(32)))
+            ranks.append(rank[rank > 0])
+            owner.append(_rows(r["counts"], len(node))[rank > 0])
+    shingles, ranks, owner = (np.concatenate(x) for x in (shingles, ranks, owner))
+    order = np.lexsort((shingles, ranks, owner))
+    shingles = texts.mix(shingles[order])
+    edge = np.searchsorted(owner[order], np.arange(len(node) + 1))
+    # with more than a fifth of its own, a set has no key
+    hopeful = np.flatnonzero(np.diff(edge) * 100 >= PERCENT * size)
+    keys = [candidate_keys(shingles[edge[i] : edge[i + 1]], int(size[i]), boundary) for i in hopeful.tolist()]
+    node = np.repeat(node[hopeful], [len(k) for k in keys])
+    keys = np.concatenate([np.zeros(0, _U), *keys])
+    bucket = (keys % _U(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    parts = [(k, order[edge[k] : edge[k + 1]]) for k in np.flatnonzero(np.diff(edge)).tolist()]
+    return pa.table(
+        {
+            "bucket": pa.array([k for k, _ in parts], pa.int32()),
+            "keys": pa.array([(keys[o] >> _U(16)).astype(np.uint32).tobytes() for _, o in parts], pa.binary()),
+            "nodes": pa.array([node[o].tobytes() for _, o in parts], pa.binary()),
+        }
+    )
 
 
 def _scan(table: pa.Table) -> pa.Table:
@@ -240,17 +288,6 @@ def _resolve(table: pa.Table) -> pa.Table:
     return pa.table({"a": node[far], "b": node[root[far]]})
 
 
-def _ranks(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """How common each counter's shingles are, on a scale of 0 to 255, and the size boundary."""
-    counted = documents.select("text").mapInArrow(_count, "part int, counts binary")
-    total = counted.groupBy("part").applyInArrow(_add, "part int, counts binary").collect()  # of fixed size
-    parts = {r["part"]: _open_counts(r["part"], bytes(r["counts"])) for r in total}
-    if not parts:
-        return np.zeros(COUNTERS, np.uint8), MOST_SMALL
-    counts = np.concatenate([parts[i] for i in range(_PARTS)])
-    return (8 * np.log2(1.0 + counts)).astype(np.uint8), choose_boundary(parts[_PARTS], float(np.median(counts)))
-
-
 def shingle_groups(documents: DataFrame) -> DataFrame:
     """Every document with the size of its set and its group.
 
@@ -261,26 +298,28 @@ def shingle_groups(documents: DataFrame) -> DataFrame:
     set and links with nothing; repeated rows are linked like any others.
     """
     spark = documents.sparkSession
-    ranks, boundary = _ranks(documents)
-    shared_ranks = spark.sparkContext.broadcast(ranks)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sets(batches, shared_ranks, boundary)
-
+    keyed = found.keyed(documents)
     folder = new_folder(spark, "shingle-sets")
-    found.keyed(documents).mapInArrow(sets, _SET_SCHEMA).write.parquet(folder)
+    keyed.mapInArrow(_sets, _SET_SCHEMA).write.parquet(folder)
     stored = spark.read.parquet(folder)
-
+    sizes = np.zeros(2 * MOST_SMALL, np.int64)
+    for r in stored.where(F.col("n_shingles") < len(sizes)).groupBy("n_shingles").count().collect():
+        sizes[r["n_shingles"]] = r["count"]
+    boundary = choose_boundary(sizes)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_A_PARTITION
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal(batches, buckets)
 
-    lists = stored.where("keys is not null").select("node", "keys").mapInArrow(deal, "bucket int, keys binary, nodes binary")
+    def enter(table: pa.Table) -> pa.Table:
+        return _enter(table, boundary, buckets)
+
+    shared = keyed.mapInArrow(deal, _DEALT_SCHEMA).groupBy("bucket").applyInArrow(_shared, _DEALT_SCHEMA)
+    lists = shared.groupBy("block").applyInArrow(enter, "bucket int, keys binary, nodes binary")
     candidates = connected_components(lists.groupBy("bucket").applyInArrow(_scan, "a long, b long"))
 
     size = candidates.groupBy("component").agg(F.count("*").alias("members"))
-    one = stored.where("keys is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"))
+    one = stored.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"))
     blocks = F.ceil(F.col("members") / MOST_TOGETHER)
     mine = F.pmod(F.xxhash64("node"), blocks)
     placed = candidates.join(size, "component").join(one, "node").select("node", "component", "d.*", blocks.alias("blocks"), mine.alias("mine"))
