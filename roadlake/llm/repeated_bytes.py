@@ -36,9 +36,11 @@ WINDOW = 100
 GRAM = 16
 BLOCK = 4 << 20
 BUCKETS_A_PARTITION = 3
+#: Bytes of runs that a task gathers before it compresses them by bucket.
+GATHERED = 32 << 20
 
-RUN_SCHEMA = "bucket int, ids binary, hashes binary, places binary, lefts binary, rights binary, prefixes binary, tails binary, size long"
-_FIELDS = ["bucket", "ids", "hashes", "places", "lefts", "rights", "prefixes", "tails", "size"]
+RUN_SCHEMA = "bucket int, ids binary, hashes binary, places binary, lefts binary, rights binary, prefixes binary, runs binary, tails binary, size long"
+_FIELDS = ["bucket", "ids", "hashes", "places", "lefts", "rights", "prefixes", "runs", "tails", "size"]
 _KINDS = {"ids": np.int64, "hashes": np.int32, "places": np.int32, "lefts": np.uint8, "rights": np.uint8, "prefixes": np.uint8}
 _U = np.uint64
 
@@ -127,38 +129,68 @@ def _runs(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]:
         earliest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         again &= (ids != ids[earliest]) | (hashes != hashes[earliest]) | (place != place[earliest])
         some = np.flatnonzero(again)
-        yield int(bucket[0]), ids[some].tobytes(), hashes[some].tobytes(), place[some].tobytes(), left[some].astype(np.uint8).tobytes(), right[some].astype(np.uint8).tobytes(), None, None, None
+        yield int(bucket[0]), ids[some].tobytes(), hashes[some].tobytes(), place[some].tobytes(), left[some].astype(np.uint8).tobytes(), right[some].astype(np.uint8).tobytes(), None, None, None, None
     keep = np.flatnonzero(new)
-    prefix = _prefixes(rows[keep])
+    prefix = np.minimum(_prefixes(rows[keep]), right[keep])
     edges = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[keep]) != 0])), len(keep))
-    codec = pa.Codec("zstd", 3)
+    prefix[edges[:-1]] = 0
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        some, shared = keep[a:b], prefix[a:b].copy()
-        shared[0] = 0
-        tails = rows[some][np.arange(rows.shape[1]) >= shared[:, None]].tobytes()
-        yield (
-            int(bucket[some[0]]), ids[some].tobytes(), hashes[some].tobytes(), place[some].tobytes(),
-            left[some].astype(np.uint8).tobytes(), right[some].astype(np.uint8).tobytes(), shared.astype(np.uint8).tobytes(),
-            codec.compress(tails, asbytes=True), len(tails),
-        )
+        some, shared = keep[a:b], prefix[a:b]
+        # the text as it stands, from the left end on, compresses best
+        forward = np.concatenate([rows[some, window:][:, ::-1], rows[some, :window]], axis=1)
+        tails = forward[_sent(left[some], right[some], shared, window)].tobytes()
+        yield int(bucket[some[0]]), ids[some], hashes[some], place[some], left[some].astype(np.uint8), right[some].astype(np.uint8), shared.astype(np.uint8), tails
+
+
+def _sent(left: np.ndarray, right: np.ndarray, prefix: np.ndarray, window: int) -> np.ndarray:
+    """Which bytes of the strings travel: the text to the left, and to the right all after the known prefix."""
+    side = window - GRAM
+    at = np.arange(window)
+    return np.concatenate([np.arange(side) >= side - left[:, None], (at >= prefix[:, None]) & (at < right[:, None])], axis=1)
+
+
+def _gathered(runs: dict[int, list[tuple]]) -> Iterator[tuple]:
+    codec = pa.Codec("zstd", 3)
+    for bucket, parts in runs.items():
+        *columns, tails = zip(*parts)
+        text = b"".join(tails)
+        lengths = np.array([len(p[0]) for p in parts], np.int32)
+        yield bucket, *(np.concatenate(c).tobytes() for c in columns), lengths.tobytes(), codec.compress(text, asbytes=True), len(text)
 
 
 def _sort(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int32(), *[pa.binary()] * 7, pa.int64()]
-    for block in texts.blocks(batches, BLOCK):
-        rows = list(_runs(block, window, buckets))
+    kinds = [pa.int32(), *[pa.binary()] * 8, pa.int64()]
+
+    def table(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(rows), 64):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 64]), kinds)], names=_FIELDS)
 
-
-def _open(run: dict, width: int) -> np.ndarray:
-    """The strings of a front-coded run."""
-    shared = np.frombuffer(run["prefixes"], np.uint8)
-    own = np.arange(width) >= shared[:, None]
-    rows = np.zeros(own.shape, np.uint8)
-    rows[own] = np.frombuffer(pa.Codec("zstd").decompress(run["tails"], run["size"], asbytes=True), np.uint8)
+    runs: dict[int, list[tuple]] = {}
+    size = 0
+    for block in texts.blocks(batches, BLOCK):
+        for bucket, *run in _runs(block, window, buckets):
+            if run[-1] is None:
+                yield from table([(bucket, *run)])
+            else:
+                runs.setdefault(bucket, []).append(tuple(run))
+                size += len(run[-1])
+        if size > GATHERED:
+            yield from table(list(_gathered(runs)))
+            runs, size = {}, 0
+    yield from table(list(_gathered(runs)))
+
+
+def _open(row: dict, window: int) -> list[np.ndarray]:
+    """The strings of each front-coded run in a row."""
+    left, right, prefix = (np.frombuffer(row[c], np.uint8).astype(np.int64) for c in ("lefts", "rights", "prefixes"))
+    sent = _sent(left, right, prefix, window)
+    forward = np.zeros(sent.shape, np.uint8)
+    forward[sent] = np.frombuffer(pa.Codec("zstd").decompress(row["tails"], row["size"], asbytes=True), np.uint8)
+    side = window - GRAM
+    own = np.arange(window) >= prefix[:, None]
     source = np.maximum.accumulate(np.where(own, np.arange(len(own), dtype=np.int32)[:, None], 0), axis=0)
-    return np.take_along_axis(rows, source, axis=0)
+    rows = np.concatenate([np.take_along_axis(forward[:, side:], source, axis=0), forward[:, :side][:, ::-1]], axis=1)
+    return np.split(rows, np.cumsum(np.frombuffer(row["runs"], np.int32))[:-1])
 
 
 def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[int, int]], list[int]]:
@@ -266,7 +298,7 @@ def _repeats(table: pa.Table, window: int) -> pa.Table:
     rows = [r for r in rows if r["size"] is not None]
     ids, hashes, place, left, right = (whole(c, rows) for c in columns)
     left, right = left.astype(np.int64), right.astype(np.int64)
-    opened = [_open(r, width) for r in rows]
+    opened = [run for r in rows for run in _open(r, window)]
     # an anchor whose 16 bytes stand nowhere else has no equal window
     grams = [texts.mix(o[:, :8].copy().view("<u8")[:, 0] + texts.mix(o[:, 8:16].copy().view("<u8")[:, 0])) for o in opened]
     if not grams:

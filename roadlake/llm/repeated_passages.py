@@ -33,6 +33,8 @@ GRAM = 3
 BLOCK = 8 << 20
 #: Buckets per shuffle partition; a bucket is what one call holds in memory.
 BUCKETS_A_PARTITION = 3
+#: Bytes of packed strings that a task gathers before it compresses them by bucket.
+GATHERED = 32 << 20
 
 PACKED_SCHEMA = "bucket int, ids binary, hashes binary, starts binary, ends binary, strings binary, size long"
 _FIELDS = ["bucket", "ids", "hashes", "starts", "ends", "strings", "size"]
@@ -78,19 +80,39 @@ def _packed(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]
         yield int(bucket[again[0]]), ids[again].tobytes(), hashes[again].tobytes(), word[again].tobytes(), (word + count)[again].tobytes(), None, None
     order = order[sent]
     edges = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])), len(order))
-    codec = pa.Codec("zstd", 3)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        some, text = order[a:b], b"\n".join(strings[a:b])
-        yield int(bucket[some[0]]), ids[some].tobytes(), hashes[some].tobytes(), word[some].tobytes(), None, codec.compress(text, asbytes=True), len(text)
+        some = order[a:b]
+        yield int(bucket[some[0]]), ids[some], hashes[some], word[some], b"\n".join(strings[a:b])
+
+
+def _gathered(packed: dict[int, list[tuple]]) -> Iterator[tuple]:
+    codec = pa.Codec("zstd", 3)
+    for bucket, parts in packed.items():
+        *columns, strings = zip(*parts)
+        text = b"\n".join(strings)
+        yield bucket, *(np.concatenate(c).tobytes() for c in columns), None, codec.compress(text, asbytes=True), len(text)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int32(), *[pa.binary()] * 5, pa.int64()]
-    for block in texts.blocks(batches, BLOCK):
-        rows = list(_packed(block, window, buckets))
+
+    def table(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(rows), 64):
-            columns = zip(*rows[i : i + 64])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=_FIELDS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 64]), kinds)], names=_FIELDS)
+
+    packed: dict[int, list[tuple]] = {}
+    size = 0
+    for block in texts.blocks(batches, BLOCK):
+        for bucket, *row in _packed(block, window, buckets):
+            if row[-1] is None:
+                yield from table([(bucket, *row)])
+            else:
+                packed.setdefault(bucket, []).append(tuple(row))
+                size += len(row[-1])
+        if size > GATHERED:
+            yield from table(list(_gathered(packed)))
+            packed, size = {}, 0
+    yield from table(list(_gathered(packed)))
 
 
 def _spans(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
