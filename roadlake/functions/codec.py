@@ -1,10 +1,9 @@
 """JSON message codec for feed records.
 
-Decoding uses ``from_json`` in its default permissive mode: fields are matched
-by exact name, unknown fields are ignored, a field of the wrong JSON type is
-NULL and an undecodable value gives an all-NULL record.  Event times without a
-zone are read as UTC whatever the session zone is, and a JSON number is read as
-epoch seconds.
+A message must be exactly one JSON object.  Fields are matched by exact name,
+unknown fields are ignored, a field of the wrong JSON type is NULL and any other
+value gives an all-NULL record.  An event time is a full ISO date-time, read as UTC
+where it has no zone, or a JSON number of epoch seconds.
 
 Encoding writes every column, NULLs included, with event times as zone-less
 UTC text with microseconds, so that decoding a message gives its row back.
@@ -14,10 +13,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
-# Options for from_json: zone-less event times are UTC.
-DECODE_OPTIONS = {"timeZone": "UTC"}
+# Options for from_json: JSON strings stand in double quotes.
+DECODE_OPTIONS = {"allowSingleQuotes": "false"}
+
+# Follows a message in the array it is parsed in; text after the object displaces it.
+_END = "~"
+
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+_NUMBER_TYPE = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 # Options for to_json: keep NULL fields, write zone-less UTC microsecond times.
 ENCODE_OPTIONS = {
@@ -46,16 +59,40 @@ def json_number_text(text: Column) -> Column:
 
 
 def parse_value(value: Column, schema: StructType) -> Column:
-    """The raw decoded struct of a binary or text JSON message (NULL fields
-    for an undecodable one).  Use its fields through :func:`record_field`."""
-    return F.from_json(value.cast("string"), schema, DECODE_OPTIONS)
+    """The raw decoded struct of a binary or text JSON message, NULL unless the
+    message is exactly one object.  Use its fields through :func:`record_field`.
+
+    The message is parsed once, as the first element of an array whose second
+    is a marker: a second object or trailing text would displace the marker.
+    """
+    fields = [StructField(f.name, VariantType() if isinstance(f.dataType, TimestampType) else f.dataType) for f in schema.fields]
+    element = StructType([*fields, StructField(_END, BooleanType())])
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(text, ArrayType(element), DECODE_OPTIONS)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, F.lit(1))[_END] & F.get(p, F.lit(0))[_END].isNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def _event_time(value: Column) -> Column:
+    """Timestamp of a JSON time: epoch seconds or a full ISO date-time."""
+    kind = F.schema_of_variant(value)
+    seconds = F.try_variant_get(value, "$", "decimal(24,6)")
+    text = F.try_variant_get(value, "$", "string")
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(kind.rlike(_NUMBER_TYPE), F.timestamp_micros((seconds * 1_000_000).try_cast("bigint"))).when(
+        (kind == "STRING") & text.rlike(_ISO_TIME), zoned.try_cast("timestamp")
+    )
 
 
 def record_field(record: Column, name: str) -> Column:
-    """One field of a parsed record; a position keeps its compact JSON text
-    with numbers in shortest form."""
+    """One field of a parsed record; a position array keeps its compact JSON text
+    with numbers in shortest form, other text stays as it is."""
     field = record[name]
-    return json_number_text(field) if name == "location" else field
+    if name == "timestamp":
+        return _event_time(field)
+    if name == "location":
+        return F.when(field.startswith("["), json_number_text(field)).otherwise(field)
+    return field
 
 
 def decode_value(value: Column, schema: StructType) -> Column:
@@ -98,18 +135,17 @@ def decode_records(
 def encode_value(columns: list[str], schema: StructType | None = None) -> Column:
     """Encode columns into a UTF-8 JSON object, one field per column.
 
-    A text ``location`` that holds JSON is embedded as JSON (an array stays an
-    array on the wire, its numbers written exactly as stored); any other text
-    is written as a JSON string.
+    A text ``location`` is embedded as a JSON array if it is one whose compact
+    form is the stored text, character by character; any other text is written as a
+    JSON string, so decoding gives back what was stored.
     """
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
     parts = []
     for name in columns:
         col = F.col(name)
         if name == "location" and isinstance(types.get(name, StringType()), StringType):
-            col = F.when(
-                col.isNotNull(),
-                F.coalesce(F.try_parse_json(col), col.cast("variant")),
-            )
+            array = F.try_parse_json(col)
+            exact = col.startswith("[") & ~col.contains("E") & (array.cast("string") == col)
+            col = F.when(exact, array).when(col.isNotNull(), col.cast("variant"))
         parts.append(col.alias(name))
     return F.to_json(F.struct(*parts), ENCODE_OPTIONS).cast("binary")

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+_NUMBER = r"\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*"
+_NUMBERS = rf"^\s*\[{_NUMBER}(,{_NUMBER})*\]\s*\z"
+
+
 def _element(location: Column, index: int) -> Column:
-    # Fast path: an all-numeric array.  Arrays holding any non-number fall back
-    # to a per-element read, so a bad second element does not hide the first.
+    # Nearly all positions are arrays of numbers.  Others are read element by
+    # element, so a bad second element does not hide the first; the marker tells
+    # that nothing follows the array.
     fast = F.get(F.from_json(location, "array<double>"), index)
-    slow = F.try_variant_get(F.try_parse_json(location), f"$[{index}]", "double")
-    return F.coalesce(fast, slow)
+    parsed = F.try_parse_json(F.concat(F.lit("["), location, F.lit(',{"~":true}]')))
+    item = F.try_variant_get(parsed, f"$[0][{index}]", "variant")
+    number = F.schema_of_variant(item).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    whole = F.try_variant_get(parsed, "$[1]['~']", "boolean")
+    slow = F.when(number & whole, F.try_variant_get(item, "$", "double"))
+    return F.when(location.rlike(_NUMBERS), fast).otherwise(slow)
 
 
 def latitude(location: Column) -> Column:

@@ -79,7 +79,7 @@ def co_located_device_groups(traffic: DataFrame) -> DataFrame:
 
 
 # Standard base64 with correct padding, as the camera encodes snapshots.
-_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 _MANIFEST = StructType(
     [

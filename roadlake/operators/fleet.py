@@ -296,10 +296,11 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 def speed_histogram_by_vehicle_type(gps: DataFrame, width: int = 10) -> DataFrame:
     """Histogram of gps speeds in ``width``-unit buckets per vehicle type, with
-    each bucket's share of the type's readings."""
+    each bucket's share of the type's readings.  Speeds beyond the range of the
+    bucket's type count in its last bucket."""
     rows = not_null(gps, "speed").where(~F.isnan("speed") & (F.col("speed") >= 0))
     counts = rows.groupBy(
-        "vehicleType", (F.floor(F.col("speed") / width) * width).cast("int").alias("bucket")
+        "vehicleType", (F.floor(F.least(F.col("speed") / width, F.lit(float((2**31 - 1) // width)))) * width).cast("int").alias("bucket")
     ).agg(F.count(F.lit(1)).alias("readings"))
     # The counts are one row per (type, bucket): a small table, so a window over it is cheap.
     total = F.sum("readings").over(Window.partitionBy("vehicleType"))

@@ -232,7 +232,8 @@ def incident_camera_evidence(
         .select("*", F.explode(_cells_around("t", float(window_seconds), float(span))).alias("ct"))
         .drop("y", "z", "t")
     )
-    cams = located(one_per_id(not_null(traffic, "id", "cameraId", "timestamp")))
+    seen = traffic.select("id", "cameraId", "deviceId", "timestamp", "location")
+    cams = located(one_per_id(not_null(seen, "id", "cameraId", "timestamp")))
     cx, cy, cz = unit_vector_cell(F.col("lat"), F.col("lon"), size_km)
     cams = cams.select(
         F.col("id").alias("traffic_id"),

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.feeds import FEEDS
+from roadlake.feeds import FEEDS, Feed
 from roadlake.functions.codec import ENCODE_OPTIONS, encode_value
 
 # Default journey destination (latitude, longitude): the arrival quadrant's corner.
@@ -76,7 +76,7 @@ def record_id(topic: str, observation_id: Column) -> Column:
     return F.md5(F.concat(F.lit(topic + ":"), observation_id.cast("string")))
 
 
-def split_observations(observations: DataFrame) -> DataFrame:
+def split_observations(observations: DataFrame, feeds: dict[str, Feed] = FEEDS) -> DataFrame:
     """Five feed records per observation, one row per topic, in one scan.
 
     Columns outside a topic's schema are NULL.  The position is
@@ -124,10 +124,10 @@ def split_observations(observations: DataFrame) -> DataFrame:
     }
     structs = []
     for feed_name, fields in per_topic.items():
-        topic = FEEDS[feed_name].topic_name
         values = {
-            "topic": F.lit(topic),
-            "id": record_id(topic, o("observationId")),
+            "topic": F.lit(feeds[feed_name].topic_name),
+            # ids do not depend on how topics are called
+            "id": record_id(FEEDS[feed_name].topic_name, o("observationId")),
             "deviceId": o("deviceId"),
             "timestamp": o("timestamp"),
             **fields,
@@ -143,30 +143,33 @@ def split_observations(observations: DataFrame) -> DataFrame:
     return observations.select(F.inline(F.array(*structs)))
 
 
-def encode_split_records(records: DataFrame) -> DataFrame:
+def encode_split_records(records: DataFrame, feeds: dict[str, Feed] = FEEDS) -> DataFrame:
     """Keyed JSON messages ``(topic, key, value)`` from split records: each value
     holds exactly its topic's fields, NULLs as JSON null."""
     value = None
-    for f in FEEDS.values():
+    for f in feeds.values():
         encoded = F.to_json(F.struct(*[F.col(c) for c in f.columns]), ENCODE_OPTIONS).cast("binary")
         cond = F.col("topic") == f.topic_name
         value = F.when(cond, encoded) if value is None else value.when(cond, encoded)
     return records.select("topic", F.col("id").cast("binary").alias("key"), value.alias("value"))
 
 
-def publish_observations(observations: DataFrame, destination: tuple[float, float] = DESTINATION) -> DataFrame:
-    """Messages for every observation before its device's first arrival."""
-    return encode_split_records(split_observations(until_arrival(observations, destination)))
+def publish_observations(
+    observations: DataFrame, destination: tuple[float, float] = DESTINATION, feeds: dict[str, Feed] = FEEDS
+) -> DataFrame:
+    """Messages for every observation before its device's first arrival, on the
+    topics that ``feeds`` names."""
+    return encode_split_records(split_observations(until_arrival(observations, destination), feeds), feeds)
 
 
-def route_feeds_to_topics(feeds: dict[str, DataFrame]) -> DataFrame:
+def route_feeds_to_topics(feeds: dict[str, DataFrame], topics: dict[str, Feed] = FEEDS) -> DataFrame:
     """Every stored feed row as a keyed JSON message on its feed's topic.
 
     Decoding a message with the feed's ingest rules gives back its row.
     """
     parts = []
     for name, df in feeds.items():
-        f = FEEDS[name]
+        f = topics[name]
         parts.append(
             df.select(
                 F.lit(f.topic_name).alias("topic"),

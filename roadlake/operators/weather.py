@@ -106,36 +106,19 @@ def rolling_daily_air_quality(weather: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def sample_readings_by_condition(weather: DataFrame, k: int = 100, seed: int = 17, oversample: int = 8) -> DataFrame:
+def sample_readings_by_condition(weather: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:
     """A seeded uniform sample of ``k`` readings per condition, without replacement.
 
     Each row gets a pseudo-random priority from a seeded hash of its content;
-    the sample is the ``k`` smallest priorities of each condition.  Rather
-    than sorting whole conditions (one may hold most rows), rows are first
-    kept when their priority falls below a per-condition fraction sized for
-    about ``oversample * k`` rows.  Every condition must then keep at least
-    ``min(k, rows)``; one that falls short (very unlikely) is taken whole.  The
-    per-condition sizes and checks are one small row per condition, joined
-    back; the final ranking sorts only the kept rows, so the result is exact.
+    the sample is the ``k`` smallest priorities of each condition.  Spark keeps only
+    the ``k`` smallest of every partition before the shuffle, so a condition that
+    most rows have is never sorted in one place.
     """
     cols = weather.columns
     rows = not_null(weather, "timestamp").withColumn("condition", clean_condition(F.col("weatherCondition")))
     rows = rows.withColumn("_priority", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    # The priority as a uniform number in [0, 1).
-    rows = rows.withColumn("_u", (F.col("_priority").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64))
-    sizes = rows.groupBy("condition").agg(F.count(F.lit(1)).alias("_n"))
-    fraction = F.least(F.lit(1.0), F.lit(float(oversample * k)) / F.col("_n"))
-    sized = sizes.select(F.col("condition").alias("_c"), "_n", fraction.alias("_f"))
-    joined = rows.join(sized, rows["condition"].eqNullSafe(sized["_c"])).drop("_c")
-    below = F.col("_u") < F.col("_f")
-    counts = joined.where(below).groupBy("condition").agg(F.count(F.lit(1)).alias("_kept"))
-    # One small row per condition: whether its threshold kept too few rows.
-    flags = sized.join(counts, sized["_c"].eqNullSafe(counts["condition"]), "left").select(
-        "_c", (F.coalesce(F.col("_kept"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))).alias("_whole")
-    )
-    kept = joined.join(flags, joined["condition"].eqNullSafe(flags["_c"])).where(below | F.col("_whole"))
     order = [F.col("_priority"), *nulls_last_key("id"), F.col("timestamp")]
-    ranked = kept.withColumn("_rank", F.row_number().over(Window.partitionBy("condition").orderBy(*order)))
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("condition").orderBy(*order)))
     return ranked.where(F.col("_rank") <= k).select("condition", *cols)
 
 

@@ -70,10 +70,15 @@ def read_text(spark: SparkSession, uri: str) -> str | None:
         stream.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, path = _fs_and_path(spark, src)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.rename(path, jvm.org.apache.hadoop.fs.Path(dst)))
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file over another one; readers find the old or the new one at any time."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(src)
+    context = hadoop.FileContext.getFileContext(source.toUri(), sc._jsc.hadoopConfiguration())
+    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context.rename(source, hadoop.Path(dst), options)
 
 
 def delete_created(spark: SparkSession, uri: str) -> None:

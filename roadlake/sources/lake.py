@@ -115,7 +115,8 @@ def has_commits(spark: SparkSession, output: str) -> bool:
 
 
 def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
-    return any(not n.startswith(".") for n, _ in fs.list_children(spark, f"{checkpoint.rstrip('/')}/commits"))
+    """Whether a query has planned a batch there; it may have died before committing one."""
+    return any(not n.startswith(".") for n, _ in fs.list_children(spark, f"{checkpoint.rstrip('/')}/offsets"))
 
 
 def guard_output(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -139,6 +140,9 @@ def register_tables(
 
     A child named ``<feed>`` or ``<feed>.parquet`` is registered as table
     ``<feed>`` with the feed's declared schema, so an empty feed is queryable.
+    A feed that an ingest writes is registered with its ingest folder; after a
+    rewrite a view over the published base and the newer files takes the table's
+    place, to be registered again after the next one.
     Existing external tables of the same name are replaced; a managed table of
     that name is left alone and reported as an error.  Returns the qualified
     table names.
@@ -152,6 +156,12 @@ def register_tables(
     names = []
     for name, path in sorted(found.items()):
         qualified = f"spark_catalog.{database}.{name}"
+        if versioned.current(spark, path) is not None:
+            Lake(folder.rstrip("/").removesuffix("/data")).read(spark, FEEDS[name]).createOrReplaceTempView(name)
+            names.append(name)
+            continue
+        if fs.exists(spark, f"{path}/live"):
+            path = f"{path}/live"
         if spark.catalog.tableExists(qualified):
             kind = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Type").collect()
             if kind and kind[0]["data_type"].strip().upper() == "MANAGED":

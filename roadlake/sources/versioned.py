@@ -36,10 +36,7 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     pointer = f"{root.rstrip('/')}/{POINTER}"
     staged = f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex[:8]}"
     fs.write_text(spark, staged, version)
-    # Rename over the pointer where the store supports it atomically; else write it.
-    if not fs.rename(spark, staged, pointer):
-        fs.write_text(spark, pointer, version)
-        fs.delete_created(spark, staged)
+    fs.replace(spark, staged, pointer)
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None, files: int | None = None) -> str:

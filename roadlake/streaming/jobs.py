@@ -160,12 +160,15 @@ def roll_up_sliding_weather(spark: SparkSession, table: str) -> int:
 
 
 def _session_partials(batch: DataFrame, gap: str) -> dict[str, DataFrame]:
-    rows = not_null(batch, "deviceId", "timestamp")
-    return {
-        "sessions": rows.groupBy("deviceId", F.session_window("timestamp", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("readings"))
-        .select("deviceId", F.col("s.start").alias("start"), F.col("s.end").alias("end"), "readings")
-    }
+    """A batch's own sessions, found by the rule that merges them later."""
+    rows = not_null(batch, "deviceId", "timestamp").groupBy("deviceId", F.col("timestamp").alias("start"))
+    single = rows.agg(F.count(F.lit(1)).alias("readings")).select(
+        "deviceId", "start", (F.col("start") + F.expr(f"INTERVAL {gap}")).alias("end"), "readings"
+    )
+    merged = merge_sessions(single).select(
+        "deviceId", F.col("session_start").alias("start"), F.col("session_end").alias("end"), "readings"
+    )
+    return {"sessions": merged}
 
 
 _SESSION_PARTIALS = StructType(

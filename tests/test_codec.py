@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, VEHICLE
-from roadlake.functions.codec import decode_fields, json_number_text
+from roadlake.functions.codec import decode_fields, encode_value, json_number_text
+from roadlake.functions.positions import latitude, longitude
 from roadlake.plans import analytics
 from roadlake.sources.tables import read_table
 from tests.support import assert_same_rows, data_dir, rows_of_spark
@@ -28,6 +29,14 @@ LITERALS = [
     ('{"id":"a","speed":"1.5","year":3}', {"id": "a", "year": 3}),
     ('{"id":"a","year":3.5}', {"id": "a"}),
     ('{"id":"a","year":3000000000}', {"id": "a"}),
+    ('{"timestamp":1773000000.5}', {"timestamp": datetime(2026, 3, 8, 20, 0, 0, 500000)}),
+    ('{"timestamp":"10:20:30","speed":1}', {"speed": 1.0}),
+    ('{"location":"1.0E-4 road"}', {"location": "1.0E-4 road"}),
+    ('{"id":"a"} {"id":"b"}', {}),
+    ('{"id":"a"},{"id":"b"}', {}),
+    ('{"id":"a"} xyz', {}),
+    ('{"id":"a"}] x', {}),
+    ("{'id':'a'}", {}),
     ("not json", {}),
     ('{"id":"a","speed":', {}),
     ('[{"id":"a"}]', {}),
@@ -116,3 +125,33 @@ def test_journeys_are_cut_at_first_arrival(spark):
     assert kept == [1, 5, 6, 7]
     flags = {r["observationId"]: r["arrived"] for r in arrival_flags(obs).collect()}
     assert [k for k, v in sorted(flags.items()) if v] == [2, 4, 8, 9]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["[51.5, -0.12]", "[51.50,-0.12]", "null", "[51.5,-0.12]", '{"b":1,"a":2}', '"x"', "1.0E-4 road", "[1e-5,2]"],
+)
+def test_position_text_survives_a_round_trip(spark, text):
+    row = spark.createDataFrame([("i", text)], "id string, location string")
+    schema = row.schema
+    (got,) = row.select(encode_value(["id", "location"], schema).alias("value")).select(*decode_fields(F.col("value"), schema)).collect()
+    assert got["location"] == text
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("[51.5,-0.1]", (51.5, -0.1)),
+        ('["51.5","-0.1"]', (None, None)),
+        ("[true,1]", (None, 1.0)),
+        ('["NaN",1]', (None, 1.0)),
+        ("[1,2] x", (None, None)),
+        ("[1,2],[3,4]", (None, None)),
+        ("[1]", (1.0, None)),
+        ("road", (None, None)),
+        (None, (None, None)),
+    ],
+)
+def test_only_numbers_are_coordinates(spark, text, expected):
+    row = spark.createDataFrame([(text,)], "location string")
+    assert tuple(row.select(latitude(F.col("location")), longitude(F.col("location"))).first()) == expected
