@@ -42,7 +42,7 @@ from roadlake.workspace import new_folder
 WORDS = 5
 #: Two sets link if 100 * intersection >= PERCENT * union.
 PERCENT = 80
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Sets up to this size may be handled as small.
 MOST_SMALL = 64
 #: Entries expected in a scanned list, for choosing the boundary.

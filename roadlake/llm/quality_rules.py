@@ -46,7 +46,7 @@ LIMIT = 0.02
 ERROR = 0.05
 #: Share of good documents above each cutoff of a proposed set.
 STEPS = [0.0005, 0.001, 0.002, 0.004]
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True

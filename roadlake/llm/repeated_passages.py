@@ -30,7 +30,7 @@ WINDOW = 13
 #: Words in the grams whose smallest hash is the minimiser.
 GRAM = 3
 #: Bytes of text handled at once in a task.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Buckets per shuffle partition; a bucket is what one call holds in memory.
 BUCKETS_A_PARTITION = 3
 #: Bytes of packed strings that a task gathers before it compresses them by bucket.
