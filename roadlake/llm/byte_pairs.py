@@ -7,8 +7,10 @@ neighbouring tokens that the vocabulary can merge, the positions where it
 stands.  Merges are then applied in rank order over all those words together;
 each touches only its neighbours and their entries in the index.
 
-Tokens of past words are kept within a task up to a limit and recomputed beyond
-it, which changes nothing in the result.
+Tokens of past words are kept up to a limit and recomputed beyond it, which
+changes nothing in the result.  The words met first stay, as they are the most
+common ones.  Token ids are held as packed integers, never as Python lists of a
+whole batch.
 """
 
 from __future__ import annotations
@@ -18,8 +20,11 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
@@ -38,8 +43,24 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word, merging the lowest-ranked pair first and leftmost on ties."""
+def _pair_places(joined: bytes, edges: np.ndarray, ranks: dict[bytes, int]) -> dict[int, list[int]]:
+    """Where each mergeable pair of bytes stands within the words that ``edges`` bound, by rank."""
+    data = np.frombuffer(joined, np.uint8).astype(np.int64)
+    pairs = data[:-1] * 256 + data[1:]
+    inner = np.ones(len(data) + 1, bool)
+    inner[edges] = False
+    places = np.flatnonzero(inner[1:-1])
+    places = places[np.argsort(pairs[places], kind="stable")]
+    kinds, starts = np.unique(pairs[places], return_index=True)
+    found = zip(kinds.tolist(), np.split(places, starts[1:]))
+    return {ranks[pair]: at.tolist() for kind, at in found if (pair := kind.to_bytes(2, "big")) in ranks}
+
+
+def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """Token ids of each word as packed 32-bit integers.
+
+    The lowest-ranked pair merges first, and the leftmost on ties.
+    """
     joined = b"".join(words)
     size = len(joined)
     token: list[bytes | None] = [joined[i : i + 1] for i in range(size)]
@@ -50,11 +71,8 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
             before[edge] = -1
             edge += len(word)
             after[edge - 1] = size
-    places: dict[int, list[int]] = {}
     rank_of = ranks.get
-    for i, j in enumerate(after):
-        if j < size and (rank := rank_of(token[i] + token[j])) is not None:
-            places.setdefault(rank, []).append(i)
+    places = _pair_places(joined, np.cumsum([0, *map(len, words)]), ranks)
     queue = list(places)
     heapify(queue)
     while queue:
@@ -92,11 +110,10 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
                     heappush(queue, rank)
                 places[rank] += waiting[n + 1 :]
                 break
-    out, edge = [], 0
-    for word in words:
-        ids, edge = [ranks[t] for t in token[edge : edge + len(word)] if t is not None], edge + len(word)
-        out.append(ids)
-    return out
+    alive = np.array([t is not None for t in token], bool)
+    ids = np.array([ranks[t] for t in token if t is not None], np.int32).tobytes()
+    ends = 4 * np.concatenate([[0], np.cumsum(alive)])[np.cumsum([0, *map(len, words)])]
+    return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 class Codec:
@@ -106,25 +123,34 @@ class Codec:
         import regex
 
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        by_rank: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            by_rank[rank] = token
+        self.tokens = pa.array(by_rank, pa.large_binary())
         self.words = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, batch: list[str]) -> Iterator[list[int]]:
+    def encode(self, batch: list[str]) -> pa.Array:
+        """The list of token ids of each text."""
         split = [self.words(text) for text in batch]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+            self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
+        new = list(dict.fromkeys(word for words in split for word in words if word not in self.known))
         self.known.update(zip(new, replay_merges([w.encode() for w in new], self.ranks)))
-        known = self.known
-        for words in split:
-            ids: list[int] = []
-            for word in words:
-                ids += known[word]
-            yield ids
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of token ids stands for."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        data, starts = texts.text_bytes(tokens)
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = starts[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -139,13 +165,12 @@ def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
 def _encode(batches: Iterator[pa.RecordBatch], ranks_file) -> Iterator[pa.RecordBatch]:
     for block in texts.blocks(batches, BLOCK):
         ids = _codec(ranks_file.value).encode([t or "" for t in block.column("text").to_pylist()])
-        yield _with(block, "token_ids", pa.array(ids, pa.list_(pa.int32())))
+        yield _with(block, "token_ids", ids)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks_file) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        decode = _codec(ranks_file.value).decode
-        yield _with(batch, "decoded", pa.array([decode(ids or []) for ids in batch.column("token_ids").to_pylist()], pa.binary()))
+        yield _with(batch, "decoded", _codec(ranks_file.value).decode(batch.column("token_ids")))
 
 
 def _apply(frame: DataFrame, function, path: str | None, column: StructField) -> DataFrame:

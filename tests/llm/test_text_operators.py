@@ -5,9 +5,11 @@ columns whose names the operators use themselves.
 """
 
 import hashlib
+import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,8 +159,6 @@ def test_contamination(spark, documents, rows, empty):
 
 def test_byte_pairs_equal_the_public_encoder(spark, documents, empty):
     tiktoken = pytest.importorskip("tiktoken")
-    import os
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE), "rb") as file:
         ranks = byte_pairs.read_ranks(file.read())
     public = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -169,6 +169,25 @@ def test_byte_pairs_equal_the_public_encoder(spark, documents, empty):
     assert byte_pairs.encode(empty).count() == 0
 
 
+def test_tokens_do_not_depend_on_the_words_kept(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE), "rb") as file:
+        ranks = byte_pairs.read_ranks(file.read())
+    batches = [["a rare word", "aaaaaaa  aaa"], [""], ["another rare word", "a rare word", "né 12345"], []]
+    roomy = byte_pairs.Codec(ranks)
+    expected = [roomy.encode(batch) for batch in batches]
+    monkeypatch.setattr(byte_pairs, "KEPT_WORDS", 2)
+    tight = byte_pairs.Codec(ranks)
+    assert [tight.encode(batch) for batch in batches] == expected
+    assert [t.decode() for ids in expected for t in tight.decode(ids).to_pylist()] == sum(batches, [])
+
+
+def test_decoding_takes_null_lists_and_refuses_unknown_tokens():
+    codec = byte_pairs.Codec({b"a": 0, b"b": 2})
+    assert codec.decode(pa.array([[0, 2], None, []], pa.list_(pa.int32()))).to_pylist() == [b"ab", b"", b""]
+    with pytest.raises(ValueError):
+        codec.decode(pa.array([[1]], pa.list_(pa.int32())))
+
+
 def test_quality_rules_reject_junk_and_spare_good_texts(spark, empty):
     pick = random.Random(9)
     rows, labels = [], []
