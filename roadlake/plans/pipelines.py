@@ -162,10 +162,10 @@ def stream_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle ingest that drops redelivered copies but keeps late records."""
-    out = new_folder(spark, "vehicle_deduped")
+    table = new_folder(spark, "vehicle_deduped")
     path = table_path(spark, tables_dir, "feed_messages")
-    jobs.start_dedupe_ingest(file_source(spark, path), out, f"{out}_checkpoint", trigger=DRAIN).awaitTermination()
-    return spark.read.schema(FEEDS["vehicle_data"].schema).parquet(out)
+    jobs.start_dedupe_ingest(file_source(spark, path), table, f"{table}/_checkpoint", trigger=DRAIN).awaitTermination()
+    return jobs.deduped_vehicles(spark, table)
 
 
 def stream_incident_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

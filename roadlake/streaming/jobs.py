@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     BinaryType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -293,29 +294,49 @@ def roll_up_feed_counts(spark: SparkSession, table: str) -> int:
 # Deduplicating ingest
 
 
-def dedupe_stream(messages_stream: DataFrame) -> DataFrame:
-    """Vehicle records with redelivered copies dropped, late records kept.
+_VEHICLE_COPIES = StructType(
+    [
+        *VEHICLE.schema.fields,
+        StructField("_append", TimestampType()),
+        StructField("_partition", IntegerType()),
+        StructField("_offset", LongType()),
+    ]
+)
+
+
+def _first_copies(copies: DataFrame) -> DataFrame:
+    """Of each record id, the copy first in broker order."""
+    first = F.min_by(F.struct(*copies.columns), F.struct("_append", "_partition", "_offset"))
+    return copies.groupBy("id").agg(first.alias("first")).select("first.*")
+
+
+def _vehicle_copies(messages: DataFrame) -> dict[str, DataFrame]:
+    position = [
+        F.col("timestamp").alias("_append"),
+        F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"),
+    ]
+    records = decode_records(messages.where(F.col("topic") == VEHICLE.topic_name), "value", VEHICLE.schema, position)
+    return {"copies": _first_copies(not_null(records, "id"))}
+
 
-    Deduplication keys on the record id alone with no watermark: a watermark
-    would make the operator drop late records, and a copy may arrive at any
-    delay.  State holds one entry per id (use the RocksDB state store for large
-    feeds); the checkpoint keeps it across restarts.
+def start_dedupe_ingest(messages_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Vehicle records without redelivered copies, late records kept.
+
+    Each batch stores the first copy of its ids, and reading keeps the first of
+    those, so a copy may arrive at any delay and the stream holds no state per id.
     """
-    records = decode_records(messages_stream.where(F.col("topic") == VEHICLE.topic_name), "value", VEHICLE.schema)
-    return records.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    return start_partials(messages_stream, _vehicle_copies, table, checkpoint, trigger, "dedupe_vehicle_ingest")
 
 
-def start_dedupe_ingest(messages_stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    writer = (
-        dedupe_stream(messages_stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .queryName("dedupe_vehicle_ingest")
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(output)
+def deduped_vehicles(spark: SparkSession, table: str) -> DataFrame:
+    """One vehicle record per id: the copy first in broker order."""
+    return _first_copies(read_partials(spark, table, "copies", _VEHICLE_COPIES)).select(*VEHICLE.columns)
+
+
+def roll_up_deduped_vehicles(spark: SparkSession, table: str) -> int:
+    """Drop the later copies stored so far (run periodically)."""
+    return roll_up(spark, table, "copies", _VEHICLE_COPIES, _first_copies)
 
 
 # Incident alerts

@@ -164,3 +164,27 @@ def test_alert_keeps_the_first_copy_in_broker_order(spark, tmp_path):
     spark.createDataFrame(later, schema).write.mode("append").parquet(inbox)
     _drain(jobs.start_incident_alerts(file_source(spark, inbox), out, f"{out}-cp", trigger={"availableNow": True}))
     assert [r["description"] for r in jobs.read_alerts(spark, out).collect()] == ["first"]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_dedupe_keeps_the_first_copy_in_broker_order(spark, tmp_path, batches):
+    """Made-up vehicle messages: three differing copies of one id, the first by
+    append time stored last, in one micro-batch or in two."""
+    import json
+    from datetime import datetime
+
+    from roadlake.sources.messages import file_source
+
+    def msg(speed, second, offset):
+        body = {"id": "v-1", "deviceId": "dev-1", "timestamp": "2026-03-02T08:00:00", "speed": speed}
+        return (json.dumps(body).encode(), "vehicle_data", b"v-1", 0, offset, datetime(2026, 3, 2, 8, 0, second), 0)
+
+    rows = [msg(30.0, 9, 7), msg(20.0, 1, 4), msg(10.0, 1, 3)]
+    schema = "value binary, topic string, key binary, partition int, offset bigint, timestamp timestamp, timestampType int"
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "deduped")
+    for part in [rows] if batches == 1 else [rows[:2], rows[2:]]:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(inbox)
+        _drain(jobs.start_dedupe_ingest(file_source(spark, inbox), table, f"{table}-cp", trigger={"availableNow": True}))
+        if batches == 2:
+            jobs.roll_up_deduped_vehicles(spark, table)
+    assert [(r["id"], r["speed"]) for r in jobs.deduped_vehicles(spark, table).collect()] == [("v-1", 10.0)]
