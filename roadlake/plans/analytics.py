@@ -222,9 +222,7 @@ def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode an archived dump into the five feed tables; returns the decoded
     header of every message by broker position."""
-    archive = _t(spark, tables_dir, "feed_messages")
-    messages.write_decoded_feeds(archive, new_folder(spark, "decoded_archive"))
-    return messages.decode_message_archive(archive)
+    return messages.decode_message_archive(_t(spark, tables_dir, "feed_messages"), new_folder(spark, "decoded_archive"))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

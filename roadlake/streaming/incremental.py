@@ -106,6 +106,11 @@ def read_partials(spark: SparkSession, table: str, part: str, schema, before: in
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_batch(spark: SparkSession, table: str, part: str, schema, batch_id: int) -> DataFrame:
+    """The rows that one committed batch wrote."""
+    return spark.read.schema(schema).parquet(f"{table}/{part}/{committed_attempts(spark, table)[batch_id]}")
+
+
 def read_partitioned_partials(spark: SparkSession, table: str, part: str, schema, before: int | None = None) -> DataFrame:
     """The committed rows of a partitioned part (of batches before ``before``
     if given).  Filters on its partition columns prune folders."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BinaryType,
     DateType,
@@ -25,6 +24,7 @@ from roadlake.functions.times import time_bucket, utc_day, utc_hour
 from roadlake.operators.common import finite, not_null
 from roadlake.operators.sequences import with_running_max
 from roadlake.streaming.incremental import (
+    read_batch,
     read_partials,
     read_partitioned_partials,
     roll_up,
@@ -342,77 +342,71 @@ def roll_up_deduped_vehicles(spark: SparkSession, table: str) -> int:
 # Incident alerts
 
 
-def _first_copy_per_id():
-    # Runs on the executors for each id of a micro-batch; self-contained.
-    def first_copy(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(["_append", "_partition", "_offset"], kind="stable").head(1)
-        state.update((True,))
-        yield first[["id", "deviceId", "timestamp", "type", "location", "description"]]
-
-    return first_copy
-
+ALERT_COLUMNS = ["id", "deviceId", "timestamp", "type", "location", "description"]
+ALERT_SCHEMA = StructType([f for f in EMERGENCY.schema.fields if f.name in ("id", "deviceId", "timestamp", "type", "location", "description")])
+_ALERT_MESSAGES = StructType(
+    [StructField("topic", StringType()), StructField("key", BinaryType()), StructField("value", BinaryType())]
+)
 
-def alert_stream(messages_stream: DataFrame) -> DataFrame:
-    """One record per active incident report id: its first copy in broker
-    order (append time, partition, offset), however late later copies come.
 
-    Alerts are a small share of the emergency topic, so a per-id state function
-    keeps the exact first copy: it sees every copy of an id in a micro-batch
-    together and remembers the ids already alerted across batches.
-    """
-    keep = [
+def incident_alerts(messages: DataFrame) -> DataFrame:
+    """One record per active incident report id: its first copy in broker order
+    (append time, partition, offset)."""
+    position = [
         F.col("timestamp").alias("_append"),
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
     ]
-    records = decode_records(
-        messages_stream.where(F.col("topic") == EMERGENCY.topic_name), "value", EMERGENCY.schema, keep
-    )
-    alerts = records.where(
+    records = decode_records(messages.where(F.col("topic") == EMERGENCY.topic_name), "value", EMERGENCY.schema, position)
+    active = records.where(
         F.col("id").isNotNull() & is_incident(F.col("type")) & (normalized(F.col("status")) == "active")
     )
-    return alerts.groupBy("id").applyInPandasWithState(
-        _first_copy_per_id(),
-        outputStructType=ALERT_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return _first_copies(active).select(*ALERT_COLUMNS)
 
 
 def start_incident_alerts(
-    messages_stream: DataFrame, output: str, checkpoint: str, topic: str = "incident_alerts", trigger: dict | None = None,
+    messages_stream: DataFrame, table: str, checkpoint: str, topic: str = "incident_alerts", trigger: dict | None = None,
     kafka_servers: str | None = None,
 ) -> StreamingQuery:
-    """Publish each alert once, keyed by incident id, to ``topic``: to Kafka when
-    ``kafka_servers`` is given, else to a Parquet folder of broker records."""
-    alerts = alert_stream(messages_stream)
-    messages = alerts.select(
-        F.lit(topic).alias("topic"),
-        F.col("id").cast("binary").alias("key"),
-        F.to_json(F.struct(*alerts.columns), ENCODE_OPTIONS).cast("binary").alias("value"),
-    )
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).queryName("incident_alerts")
+    """Publish each alert once, keyed by incident id, to ``topic``.
+
+    The published messages are stored under ``table``, and a batch publishes only
+    the ids not stored by earlier ones, however late a further copy comes.  With
+    ``kafka_servers`` a committed batch is then sent to Kafka; after a failure
+    in between it is sent again with the same messages.
+    """
+    spark = messages_stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def parts() -> dict[str, object]:
+            published = read_partials(spark, table, "messages", _ALERT_MESSAGES, before=batch_id).select("key")
+            alerts = incident_alerts(batch).select(
+                F.lit(topic).alias("topic"),
+                F.col("id").cast("binary").alias("key"),
+                F.to_json(F.struct(*ALERT_COLUMNS), ENCODE_OPTIONS).cast("binary").alias("value"),
+            )
+            return {"messages": alerts.join(published, "key", "left_anti").select("topic", "key", "value")}
+
+        write_batch_once(spark, table, batch_id, parts)
+        if kafka_servers:
+            stored = read_batch(spark, table, "messages", _ALERT_MESSAGES, batch_id)
+            stored.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+
+    writer = messages_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    if kafka_servers:
-        return writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers).start()
-    return writer.format("parquet").outputMode("append").start(output)
+    return writer.queryName("incident_alerts").start()
 
 
-ALERT_COLUMNS = ["id", "deviceId", "timestamp", "type", "location", "description"]
-ALERT_SCHEMA = StructType([f for f in EMERGENCY.schema.fields if f.name in ("id", "deviceId", "timestamp", "type", "location", "description")])
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """Alerts decoded back from the published messages."""
+    published = read_partials(spark, table, "messages", _ALERT_MESSAGES)
+    return decode_records(published, "value", ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Alerts decoded back from the published broker records."""
-    published = spark.read.parquet(output)
-    return decode_records(published, "value", ALERT_SCHEMA).select(*ALERT_COLUMNS)
+def roll_up_incident_alerts(spark: SparkSession, table: str) -> int:
+    """Gather the published messages in one folder (run periodically)."""
+    return roll_up(spark, table, "messages", _ALERT_MESSAGES, lambda p: p)
 
 
 # Stream-stream join on (deviceId, timestamp)
