@@ -176,44 +176,40 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 600) -> Data
     )
 
 
-def trip_of_instant(keyed: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
-    """``(deviceId, timestamp, trip_start)`` for each distinct reading time of a
-    device: a new trip starts after more than ``gap_seconds`` without one."""
-    instants = keyed.select("deviceId", "timestamp").distinct()
-    bucket = time_bucket(F.col("timestamp"), bucket_seconds)
-    with_prev = with_previous(instants, ["deviceId"], [F.col("timestamp")], ["timestamp"], bucket)
-    starts = with_prev.withColumn(
-        "is_start",
-        F.col("prev_timestamp").isNull()
-        | ((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) > F.lit(gap_seconds * 1_000_000)),
-    )
-    return with_running_max(
-        starts,
-        ["deviceId"],
-        [F.col("timestamp")],
-        F.when(F.col("is_start"), F.col("timestamp")),
-        bucket,
-        "trip_start",
-    ).select("deviceId", "timestamp", "trip_start")
+def _with_trip_start(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``trip_start`` to parts of trips, each the readings of one device in one
+    bucket of ``gap_seconds`` between its times ``first`` and ``last``.
+
+    Readings of one bucket are never more than the gap apart, so a bucket lies in
+    one trip, and a new trip starts where a part begins more than the gap after the
+    previous one ended.  Only these few parts are put in order, not the readings.
+    """
+    day = time_bucket(F.col("first"), 86_400)
+    order = [F.col("first")]
+    linked = with_previous(parts, ["deviceId"], order, ["last"], day)
+    idle = F.unix_micros("first") - F.unix_micros("prev_last")
+    starts = F.when(F.col("prev_last").isNull() | (idle > F.lit(gap_seconds * 1_000_000)), F.col("first"))
+    return with_running_max(linked, ["deviceId"], order, starts, day, "trip_start")
 
 
-def device_trips(vehicle: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 600) -> DataFrame:
+def device_trips(vehicle: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Trips per device: a new trip starts after more than ``gap_seconds``
     without a reading.  Exact repeated rows count once."""
-    keyed = not_null(vehicle, "deviceId", "timestamp")
-    rows = distinct_rows(keyed, ["deviceId", "timestamp", "speed"])
-    # The distinct instants do not depend on removing repeated rows; taking
-    # them from the scan reads two columns and skips the row fingerprint.
-    trips = trip_of_instant(keyed, gap_seconds, bucket_seconds)
+    rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "speed"])
+    parts = rows.groupBy("deviceId", time_bucket(F.col("timestamp"), gap_seconds).alias("bucket")).agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max(finite("speed")).alias("max_speed"),
+    )
     return (
-        rows.join(trips, ["deviceId", "timestamp"])
+        _with_trip_start(parts, gap_seconds)
         .groupBy("deviceId", "trip_start")
         .agg(
-            F.max("timestamp").alias("trip_end"),
-            F.count(F.lit(1)).alias("readings"),
-            F.max(finite("speed")).alias("max_speed"),
+            F.max("last").alias("trip_end"),
+            F.sum("readings").alias("readings"),
+            F.max("max_speed").alias("max_speed"),
         )
-        .select("deviceId", "trip_start", "trip_end", "readings", "max_speed")
     )
 
 
@@ -222,22 +218,26 @@ def trip_origin_destination(vehicle: DataFrame, per_degree: int = 10, gap_second
     origin is its first positioned reading, its destination its last (ties on
     time: least id, then least position text).  Trips without a positioned
     reading are not counted."""
-    keyed = not_null(vehicle, "deviceId", "timestamp")
-    trips = trip_of_instant(keyed, gap_seconds)
-    placed = _positioned(keyed).select(
-        "deviceId",
-        "timestamp",
-        F.struct(cell(F.col("latitude"), per_degree).alias("lat"), cell(F.col("longitude"), per_degree).alias("lon")).alias("cell"),
-        *[c.alias(f"_k{i}") for i, c in enumerate([*nulls_last_key("id"), F.col("location")])],
+    lat, lon = latitude(F.col("location")), longitude(F.col("location"))
+    rows = not_null(vehicle, "deviceId", "timestamp").select(
+        "deviceId", "timestamp", "id", "location", lat.alias("lat"), lon.alias("lon")
+    )
+    tie = [F.col("id").isNull().alias("no_id"), F.col("id").alias("id"), F.col("location").alias("location")]
+    place = F.struct(cell(F.col("lat"), per_degree).alias("lat"), cell(F.col("lon"), per_degree).alias("lon")).alias("cell")
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    micros = F.unix_micros("timestamp")
+    parts = rows.groupBy("deviceId", time_bucket(F.col("timestamp"), gap_seconds).alias("bucket")).agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.min(F.when(placed, F.struct(micros.alias("t"), *tie, place))).alias("origin"),
+        F.min(F.when(placed, F.struct((-micros).alias("t"), *tie, place))).alias("destination"),
     )
-    tie = [F.col("_k0"), F.col("_k1"), F.col("_k2")]
     ends = (
-        placed.join(trips, ["deviceId", "timestamp"])
+        _with_trip_start(parts, gap_seconds)
         .groupBy("deviceId", "trip_start")
-        .agg(
-            F.min_by("cell", F.struct(F.col("timestamp"), *tie)).alias("origin"),
-            F.min_by("cell", F.struct(-F.unix_micros("timestamp"), *tie)).alias("destination"),
-        )
+        .agg(F.min("origin").alias("o"), F.min("destination").alias("d"))
+        .where(F.col("o").isNotNull())
+        .select("deviceId", F.col("o.cell").alias("origin"), F.col("d.cell").alias("destination"))
     )
     return ends.groupBy(
         F.col("origin.lat").alias("origin_lat"),
@@ -247,38 +247,46 @@ def trip_origin_destination(vehicle: DataFrame, per_degree: int = 10, gap_second
     ).agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("deviceId").alias("devices"))
 
 
-def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 600) -> DataFrame:
+def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive readings faster than ``limit`` per device,
-    in (time, id) order.  A NULL or NaN speed ends a run."""
+    in (time, id) order.  A NULL or NaN speed ends a run.
+
+    Runs are first found within each device and time bucket; only these parts are
+    then joined where a fast one follows a fast one of the bucket before.
+    """
     rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "speed"])
-    rows = rows.withColumn(
-        "fast", F.coalesce(F.col("speed").isNotNull() & ~F.isnan("speed") & (F.col("speed") > limit), F.lit(False))
-    )
-    order = [F.col("timestamp"), *nulls_last_key("id")]
-    bucket = time_bucket(F.col("timestamp"), bucket_seconds)
-    flagged = with_previous(rows, ["deviceId"], order, ["fast"], bucket)
-    start_key = F.struct(
-        F.col("timestamp").alias("t"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id")
-    )
-    marked = flagged.withColumn(
-        "run_start_key", F.when(F.col("fast") & ~F.coalesce(F.col("prev_fast"), F.lit(False)), start_key)
+    key = F.struct(F.col("timestamp").alias("t"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))
+    rows = rows.select(
+        "deviceId",
+        time_bucket(F.col("timestamp"), bucket_seconds).alias("bucket"),
+        key.alias("key"),
+        "speed",
+        F.coalesce(~F.isnan("speed") & (F.col("speed") > limit), F.lit(False)).alias("fast"),
     )
-    runs = with_running_max(marked, ["deviceId"], order, F.col("run_start_key"), bucket, "run_key")
-    return (
-        runs.where("fast")
-        .groupBy("deviceId", "run_key")
+    in_bucket = Window.partitionBy("deviceId", "bucket").orderBy("key")
+    turns = rows.withColumn("turn", (F.col("fast") != F.lag("fast").over(in_bucket)).cast("int"))
+    parts = (
+        turns.withColumn("run", F.coalesce(F.sum("turn").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+        .groupBy("deviceId", "bucket", "run")
         .agg(
-            F.max("timestamp").alias("end_time"),
+            F.first("fast").alias("fast"),
+            F.min("key").alias("first"),
+            F.max("key.t").alias("last"),
             F.count(F.lit(1)).alias("readings"),
             F.max("speed").alias("max_speed"),
         )
-        .select(
-            "deviceId",
-            F.col("run_key.t").alias("start_time"),
-            "end_time",
-            "readings",
-            "max_speed",
-        )
+    )
+    # Parts of one bucket share its number, so they are ordered by their first reading.
+    day = time_bucket(F.col("first.t"), 86_400)
+    order = [F.col("first"), F.col("run")]
+    linked = with_previous(parts, ["deviceId"], order, ["fast"], day)
+    starts = F.when(F.col("fast") & ~F.coalesce(F.col("prev_fast"), F.lit(False)), F.col("first"))
+    return (
+        with_running_max(linked, ["deviceId"], order, starts, day, "start")
+        .where("fast")
+        .groupBy("deviceId", "start")
+        .agg(F.max("last").alias("end_time"), F.sum("readings").alias("readings"), F.max("max_speed").alias("max_speed"))
+        .select("deviceId", F.col("start.t").alias("start_time"), "end_time", "readings", "max_speed")
     )
 
 

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadlake.operators.fleet import device_trips, speeding_episodes
 from roadlake.operators.sequences import with_previous, with_running_max
 
 
@@ -36,3 +37,43 @@ def test_running_max_matches_plain_window(spark):
         w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, upper)
         want = df.select("k", "t", F.max("v").over(w).alias("m"))
         assert sorted(got.select("k", "t", "m").collect()) == sorted(want.collect())
+
+
+def _readings(seed, steps):
+    """Made-up readings of one device, with speeds around the limit of 90."""
+    from datetime import datetime, timedelta
+
+    rng = random.Random(seed)
+    t, rows = datetime(2026, 3, 2), []
+    for i in range(300):
+        rows.append((f"r{i:04d}", "dev-1", t, rng.choice([None, float("nan"), 80.0, 95.0, 100.0, 120.0])))
+        t += timedelta(microseconds=rng.choice(steps))
+    return rows
+
+
+def test_trips_split_only_after_more_than_the_gap(spark):
+    rows = _readings(5, [1, 5_000_000, 599_999_999, 600_000_000, 600_000_001, 90_000_000_000])
+    want = []
+    for _, _, t, _ in rows:
+        if want and (t - want[-1][1]).total_seconds() <= 600:
+            want[-1] = (want[-1][0], t, want[-1][2] + 1)
+        else:
+            want.append((t, t, 1))
+    df = spark.createDataFrame(rows, "id string, deviceId string, timestamp timestamp, speed double")
+    got = device_trips(df).select("trip_start", "trip_end", "readings").collect()
+    assert sorted(map(tuple, got)) == want
+
+
+def test_speeding_runs_cross_buckets(spark):
+    rows = _readings(6, [5_000_000, 700_000_000, 4_000_000_000, 90_000_000_000])
+    want, fast_before = [], False
+    for _, _, t, speed in rows:
+        fast = speed is not None and speed > 90
+        if fast and fast_before:
+            want[-1] = (want[-1][0], t, want[-1][2] + 1, max(want[-1][3], speed))
+        elif fast:
+            want.append((t, t, 1, speed))
+        fast_before = fast
+    df = spark.createDataFrame(rows, "id string, deviceId string, timestamp timestamp, speed double")
+    got = speeding_episodes(df).select("start_time", "end_time", "readings", "max_speed").collect()
+    assert sorted(map(tuple, got)) == want
