@@ -147,7 +147,7 @@ def extract_camera_snapshots(traffic: DataFrame, root: str) -> DataFrame:
     )
     one_per_id = (
         valid.groupBy("id")
-        .agg(F.min_by(F.struct("cameraId", "timestamp", "snapshot"), F.col("timestamp")).alias("r"))
+        .agg(F.min(F.struct("timestamp", "cameraId", "snapshot")).alias("r"))
         .select("id", "r.cameraId", utc_day(F.col("r.timestamp")).alias("day"), "r.snapshot")
     )
     return one_per_id.mapInPandas(_image_writer(root), _MANIFEST).checkpoint()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.positions import haversine_km, latitude, longitude
 from roadlake.functions.text import clean_condition
 from roadlake.functions.times import time_bucket
-from roadlake.operators.sequences import with_previous, with_running_max
+from roadlake.operators.sequences import runs_where
 from roadlake.operators.common import (
     finite,
     row_fingerprint,
@@ -186,29 +186,23 @@ def observation_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
     return agg.withColumn("feeds", count.cast("int")).where(F.col("feeds") < 5)
 
 
-def feed_delivery_gaps(feeds: dict[str, DataFrame], bucket_seconds: int = 600) -> DataFrame:
+def feed_delivery_gaps(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per device and feed, maximal runs of consecutive observations (the
     device's distinct reading times over all feeds) missing from that feed
     while another feed has them: a sensor that stops while the rest report.
-
-    Gaps and islands on the bucketed sequence helpers, keyed by (device,
-    feed), so a busy device is still spread over many tasks.
     """
     keyed = _keyed_union(feeds, ["deviceId", "timestamp"])
     present = keyed.groupBy("deviceId", "timestamp").agg(
         F.array(*[F.struct(F.lit(name).alias("feed"), F.max(F.col("feed") == name).alias("has")) for name in FEED_ORDER]).alias("flags")
     )
-    per_feed = present.select("deviceId", "timestamp", F.inline("flags")).withColumn("missing", ~F.col("has"))
-    bucket = time_bucket(F.col("timestamp"), bucket_seconds)
-    with_prev = with_previous(per_feed, ["deviceId", "feed"], [F.col("timestamp")], ["missing"], bucket)
-    marked = with_prev.withColumn(
-        "gap_key", F.when(F.col("missing") & ~F.coalesce(F.col("prev_missing"), F.lit(False)), F.col("timestamp"))
-    )
-    runs = with_running_max(marked, ["deviceId", "feed"], [F.col("timestamp")], F.col("gap_key"), bucket, "gap_start")
-    return (
-        runs.where("missing")
-        .groupBy("deviceId", "feed", "gap_start")
-        .agg(F.max("timestamp").alias("gap_end"), F.count(F.lit(1)).alias("missing_observations"))
+    per_feed = present.select("deviceId", "timestamp", F.inline("flags"))
+    at = F.struct(F.col("timestamp").alias("t"))
+    return runs_where(per_feed, ["deviceId", "feed"], at, ~F.col("has")).select(
+        "deviceId",
+        "feed",
+        F.col("start.t").alias("gap_start"),
+        F.col("end").alias("gap_end"),
+        F.col("rows").alias("missing_observations"),
     )
 
 

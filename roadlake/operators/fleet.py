@@ -17,7 +17,7 @@ from roadlake.operators.common import (
     sql_haversine,
     sql_utc,
 )
-from roadlake.operators.sequences import with_previous, with_running_max
+from roadlake.operators.sequences import runs_where, with_previous
 
 ATTRIBUTES = ["make", "model", "year", "fuelType"]
 
@@ -182,14 +182,13 @@ def _with_trip_start(parts: DataFrame, gap_seconds: int) -> DataFrame:
 
     Readings of one bucket are never more than the gap apart, so a bucket lies in
     one trip, and a new trip starts where a part begins more than the gap after the
-    previous one ended.  Only these few parts are put in order, not the readings.
+    previous one ended.  A device has at most one part for each ``gap_seconds`` of
+    elapsed time, however many readings it sends, so its parts are ordered in one go.
     """
-    day = time_bucket(F.col("first"), 86_400)
-    order = [F.col("first")]
-    linked = with_previous(parts, ["deviceId"], order, ["last"], day)
-    idle = F.unix_micros("first") - F.unix_micros("prev_last")
-    starts = F.when(F.col("prev_last").isNull() | (idle > F.lit(gap_seconds * 1_000_000)), F.col("first"))
-    return with_running_max(linked, ["deviceId"], order, starts, day, "trip_start")
+    w = Window.partitionBy("deviceId").orderBy("first")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(w))
+    starts = F.when(F.coalesce(idle > F.lit(gap_seconds * 1_000_000), F.lit(True)), F.col("first"))
+    return parts.withColumn("starts", starts).withColumn("trip_start", F.max("starts").over(w)).drop("starts")
 
 
 def device_trips(vehicle: DataFrame, gap_seconds: int = 600) -> DataFrame:
@@ -247,46 +246,18 @@ def trip_origin_destination(vehicle: DataFrame, per_degree: int = 10, gap_second
     ).agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("deviceId").alias("devices"))
 
 
-def speeding_episodes(vehicle: DataFrame, limit: float = 90.0, bucket_seconds: int = 3600) -> DataFrame:
+def speeding_episodes(vehicle: DataFrame, limit: float = 90.0) -> DataFrame:
     """Maximal runs of consecutive readings faster than ``limit`` per device,
-    in (time, id) order.  A NULL or NaN speed ends a run.
-
-    Runs are first found within each device and time bucket; only these parts are
-    then joined where a fast one follows a fast one of the bucket before.
-    """
+    in (time, id) order.  A NULL or NaN speed ends a run."""
     rows = distinct_rows(not_null(vehicle, "deviceId", "timestamp"), ["deviceId", "timestamp", "id", "speed"])
-    key = F.struct(F.col("timestamp").alias("t"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))
-    rows = rows.select(
+    at = F.struct(F.col("timestamp").alias("t"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))
+    fast = ~F.isnan("speed") & (F.col("speed") > limit)
+    return runs_where(rows, ["deviceId"], at, fast, largest=["speed"]).select(
         "deviceId",
-        time_bucket(F.col("timestamp"), bucket_seconds).alias("bucket"),
-        key.alias("key"),
-        "speed",
-        F.coalesce(~F.isnan("speed") & (F.col("speed") > limit), F.lit(False)).alias("fast"),
-    )
-    in_bucket = Window.partitionBy("deviceId", "bucket").orderBy("key")
-    turns = rows.withColumn("turn", (F.col("fast") != F.lag("fast").over(in_bucket)).cast("int"))
-    parts = (
-        turns.withColumn("run", F.coalesce(F.sum("turn").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-        .groupBy("deviceId", "bucket", "run")
-        .agg(
-            F.first("fast").alias("fast"),
-            F.min("key").alias("first"),
-            F.max("key.t").alias("last"),
-            F.count(F.lit(1)).alias("readings"),
-            F.max("speed").alias("max_speed"),
-        )
-    )
-    # Parts of one bucket share its number, so they are ordered by their first reading.
-    day = time_bucket(F.col("first.t"), 86_400)
-    order = [F.col("first"), F.col("run")]
-    linked = with_previous(parts, ["deviceId"], order, ["fast"], day)
-    starts = F.when(F.col("fast") & ~F.coalesce(F.col("prev_fast"), F.lit(False)), F.col("first"))
-    return (
-        with_running_max(linked, ["deviceId"], order, starts, day, "start")
-        .where("fast")
-        .groupBy("deviceId", "start")
-        .agg(F.max("last").alias("end_time"), F.sum("readings").alias("readings"), F.max("max_speed").alias("max_speed"))
-        .select("deviceId", F.col("start.t").alias("start_time"), "end_time", "readings", "max_speed")
+        F.col("start.t").alias("start_time"),
+        F.col("end").alias("end_time"),
+        F.col("rows").alias("readings"),
+        F.col("speed").alias("max_speed"),
     )
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlake.functions.times import time_bucket
+
 _BUCKET = "_seq_bucket"
 
 
@@ -95,3 +97,56 @@ def with_running_max(
     return joined.withColumn(out, F.greatest("_seq_local", "_seq_carry")).drop(
         "_seq_local", "_seq_carry", "_seq_value", _BUCKET
     )
+
+
+def runs_where(
+    df: DataFrame, keys: list[str], at: Column, flag: Column, bucket_seconds: int = 3600, largest: list[str] | None = None
+) -> DataFrame:
+    """Maximal runs of consecutive rows for which ``flag`` holds, per ``keys``.
+
+    ``at`` orders the rows: a struct whose first field ``t`` is their time.  Returns
+    the keys, ``start`` (``at`` of the first row), ``end`` (time of the last one),
+    ``rows`` and the greatest value of each column in ``largest``.
+
+    Runs are first found within each key and time bucket.  Only the first and last run
+    of a bucket can go on in another one, so these alone are put in order per key: at
+    most two for each bucket of elapsed time, however many rows a key has.
+    """
+    largest = largest or []
+    rows = df.select(*keys, *largest, at.alias("at"), F.coalesce(flag, F.lit(False)).alias("flag"))
+    rows = rows.withColumn(_BUCKET, time_bucket(F.col("at.t"), bucket_seconds))
+    w = Window.partitionBy(*keys, _BUCKET).orderBy("at")
+    turns = rows.select(
+        "*",
+        F.coalesce((F.col("flag") != F.lag("flag").over(w)).cast("int"), F.lit(0)).alias("turn"),
+        F.lead("flag").over(w).isNull().alias("ends_bucket"),
+    )
+    parts = (
+        turns.withColumn("part", F.sum("turn").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*keys, _BUCKET, "part")
+        .agg(
+            F.first("flag").alias("flag"),
+            F.min("at").alias("first"),
+            F.max("at.t").alias("last"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max("ends_bucket").alias("ends_bucket"),
+            *[F.max(c).alias(c) for c in largest],
+        )
+    )
+    inner = (F.col("part") > 0) & ~F.col("ends_bucket")
+    chained = parts.withColumn("chain", F.when(inner, F.col(_BUCKET)))
+    in_chain = Window.partitionBy(*keys, "chain").orderBy(_BUCKET, "part")
+    goes_on = (F.col("part") == 0) & F.coalesce(F.lag("flag").over(in_chain), F.lit(False)) & F.col("flag")
+    return (
+        chained.withColumn("new", (~goes_on).cast("int"))
+        .withColumn("run", F.sum("new").over(in_chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where("flag")
+        .groupBy(*keys, "chain", "run")
+        .agg(
+            F.min("first").alias("start"),
+            F.max("last").alias("end"),
+            F.sum("rows").alias("rows"),
+            *[F.max(c).alias(c) for c in largest],
+        )
+        .drop("chain", "run")
+    )

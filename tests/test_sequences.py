@@ -3,6 +3,7 @@ small enough that sequences cross many bucket edges."""
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -64,8 +65,9 @@ def test_trips_split_only_after_more_than_the_gap(spark):
     assert sorted(map(tuple, got)) == want
 
 
-def test_speeding_runs_cross_buckets(spark):
-    rows = _readings(6, [5_000_000, 700_000_000, 4_000_000_000, 90_000_000_000])
+@pytest.mark.parametrize("steps", [[5_000_000], [700_000_000, 1_500_000_000], [5_000_000, 4_000_000_000, 90_000_000_000]])
+def test_speeding_runs_cross_buckets(spark, steps):
+    rows = _readings(6, steps)
     want, fast_before = [], False
     for _, _, t, speed in rows:
         fast = speed is not None and speed > 90
