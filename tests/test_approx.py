@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake.plans import analytics
 from tests.support import _norm, data_dir
@@ -113,15 +114,30 @@ def test_corridor_speed_profile(spark):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
-def test_sample_is_exact_whatever_the_oversampling(spark, dataset):
+def test_sample_is_exact_whatever_the_partitioning(spark, dataset):
+    from roadlake.functions.text import clean_condition
     from roadlake.operators.weather import sample_readings_by_condition
     from roadlake.sources.tables import read_table
     from tests.support import assert_same_rows, rows_of_spark
 
     weather = read_table(spark, data_dir(dataset), "weather_data")
-    tight = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=1))
-    loose = rows_of_spark(sample_readings_by_condition(weather, k=50, oversample=10_000))
-    assert_same_rows(tight, loose, "sample")
+    sample = sample_readings_by_condition(weather, k=50)
+    spread = sample_readings_by_condition(weather.repartition(23), k=50)
+    assert_same_rows(rows_of_spark(sample), rows_of_spark(spread), "sample")
+    # Without replacement: no row is drawn more often than it is stored.
+    assert sample.drop("condition").exceptAll(weather).count() == 0
+    sizes = weather.where("timestamp IS NOT NULL").groupBy(clean_condition(F.col("weatherCondition")).alias("c")).count()
+    want = {r["c"]: min(50, r["count"]) for r in sizes.collect()}
+    assert {r["condition"]: r["count"] for r in sample.groupBy("condition").count().collect()} == want
+
+
+def test_sample_of_many_copies_of_one_row(spark):
+    from roadlake.operators.weather import sample_readings_by_condition
+    from roadlake.sources.tables import read_table
+
+    one = read_table(spark, data_dir("sf0.001"), "weather_data").where("timestamp IS NOT NULL AND id IS NOT NULL").limit(1)
+    copies = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n")
+    assert sample_readings_by_condition(copies).count() == 100
 
 
 @pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
