@@ -160,6 +160,7 @@ def test_alert_keeps_the_first_copy_in_broker_order(spark, tmp_path):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox)
     out = str(tmp_path / "alerts")
     _drain(jobs.start_incident_alerts(file_source(spark, inbox), out, f"{out}-cp", trigger={"availableNow": True}))
+    jobs.roll_up_incident_alerts(spark, out)
     later = [msg("third", datetime(2026, 3, 2, 9, 0), 9)]
     spark.createDataFrame(later, schema).write.mode("append").parquet(inbox)
     _drain(jobs.start_incident_alerts(file_source(spark, inbox), out, f"{out}-cp", trigger={"availableNow": True}))
