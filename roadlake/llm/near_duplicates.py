@@ -109,7 +109,7 @@ def candidate_keys(shared: np.ndarray, size: int, boundary: int) -> np.ndarray:
     ``shared`` has the shingles that other sets have too, rare ones first; the set's
     other shingles come before them in the order and match nothing.
     """
-    if size * (100 - PERCENT) < 100:
+    if size * 100 // PERCENT == size:
         return shared[:0]  # links with equal sets only
     own = size - len(shared)
     lists = shared[: max(0, prefix_size(size) - own)] if size > boundary else shared[:0]

@@ -129,6 +129,15 @@ def test_near_duplicates(spark, seed, empty):
     assert near_duplicates.shingle_groups(empty).count() == 0
 
 
+def test_short_texts_link_with_one_word_more_at_either_end(spark):
+    # made-up words: 8 of them have 4 shingles, 9 have 5, and 4 of 5 is just enough
+    words = [[f"{name}{i}" for i in range(9)] for name in "abc"]
+    rows = [(1, words[0][:8]), (2, words[0]), (3, words[1][1:]), (4, words[1]), (5, words[2][:7]), (6, words[2][:8])]
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.shingle_groups(documents).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 90)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
