@@ -5,14 +5,16 @@ phrases.  Fixed base rules reject texts that are too short or mostly repetition.
 Beyond them, a document is rejected if one of its shares (see ``SHARES``) is
 higher than its language's cutoff.
 
-Cutoffs must not cost good documents.  Per language, half of the good labelled
-documents propose sets of cutoffs, from lenient to strict; each set rejects a
-growing share of them.  The other half is the holdout: a set is certified if the
-exact binomial upper bound of its false rejection rate stays within ``LIMIT``.
-The allowed error is divided by the number of all tests (languages times sets),
-so all guarantees hold together with probability 1 - ``ERROR``.  The strictest
-certified set is used.  A language with too few labels to certify any keeps
-everything that passes the base rules.
+Cutoffs must not cost good documents.  Per language, one in ``PROPOSE`` of the good
+labelled documents propose sets of cutoffs, from lenient to strict.  The others are
+the holdout: a set is certified if the exact binomial upper bound of its false
+rejection rate stays within ``LIMIT``.  The sets are tested in this order up to the
+first that fails, so their number costs no certainty, and the last certified one is
+used.  Languages with too few labels to certify any set are tested once more
+together, and use the common cutoffs unless these reject more than ``LIMIT`` of
+their own good documents.  The allowed error is divided by the number of languages
+plus one, so all guarantees hold together with probability 1 - ``ERROR``.  Where that
+fails too, everything that passes the base rules is kept.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from math import exp, lgamma, log, log1p
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -41,10 +43,14 @@ SHARES = {
 }
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Largest false rejection rate per language, and the chance that any guarantee fails.
+#: Largest false rejection rate per language or group of languages, and the chance that any guarantee fails.
 LIMIT = 0.02
 ERROR = 0.05
-#: Share of good documents above each cutoff of a proposed set.
+#: One good labelled document in so many proposes cutoffs.
+PROPOSE = 5
+#: The first sets: how many times as far from the median as the cutoffs for the first of ``STEPS``.
+WIDER = [8, 4, 2]
+#: Share of good documents above each cutoff of the sets after these.
 STEPS = [0.0005, 0.001, 0.002, 0.004]
 BLOCK = 2 << 20
 
@@ -123,57 +129,83 @@ def tail(count: int, rejected: int, rate: float) -> float:
     return min(1.0, exp(top) * sum(exp(t - top) for t in terms))
 
 
-def cutoffs(measured: DataFrame, labels: DataFrame, limit: float = LIMIT, error: float = ERROR) -> DataFrame:
-    """Certified cutoffs per language: ``lang`` and ``cutoff`` (one per entry of ``SHARES``).
+def _above():
+    return F.exists(F.arrays_zip("share", "cutoff"), lambda x: x["share"] > x["cutoff"])
 
-    ``labels`` needs ``doc_id`` and ``quality``; a document with several labels is
-    good only if all say 1.
-    """
-    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    labelled = (
-        measured.where(~_base_failed())
-        .join(good.select("doc_id"), "doc_id")
-        .select("lang", _shares().alias("share"), (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("holdout"))
-    )
-    top = [1 - s for s in STEPS]
-    by_share = labelled.where(~F.col("holdout")).groupBy("lang").agg(
-        *[F.percentile_approx(F.col("share")[i], top, 10_000).alias(f"q{i}") for i in range(len(SHARES))]
+
+def _certified(labelled: DataFrame, limit: float, error: float) -> DataFrame:
+    """The strictest certified ``cutoff`` of each ``stratum`` that has one."""
+    shares = range(len(SHARES))
+    points = [0.5, *[1 - s for s in STEPS]]
+    by_share = labelled.where(~F.col("holdout")).groupBy("stratum").agg(
+        *[F.percentile_approx(F.col("share")[i], points, 10_000).alias(f"q{i}") for i in shares]
     )
-    proposed = by_share.select(
-        F.col("lang").alias("stratum"),
-        F.posexplode(F.arrays_zip(*[F.col(f"q{i}") for i in range(len(SHARES))])).alias("step", "q"),
-    ).select("stratum", "step", F.array(*[F.col(f"q.q{i}") for i in range(len(SHARES))]).alias("cutoff"))
-    above = F.exists(F.arrays_zip("share", "cutoff"), lambda x: x["share"] > x["cutoff"])
+    q = [F.col(f"q{i}") for i in shares]
+    sets = [F.array(*[x[0] + times * (x[1] - x[0]) for x in q]) for times in WIDER]
+    sets += [F.array(*[x[k + 1] for x in q]) for k in range(len(STEPS))]
+    proposed = by_share.select(F.col("stratum").alias("of"), F.posexplode(F.array(*sets)).alias("step", "cutoff"))
     tested = (
         labelled.where("holdout")
-        .groupBy("lang", "share")
+        .groupBy("stratum", "share")
         .count()
-        .join(F.broadcast(proposed), F.col("lang").eqNullSafe(F.col("stratum")))
+        .join(F.broadcast(proposed), F.col("stratum").eqNullSafe(F.col("of")))
         .groupBy("stratum", "step")
-        .agg(F.sum("count").alias("n"), F.sum(F.when(above, F.col("count")).otherwise(0)).alias("rejected"), F.first("cutoff").alias("cutoff"))
+        .agg(F.sum("count").alias("n"), F.sum(F.when(_above(), F.col("count")).otherwise(0)).alias("rejected"), F.first("cutoff").alias("cutoff"))
     )
-    # a few rows per language: counting them together is one small task
-    strata = F.size(F.collect_set(F.struct("stratum")).over(Window.partitionBy(F.lit(0))))
 
     @F.pandas_udf("double")
     def chance(n: pd.Series, rejected: pd.Series) -> pd.Series:
         return pd.Series([tail(int(a), int(b), limit) for a, b in zip(n, rejected)], dtype="float64")
 
-    allowed = F.lit(error) / (F.lit(len(STEPS)) * F.col("strata"))
+    failed = F.min(F.when(F.col("chance") > error, F.col("step")))
     return (
         tested.withColumn("chance", chance("n", "rejected"))
-        .withColumn("strata", strata)
-        .where(F.col("chance") <= allowed)
-        .groupBy(F.col("stratum").alias("lang"))
-        .agg(F.max_by("cutoff", "step").alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.coalesce(failed, F.lit(len(sets))).alias("passed"), F.array_sort(F.collect_list(F.struct("step", "cutoff"))).alias("sets"))
+        .where("passed > 0")
+        .select("stratum", F.col("sets")[F.col("passed") - 1]["cutoff"].alias("cutoff"))
+    )
+
+
+def cutoffs(measured: DataFrame, labels: DataFrame, limit: float = LIMIT, error: float = ERROR) -> DataFrame:
+    """Certified cutoffs per language: ``lang`` and ``cutoff`` (one per entry of ``SHARES``).
+
+    ``labels`` needs ``doc_id`` and ``quality``; a document with several labels is
+    good only if all say 1.
+    """
+    spark = measured.sparkSession
+    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    folder = new_folder(spark, "labelled-shares")
+    (
+        measured.where(~_base_failed())
+        .join(good.select("doc_id"), "doc_id")
+        .select(F.col("lang").alias("stratum"), _shares().alias("share"), (F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSE)) > 0).alias("holdout"))
+        .write.parquet(folder)
+    )
+    labelled = spark.read.parquet(folder)
+    allowed = error / (labelled.select("stratum").distinct().count() + 1)
+    folder = new_folder(spark, "language-cutoffs")
+    _certified(labelled, limit, allowed).write.parquet(folder)
+    own = spark.read.parquet(folder)
+
+    certain = own.select(F.col("stratum").alias("certain"), F.lit(True).alias("found"))
+    others = labelled.join(F.broadcast(certain), F.col("stratum").eqNullSafe(F.col("certain")), "left").where("found is null")
+    common = _certified(others.select(F.lit(0).alias("stratum"), "share", "holdout"), limit, allowed).select("cutoff")
+    shared = (
+        others.select("stratum", "share")
+        .crossJoin(F.broadcast(common))
+        .groupBy("stratum")
+        .agg(F.avg(_above().cast("int")).alias("rejected"), F.first("cutoff").alias("cutoff"))
+        .where(F.col("rejected") <= limit)
     )
+    return own.unionByName(shared.drop("rejected")).withColumnRenamed("stratum", "lang")
 
 
 def judge(measured: DataFrame, certified: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents."""
     rules = certified.select(F.col("lang").alias("stratum"), "cutoff")
     above = F.exists(F.arrays_zip(_shares().alias("share"), "cutoff"), lambda x: x["share"] > x["cutoff"])
-    # one row per language with hundreds of labels or more: small beside the labels
+    # one row per labelled language: small beside the labels
     joined = measured.withColumn("base_failed", _base_failed()).join(
         F.broadcast(rules), F.col("lang").eqNullSafe(F.col("stratum")), "left"
     )

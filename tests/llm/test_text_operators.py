@@ -218,6 +218,26 @@ def test_quality_rules_reject_junk_and_spare_good_texts(spark, empty):
     assert good.columns == documents.columns and good.count() == sum(kept.values())
 
 
+def test_languages_with_few_labels_share_certified_cutoffs(spark):
+    pick = random.Random(4)
+    rows, labels = [], []
+    for i in range(660):
+        # made-up words; 200 good texts in each of three languages are too few for one alone
+        words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(60)]
+        junk = i % 11 == 0
+        rows.append((i, ["de", "es", "fr"][i % 3], " ".join(w + "###" if junk else w for w in words)))
+        labels.append((i, int(not junk)))
+    # all good texts of this language have symbols, so the common cutoffs are not for it
+    rows += [(1000 + i, "xy", " ".join(f"<{w}>" for w in rows[i + 1][2].split())) for i in range(3)]
+    labels += [(1000 + i, 1) for i in range(3)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.rate_documents(documents, known).collect()}
+    assert not any(kept[i] for i in range(0, 660, 11))
+    assert sum(not kept[i] for i in range(660) if i % 11) <= 0.02 * 600
+    assert all(kept[1000 + i] for i in range(3))
+
+
 def test_binomial_tail_is_exact():
     from math import comb
 
