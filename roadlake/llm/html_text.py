@@ -7,7 +7,8 @@ have it, whether its text is always the same and how much of it is link text.
 Nodes with constant text belong to the template; the others are slots.
 
 The slot that holds the article is the page's ``article`` or ``main`` element, or
-else the smallest node with most of the varying text.  Within it, menus, forms,
+else the smallest node with most of the varying text.  It is chosen for each page
+among the nodes that the page has, as a host may use several layouts.  Within it, menus, forms,
 adverts, comments and the like are left out by their elements, names and share of
 links; what remains is the page's text.
 
@@ -219,8 +220,11 @@ def _constant(node: list, pages: int) -> bool:
     return node[PAGES] >= AGREE and 2 * node[PAGES] > pages and node[TEXT] != -1 and all(_constant(c, pages) for c in node[CHILDREN])
 
 
-def content(template: list) -> set[int]:
-    """Identities of the template's nodes whose text belongs to the article."""
+def content(template: list, page: dict[int, list]) -> set[int]:
+    """Identities of the template's nodes whose text belongs to the article of one page.
+
+    ``page`` has the page's own node for the identity of each template node it matches.
+    """
     pages = template[PAGES]
     varying = not _constant(template, pages)
 
@@ -233,26 +237,28 @@ def content(template: list) -> set[int]:
             return True
         return varying and chars > 0 and tag in ("div", "section", "ul", "ol", "table", "p", "header") and _constant(node, pages)
 
-    kept: dict[int, int] = {}
+    #: characters that pages with these nodes usually have there
+    kept: dict[int, float] = {}
 
-    def weigh(node: list, in_article: bool) -> int:
-        if outside(node, in_article):
+    def weigh(node: list, in_article: bool) -> float:
+        if id(node) not in page or outside(node, in_article):
             return 0
         inside = in_article or node[LABEL].split(" ")[0] in ("article", "main")
-        kept[id(node)] = node[CHARS] + sum(weigh(c, inside) for c in node[CHILDREN])
+        usual = node[CHARS] / node[PAGES] if page[id(node)][CHARS] else 0
+        kept[id(node)] = usual + sum(weigh(c, inside) for c in node[CHILDREN])
         return kept[id(node)]
 
     weigh(template, False)
 
     def named(node: list) -> list[list]:
-        if id(node) not in kept:
+        if not kept.get(id(node)):
             return []
         if node[LABEL].split(" ")[0] == "article" or (node[LABEL].split(" ")[0] == "main" and not any(map(named, node[CHILDREN]))):
             return [node]
         return [n for c in node[CHILDREN] for n in named(c)]
 
     roots = named(template)
-    if not sum(kept[id(r)] for r in roots):
+    if not roots:
         root = template
         while (inner := max(root[CHILDREN], key=lambda c: kept.get(id(c), 0), default=None)) is not None:
             if inner[LABEL].split(" ")[0] in ("p", "li", "pre") or kept.get(id(inner), 0) * 10 < kept.get(id(root), 0) * 7:
@@ -282,12 +288,12 @@ def main_text(html: str | None, template: list | None = None) -> str:
         template = json.loads(json.dumps(tree))
     known: dict = {}
     match(template, tree, known)
-    chosen, inside, pending = content(template), set(), [(template, tree)]
+    matched, pending = {}, [(template, tree)]
     while pending:
         one, other = pending.pop()
-        if id(one) in chosen:
-            inside.add(id(other))
+        matched[id(one)] = other
         pending += [(one[CHILDREN][a], other[CHILDREN][b]) for a, b in known[id(one), id(other)]]
+    inside = {id(matched[k]) for k in content(template, matched)}
     blocks, block = [], []
     for element, text in [*page.pieces, (0, None)]:
         if text is None:

@@ -57,6 +57,22 @@ def test_pages_without_article_elements(spark):
     assert (got[20], got[21], got[22], got[23]) == ("", "", "plain <text>", "deep")
 
 
+def texts_of_host(pages):
+    template = html_text.Page(pages[0]).tree()[0]
+    for html in pages[1:]:
+        template = html_text.merge(template, html_text.Page(html).tree()[0])
+    return [html_text.main_text(html, template) for html in pages]
+
+
+@pytest.mark.parametrize("usual", ["article", "div class=story"])
+def test_every_layout_of_a_host_keeps_its_text(usual):
+    # Made-up pages: most use one layout, two of them another.
+    bodies = [f"Body {i} " + f"word{i} " * 30 for i in range(12)]
+    pages = [f"<nav>Home</nav><{usual}><p>{b}</p></{usual.split()[0]}>" for b in bodies[:10]]
+    pages += [f"<nav>Home</nav><div id=plain><p>{b}</p></div>" for b in bodies[10:]]
+    assert texts_of_host(pages) == [b.strip() for b in bodies]
+
+
 def test_tree_matching_counts_common_nodes():
     one = html_text.Page("<div><p>a</p><ul><li>b</ul></div>").tree()[0]
     other = html_text.Page("<div><h1>t</h1><p>a</p><ul><li>c</ul></div>").tree()[0]
