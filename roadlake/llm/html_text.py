@@ -40,12 +40,18 @@ INLINE = frozenset(
 ENDS_P = frozenset(
     "address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
-#: Words in a class, id or role that name something beside the article.
+#: Classes, ids and roles of things beside the article, also as the last word of a longer name.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "discussion disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice notices notification pagination pager popup promo "
     "promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those for what readers write, which may be longer than the article.
+REPLIES = frozenset("comment comments discussion disqus replies reply respond".split())
+#: Last words that only say which part of the named thing an element is.
+PARTS = frozenset("area block body bottom box container content inner item items left list outer right section top wrap wrapper".split())
+#: First words of names that tell a state of the page, as in "has-sidebar".
+STATES = frozenset("has hide is no not with without".split())
 #: Nesting kept in a tree; deeper elements count as part of the last one.
 DEPTH = 48
 #: Pages that must agree before constant text counts as template.
@@ -110,7 +116,8 @@ class Page:
             self.pieces.append((stack[-1], None))
         if tag in VOID or len(stack) > DEPTH:
             return
-        names = sorted({w for m in _NAME.finditer(attributes) for w in _WORDS.findall((m[2] or m[3] or m[4] or "").lower())}) if attributes else []
+        given = [n for m in _NAME.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
+        names = sorted({"-".join(_WORDS.findall(n)) for n in given} - {""})
         self.tags.append(tag)
         self.labels.append(" ".join([tag, *names]))
         self.parents.append(stack[-1])
@@ -205,9 +212,12 @@ def merge(template: list, tree: list) -> list:
     return template
 
 
-def _beside(node: list) -> bool:
-    tag, *names = node[LABEL].split(" ")
-    return tag in HIDDEN or not BESIDE.isdisjoint(names)
+def _beside(name: str) -> str | None:
+    """The word by which a class, id or role names something beside the article."""
+    words = name.split("-")
+    while len(words) > 1 and words[-1] in PARTS:
+        words.pop()
+    return words[-1] if words[-1] in BESIDE and words[0] not in STATES else None
 
 
 def _totals(node: list) -> tuple[int, int]:
@@ -227,11 +237,31 @@ def content(template: list, page: dict[int, list]) -> set[int]:
     """
     pages = template[PAGES]
     varying = not _constant(template, pages)
+    #: varying characters of the page in and below a node, and the article and main elements with any
+    held: dict[int, tuple[float, int]] = {}
 
-    def outside(node: list, in_article: bool) -> bool:
+    def hold(node: list) -> tuple[float, int]:
         tag = node[LABEL].split(" ")[0]
-        if _beside(node) or (tag == "header" and not in_article):
+        if id(node) not in page or tag in HIDDEN:
+            return 0, 0
+        below = [hold(c) for c in node[CHILDREN]]
+        same = node[PAGES] >= AGREE and node[TEXT] != -1
+        chars = (0 if same else page[id(node)][CHARS]) + sum(b[0] for b in below)
+        held[id(node)] = chars, sum(b[1] for b in below) + (chars > 0 and tag in ("article", "main"))
+        return held[id(node)]
+
+    most, works = hold(template)
+
+    def outside(node: list, in_article: bool) -> bool:
+        tag, *names = node[LABEL].split(" ")
+        if tag in HIDDEN or (tag == "header" and not in_article):
             return True
+        found = {_beside(n) for n in names} - {None}
+        if found and tag not in ("article", "main"):
+            # a name alone does not rule out what holds the article
+            chars, inside = held[id(node)]
+            if chars <= (0.5 if REPLIES.isdisjoint(found) else 0.9) * most or inside < works:
+                return True
         chars, linked = _totals(node)
         if tag not in ("p", "article", "main", "html", "h1") and chars and linked > 0.6 * chars:
             return True

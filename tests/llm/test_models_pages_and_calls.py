@@ -73,6 +73,19 @@ def test_every_layout_of_a_host_keeps_its_text(usual):
     assert texts_of_host(pages) == [b.strip() for b in bodies]
 
 
+def test_names_that_only_mention_something_beside_the_article():
+    # Made-up pages: the wrapper and the article have names with words such as "sidebar".
+    story = [f"Story {i} " + f"word{i} " * 30 for i in range(6)]
+    beside = "<div class='site-footer'><p>Late {0}</p></div><div id=comments-area><p>Nice {0}</p></div>"
+    for wrapper, article in [("has-sidebar", "no-comments"), ("social-policy", "post"), ("page-sidebar", "promo")]:
+        for tag in ("article", "div"):
+            pages = [f"<div class='{wrapper}'><{tag} class='{article if tag == 'article' else 'text'}'><p>{s}</p></{tag}></div>{beside.format(i)}" for i, s in enumerate(story)]
+            assert texts_of_host(pages) == [s.strip() for s in story]
+    # comments may be longer than the text
+    pages = [f"<div class=text><p>{s}</p></div><div class=comments>{f'<article><p>Nice {i}</p></article>' * 60}</div>" for i, s in enumerate(story)]
+    assert texts_of_host(pages) == [s.strip() for s in story]
+
+
 def test_tree_matching_counts_common_nodes():
     one = html_text.Page("<div><p>a</p><ul><li>b</ul></div>").tree()[0]
     other = html_text.Page("<div><h1>t</h1><p>a</p><ul><li>c</ul></div>").tree()[0]
