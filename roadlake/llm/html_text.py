@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -72,12 +73,14 @@ class Page:
         self.tags, self.labels, self.parents = ["html"], ["html"], [-1]
         #: (element, text), or (element, None) where a block begins or ends
         self.pieces: list[tuple[int, str | None]] = []
-        stack, at = [0], 0
+        #: open elements as (element, tag), where those below ``DEPTH`` share the last element, and their number by tag
+        stack, at = [(0, "html")], 0
+        self.open: Counter[str] = Counter()
         for token in _TOKEN.finditer(html):
             if token.start() < at:
                 continue
             if token.start() > at:
-                self.pieces.append((stack[-1], html[at : token.start()]))
+                self.pieces.append((stack[-1][0], html[at : token.start()]))
             at = token.end()
             tag = token[2]
             if tag is None:
@@ -86,53 +89,63 @@ class Page:
             if token[1]:
                 self._close(stack, tag)
             elif tag == "br":
-                self.pieces.append((stack[-1], " "))
+                self.pieces.append((stack[-1][0], " "))
             elif tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             elif tag not in ("html", "body"):
                 self._open(stack, tag, token[3])
         if at < len(html):
-            self.pieces.append((stack[-1], html[at:]))
+            self.pieces.append((stack[-1][0], html[at:]))
 
-    def _open(self, stack: list[int], tag: str, attributes: str) -> None:
-        if tag in ENDS_P:
+    def _open(self, stack: list[tuple[int, str]], tag: str, attributes: str) -> None:
+        if tag in ENDS_P and self.open["p"]:
             for depth in range(len(stack) - 1, 0, -1):
-                open_tag = self.tags[stack[depth]]
+                open_tag = stack[depth][1]
                 if open_tag == "p":
-                    del stack[depth:]
+                    self._end(stack, depth)
                     break
                 if open_tag not in INLINE:
                     break
-        elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+        elif tag in ("li", "dt", "dd", "tr", "td", "th", "option") and self.open[tag]:
             for depth in range(len(stack) - 1, 0, -1):
-                open_tag = self.tags[stack[depth]]
+                open_tag = stack[depth][1]
                 if open_tag == tag:
-                    del stack[depth:]
+                    self._end(stack, depth)
                     break
                 if open_tag in ("ul", "ol", "dl", "table", "select", "tr") and tag != "tr":
                     break
         if tag not in INLINE:
-            self.pieces.append((stack[-1], None))
-        if tag in VOID or len(stack) > DEPTH:
+            self.pieces.append((stack[-1][0], None))
+        if tag in VOID:
+            return
+        self.open[tag] += 1
+        if len(stack) > DEPTH:
+            stack.append((stack[-1][0], tag))
             return
         given = [n for m in _NAME.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
         names = sorted({"-".join(_WORDS.findall(n)) for n in given} - {""})
         self.tags.append(tag)
         self.labels.append(" ".join([tag, *names]))
-        self.parents.append(stack[-1])
-        stack.append(len(self.tags) - 1)
+        self.parents.append(stack[-1][0])
+        stack.append((len(self.tags) - 1, tag))
 
-    def _close(self, stack: list[int], tag: str) -> None:
+    def _close(self, stack: list[tuple[int, str]], tag: str) -> None:
         if tag not in INLINE:
-            self.pieces.append((stack[-1], None))
+            self.pieces.append((stack[-1][0], None))
+        if not self.open[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
-            if self.tags[stack[depth]] == tag:
-                del stack[depth:]
+            if stack[depth][1] == tag:
+                self._end(stack, depth)
                 return
-            if tag in INLINE and self.tags[stack[depth]] not in INLINE:
+            if tag in INLINE and stack[depth][1] not in INLINE:
                 return
 
+    def _end(self, stack: list[tuple[int, str]], depth: int) -> None:
+        self.open.subtract(tag for _, tag in stack[depth:])
+        del stack[depth:]
+
     def tree(self) -> tuple[list, list[list]]:
         """The page as a tree of its block elements, and each element's node.
 

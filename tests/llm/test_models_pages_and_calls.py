@@ -86,6 +86,12 @@ def test_names_that_only_mention_something_beside_the_article():
     assert texts_of_host(pages) == [s.strip() for s in story]
 
 
+def test_end_tags_of_very_deep_elements_close_only_these():
+    # Made-up page: 60 nested elements inside the article, then more of its text.
+    html = f"<div><article><p>First</p>{'<div>' * 60}<p>Deep{'</div>' * 60}<p>Last</p></article></div><p>Outside</p>"
+    assert html_text.main_text(html) == "First\nDeep\nLast"
+
+
 def test_tree_matching_counts_common_nodes():
     one = html_text.Page("<div><p>a</p><ul><li>b</ul></div>").tree()[0]
     other = html_text.Page("<div><h1>t</h1><p>a</p><ul><li>c</ul></div>").tree()[0]
