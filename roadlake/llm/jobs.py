@@ -9,6 +9,7 @@ from roadlake.llm import (
     byte_pairs,
     decontamination,
     html_text,
+    importance,
     languages,
     near_duplicates,
     quality_network,
@@ -104,3 +105,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page and its length."""
     pages = html_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the tenth drawn for it."""
+    documents, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    ranked = importance.rank_documents(importance.weigh_documents(documents, target))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")

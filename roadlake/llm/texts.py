@@ -75,12 +75,15 @@ def loads(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) + 1,), "<u8", buffer=padded.data, strides=(1,))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the index of each row's first word (one more at the end)."""
+def split_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = GAPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the index of each row's first word (one more at the end).
+
+    ``gaps`` marks the bytes that separate words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    solid = ~GAPS[data]
+    solid = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.empty(len(data), bool)
