@@ -17,8 +17,10 @@ from roadlake.llm import (
     repeated_bytes,
     repeated_passages,
     spans,
+    web_archives,
 )
 from roadlake.sources.tables import read_table
+from roadlake.workspace import new_folder
 
 
 def _digest(text: Column) -> Column:
@@ -112,3 +114,18 @@ def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     ranked = importance.rank_documents(importance.weigh_documents(documents, target))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's capture, read back from the archives that hold them."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    files = web_archives.write_archives(pages, new_folder(spark, "web-archives"))
+    captures = web_archives.assemble(web_archives.read_archives(files))
+    notes = F.str_to_map(F.col("metadata")[0]["text"], F.lit("\r\n"), F.lit(": "))
+    return captures.select(
+        notes["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        notes["original-page-id"].cast("long").alias("refers_to"),
+    )
