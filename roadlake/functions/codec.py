@@ -11,6 +11,9 @@ UTC text with microseconds, so that decoding a message gives its row back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,9 +30,12 @@ from pyspark.sql.types import (
 DECODE_OPTIONS = {"allowSingleQuotes": "false"}
 
 # Follows a message in the array it is parsed in; text after the object displaces it.
-_END = "~"
+# No message can have a field of this name, as every process picks its own.
+_END = f"end-{uuid4().hex}"
 
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+# A position that is sent as text instead of as an array.
+_POSITION_TEXT = r'"location"\s*:\s*"'
 _NUMBER_TYPE = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 # Options for to_json: keep NULL fields, write zone-less UTC microsecond times.
@@ -73,25 +79,40 @@ def parse_value(value: Column, schema: StructType) -> Column:
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _iso_time(text: Column) -> Column:
+    """Timestamp of a full ISO date-time; one without a zone is UTC."""
+    # nearly all times have this form already
+    usual = F.length(text).between(19, 26) & (F.substring(text, 17, 1) == ":") & ~F.substring(text, 20, 7).rlike(r"[^.\d]")
+    # seconds may be missing, and offsets may come without a colon or without minutes
+    full = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    shifted = F.regexp_replace(F.regexp_replace(full, r"(?<=:.{2,12})([+-]\d{2})\z", "$1:00"), r"([+-]\d{2})(\d{2})\z", "$1:$2")
+    zoned = F.when(usual | ~text.rlike(r"(Z|:.*[+-].*)\z"), F.concat(F.when(usual, text).otherwise(full), F.lit("Z"))).otherwise(shifted)
+    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+
+
 def _event_time(value: Column) -> Column:
     """Timestamp of a JSON time: epoch seconds or a full ISO date-time."""
     kind = F.schema_of_variant(value)
     seconds = F.try_variant_get(value, "$", "decimal(24,6)")
-    text = F.try_variant_get(value, "$", "string")
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(kind.rlike(_NUMBER_TYPE), F.timestamp_micros((seconds * 1_000_000).try_cast("bigint"))).when(
-        (kind == "STRING") & text.rlike(_ISO_TIME), zoned.try_cast("timestamp")
+    return F.when(kind == "STRING", _once(F.try_variant_get(value, "$", "string"), _iso_time)).when(
+        kind.rlike(_NUMBER_TYPE), F.timestamp_micros((seconds * 1_000_000).try_cast("bigint"))
     )
 
 
-def record_field(record: Column, name: str) -> Column:
-    """One field of a parsed record; a position array keeps its compact JSON text
-    with numbers in shortest form, other text stays as it is."""
+def record_field(record: Column, name: str, value: Column) -> Column:
+    """One field of the record parsed from the message ``value``; a position array keeps
+    its compact JSON text with numbers in shortest form, other text stays as it is."""
     field = record[name]
     if name == "timestamp":
         return _event_time(field)
     if name == "location":
-        return F.when(field.startswith("["), json_number_text(field)).otherwise(field)
+        spelled = field.startswith("[") & field.contains("E") & ~value.cast("string").rlike(_POSITION_TEXT)
+        return F.when(spelled, json_number_text(field)).otherwise(field)
     return field
 
 
@@ -102,7 +123,7 @@ def decode_value(value: Column, schema: StructType) -> Column:
     however many fields are used.
     """
     record = parse_value(value, schema)
-    return F.struct(*[record_field(record, f.name).alias(f.name) for f in schema.fields])
+    return F.struct(*[record_field(record, f.name, value).alias(f.name) for f in schema.fields])
 
 
 def decode_fields(value: Column, schema: StructType, names: list[str] | None = None) -> list[Column]:
@@ -110,7 +131,7 @@ def decode_fields(value: Column, schema: StructType, names: list[str] | None = N
     if names is not None:
         schema = StructType([f for f in schema.fields if f.name in set(names)])
     record = parse_value(value, schema)
-    return [record_field(record, f.name).alias(f.name) for f in schema.fields]
+    return [record_field(record, f.name, value).alias(f.name) for f in schema.fields]
 
 
 def decode_records(
@@ -119,17 +140,18 @@ def decode_records(
     """``df`` with ``keep`` columns and the decoded record's fields, each
     message parsed once.
 
-    The parsed record is materialised as one column first and its fields are
-    taken from that column (Spark does not merge projections when that would
-    repeat an expensive expression), so the JSON is parsed once per message.
-    Passing ``names`` parses only those fields.
+    The fields leave a generator.  A later filter on one of them cannot move below it,
+    where it would decode the message again.  Passing ``names`` decodes only those fields.
     """
     keep = list(keep or [])
     if names is not None:
         schema = StructType([f for f in schema.fields if f.name in set(names)])
-    parsed = df.select(*keep, parse_value(F.col(value), schema).alias("_record"))
-    fields = [record_field(F.col("_record"), f.name).alias(f.name) for f in schema.fields]
-    return parsed.select(*[c for c in parsed.columns if c != "_record"], *fields)
+    message = F.col(value)
+
+    def decoded(record: Column) -> Column:
+        return F.struct(*(record_field(record, f.name, message).alias(f.name) for f in schema.fields))
+
+    return df.select(*keep, F.inline(F.transform(F.array(parse_value(message, schema)), decoded)))
 
 
 def encode_value(columns: list[str], schema: StructType | None = None) -> Column:

@@ -6,6 +6,9 @@ same code runs on a laptop and on a cluster's shared storage.
 
 from __future__ import annotations
 
+import time
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +46,12 @@ def total_bytes(spark: SparkSession, uri: str) -> int:
     return total
 
 
+def age_seconds(spark: SparkSession, uri: str) -> float:
+    """Seconds since a file was last written."""
+    fs, path = _fs_and_path(spark, uri)
+    return time.time() - fs.getFileStatus(path).getModificationTime() / 1000
+
+
 def mkdirs(spark: SparkSession, uri: str) -> None:
     fs, path = _fs_and_path(spark, uri)
     fs.mkdirs(path)
@@ -70,18 +79,36 @@ def read_text(spark: SparkSession, uri: str) -> str | None:
         stream.close()
 
 
-def replace(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a file over another one; readers find the old or the new one at any time."""
-    sc = spark.sparkContext
-    hadoop = sc._jvm.org.apache.hadoop.fs
-    source = hadoop.Path(src)
-    context = hadoop.FileContext.getFileContext(source.toUri(), sc._jsc.hadoopConfiguration())
-    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context.rename(source, hadoop.Path(dst), options)
+def create_text(spark: SparkSession, uri: str, text: str) -> bool:
+    """Write a small new text file in one put; False if the file is there already."""
+    fs, path = _fs_and_path(spark, uri)
+    try:
+        out = fs.create(path, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+#: Folders that this process has written.
+_made: set[str] = set()
+
+
+def note_made(uri: str) -> None:
+    """Remember a folder that the caller is about to create, so that it may be deleted again."""
+    _made.add(uri)
 
 
-def delete_created(spark: SparkSession, uri: str) -> None:
-    """Recursively delete a folder this process created earlier in the same run."""
+def delete_made(spark: SparkSession, uri: str) -> bool:
+    """Delete a folder if this process made it; others stay, and the result is False."""
+    if uri not in _made:
+        return False
     fs, path = _fs_and_path(spark, uri)
     fs.delete(path, True)
+    _made.discard(uri)
+    return True

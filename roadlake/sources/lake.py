@@ -1,13 +1,15 @@
-"""The feed lake: one Parquet folder and one checkpoint per feed under a root.
+"""The feed lake: one folder and one checkpoint per feed under a root.
 
-``<root>/data/<feed>`` holds a feed's files and ``<root>/checkpoints/<feed>``
-its streaming progress.  The root is any Hadoop file-system URI (``s3a://``,
-``hdfs://``, ``file:``); credentials come from the cluster's provider chain.
+``<root>/data/<feed>`` holds a feed and ``<root>/checkpoints/<feed>`` its streaming
+progress.  The root is any Hadoop file-system URI (``s3a://``, ``hdfs://``, ``file:``);
+credentials come from the cluster's provider chain.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +17,52 @@ from pyspark.sql import functions as F
 from roadlake.feeds import FEEDS, Feed
 from roadlake.sources import fs, versioned
 
+#: Ingest batches whose commits share a folder, so that old ones need not be listed.
+_GROUP = 1000
+#: Begins the names of parts that hold rows of another table, as they were there.
+IMPORTED = "import-"
+
 
 class CheckpointMissingError(RuntimeError):
-    """An output folder has committed batches but its checkpoint is gone."""
+    """A feed has committed batches but its checkpoint is gone."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows that were written together: their first and last UTC day (ISO text, None if
+    unknown), and whether they fill files of the target size."""
+
+    first: str | None = None
+    last: str | None = None
+    full: bool = False
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a feed consists of at one instant."""
+
+    number: int = 0
+    #: Last ingest batch whose rows are in ``parts``.
+    settled: int = -1
+    parts: dict[str, Part] = field(default_factory=dict)
+    #: Later ingest batches and the names of their parts.
+    batches: dict[int, str] = field(default_factory=dict)
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.parts, *self.batches.values()]
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Feed storage: an append-only ingest folder per feed plus, after a
-    rewrite, a published version holding a compacted base.
-
-    ``<root>/data/<feed>/live`` is the ingest's file-sink folder; it is only
-    ever appended to.  A rewrite (compaction, retention purge) publishes
-    ``<root>/data/<feed>/v-.../`` with ``base`` (the rewritten rows) and
-    ``ABSORBED`` (the ingest files the base replaces).  Readers read the base
-    and the ingest files not absorbed, so a rewrite never stops or confuses
-    the ingest, and a reader sees the feed before or after a rewrite, never a
-    mix.
+    """Feed storage that can be rewritten while the ingest goes on.
+
+    A feed's rows lie in ``<root>/data/<feed>/rows/part=<name>``, and a part never changes.
+    The ingest adds one part for each micro-batch and commits it with a marker.  Maintenance
+    merges parts or drops rows: it writes new parts for what it changes, then publishes the
+    list of valid ones, with the last batch that they cover.  Readers take the newest list
+    and the batches after it, so they see a feed before or after a rewrite, never a mix.
+    The ingest and one maintenance run never write the same file.
     """
 
     root: str
@@ -39,113 +70,131 @@ class Lake:
     def home(self, feed: Feed | str) -> str:
         return f"{self.root.rstrip('/')}/data/{_name(feed)}"
 
-    def live_path(self, feed: Feed | str) -> str:
-        """The folder the feed's ingest appends to."""
-        return f"{self.home(feed)}/live"
-
-    def data_path(self, feed: Feed | str, spark: SparkSession | None = None) -> str:
-        return self.live_path(feed)
+    def part_path(self, feed: Feed | str, name: str) -> str:
+        return f"{self.home(feed)}/rows/part={name}"
 
     def checkpoint_path(self, feed: Feed | str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{_name(feed)}"
 
-    def read_live(self, spark: SparkSession, feed: Feed) -> DataFrame | None:
-        """The committed files of the ingest folder, listed once now."""
-        path = self.live_path(feed)
-        if not fs.exists(spark, path):
-            return None
-        return spark.read.schema(feed.schema).parquet(path)
+    def snapshot(self, spark: SparkSession, feed: Feed | str) -> Snapshot:
+        number, text = versioned.read_pointer(spark, self.home(feed))
+        listed = json.loads(text) if text else {"settled": -1, "parts": {}}
+        settled = listed["settled"]
+        batches: dict[int, str] = {}
+        commits = f"{self.home(feed)}/commits"
+        for group, _ in fs.list_children(spark, commits):
+            if int(group) >= (settled + 1) // _GROUP:
+                for name, _ in fs.list_children(spark, f"{commits}/{group}"):
+                    batch = int(name.split("-")[1])
+                    if batch > settled:
+                        batches[batch] = name
+        parts = {name: Part(*values) for name, values in listed["parts"].items()}
+        return Snapshot(number, settled, parts, dict(sorted(batches.items())))
+
+    def publish(self, spark: SparkSession, feed: Feed | str, based_on: Snapshot, parts: dict[str, Part], settled: int) -> None:
+        """Replace the list of parts; fails if another one was published since ``based_on``."""
+        listed = {"settled": settled, "parts": {n: [p.first, p.last, p.full] for n, p in parts.items()}}
+        versioned.put_pointer(spark, self.home(feed), json.dumps(listed), based_on.number)
+
+    def store_batch(self, spark: SparkSession, feed: Feed, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch to a feed.  One that was committed before is left as it is."""
+        known = self.snapshot(spark, feed)
+        if batch_id <= known.settled or batch_id in known.batches:
+            return
+        name = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        fs.note_made(self.part_path(feed, name))
+        rows.select(*feed.columns).write.mode("errorifexists").parquet(self.part_path(feed, name))
+        fs.create_text(spark, f"{self.home(feed)}/commits/{batch_id // _GROUP:09d}/{name}", "")
+
+    def import_rows(self, spark: SparkSession, feed: Feed, rows: DataFrame) -> None:
+        """Add the rows of an existing table to a feed."""
+        known = self.snapshot(spark, feed)
+        name = f"{IMPORTED}{uuid.uuid4().hex[:12]}"
+        fs.note_made(self.part_path(feed, name))
+        rows.select(*feed.columns).write.mode("errorifexists").parquet(self.part_path(feed, name))
+        self.publish(spark, feed, known, {**known.parts, name: Part()}, known.settled)
+
+    def read_parts(self, spark: SparkSession, feed: Feed, names: list[str]) -> DataFrame:
+        if not names:
+            return spark.createDataFrame([], feed.schema)
+        return spark.read.schema(feed.schema).parquet(*(self.part_path(feed, n) for n in names))
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """A feed's stored rows: the published base, if any, plus the ingested
-        files it has not absorbed; declared schema even when empty."""
-        return self.snapshot(spark, feed)[0]
+        """A feed's stored rows now, with the declared schema even when empty."""
+        return self.read_parts(spark, feed, self.snapshot(spark, feed).names)
 
-    def snapshot(self, spark: SparkSession, feed: Feed) -> tuple[DataFrame, list[str], str | None]:
-        """``(rows, committed ingest files, current version)`` read at one instant.
+    def register(self, spark: SparkSession, feeds: list[Feed] | None = None, database: str = "default") -> list[str]:
+        """Expose each feed to SQL under its name, for all sessions that share the catalog.
 
-        Only file names pass through the driver (as in Spark's own file index);
-        the rows are read by the executors from the base and the fresh files.
-        """
-        version = versioned.current(spark, self.home(feed))
-        live = self.read_live(spark, feed)
-        committed = sorted(live.inputFiles()) if live is not None else []
-        absorbed = set(absorbed_files(spark, version)) if version else set()
-        fresh = [f for f in committed if f not in absorbed]
-        parts = []
-        if version is not None:
-            parts.append(spark.read.schema(feed.schema).parquet(f"{version}/base"))
-        if fresh:
-            parts.append(spark.read.schema(feed.schema).parquet(*fresh))
-        if not parts:
-            return spark.createDataFrame([], feed.schema), committed, version
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return rows, committed, version
-
-    def register(self, spark: SparkSession, feeds: list[Feed] | None = None) -> list[str]:
-        """Expose each feed's current rows to SQL as a view named after the feed.
-
-        A view over :meth:`read` covers the published base and the newer
-        ingest files; call again after an ingest or a rewrite to see them.
+        The catalog keeps a view over the feed's folder that selects its valid parts.  It is
+        replaced in one step, so a query sees the feed before or after a change.  Call this
+        after each ingest or rewrite; returns the qualified names.
         """
         names = []
         for feed in feeds or list(FEEDS.values()):
-            self.read(spark, feed).createOrReplaceTempView(feed.name)
-            names.append(feed.name)
+            # a part without rows gives the folder its columns while a feed is empty
+            if not fs.exists(spark, self.part_path(feed, "none")):
+                spark.createDataFrame([], feed.schema).write.mode("ignore").parquet(self.part_path(feed, "none"))
+            qualified = f"spark_catalog.{database}.{feed.name}"
+            _drop_external_table(spark, qualified)
+            columns = ", ".join(f"`{c}`" for c in feed.columns)
+            parts = ", ".join(f"'{n}'" for n in ["none", *self.snapshot(spark, feed).names])
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} "
+                f"FROM parquet.`{self.home(feed)}/rows` WHERE part IN ({parts})"
+            )
+            names.append(qualified)
         return names
 
     def feeds_present(self, spark: SparkSession) -> list[str]:
         """Feed folders found under ``<root>/data``."""
         return [n for n, is_dir in fs.list_children(spark, f"{self.root.rstrip('/')}/data") if is_dir and n in FEEDS]
 
+    def guard_checkpoint(self, spark: SparkSession, feed: Feed) -> None:
+        """Refuse to ingest into a feed that has committed batches but no checkpoint.
 
-def absorbed_files(spark: SparkSession, version: str) -> list[str]:
-    """The ingest files a published version's base replaces."""
-    text = fs.read_text(spark, f"{version}/ABSORBED")
-    return [line for line in (text or "").splitlines() if line]
+        A fresh checkpoint would number its batches from 0 again, and these would be taken
+        for batches that are stored already: rows would be lost silently.
+        """
+        known = self.snapshot(spark, feed)
+        if (known.batches or known.settled >= 0) and not has_checkpoint(spark, self.checkpoint_path(feed)):
+            raise CheckpointMissingError(
+                f"{self.home(feed)} has committed batches but checkpoint {self.checkpoint_path(feed)} is missing; "
+                "restore the checkpoint or ingest into a new root"
+            )
 
 
 def _name(feed: Feed | str) -> str:
     return feed if isinstance(feed, str) else feed.name
 
 
-def has_commits(spark: SparkSession, output: str) -> bool:
-    """Whether a file-sink output folder holds committed batches."""
-    return any(not n.startswith(".") for n, _ in fs.list_children(spark, f"{output.rstrip('/')}/_spark_metadata"))
-
-
 def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a query has planned a batch there; it may have died before committing one."""
     return any(not n.startswith(".") for n, _ in fs.list_children(spark, f"{checkpoint.rstrip('/')}/offsets"))
 
 
-def guard_output(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Refuse to start a query whose output has commits but whose checkpoint is gone.
-
-    A fresh checkpoint would restart the file sink's batch numbering, and the
-    sink would then skip the new batches as already committed: rows would be
-    lost silently.
-    """
-    if has_commits(spark, output) and not has_checkpoint(spark, checkpoint):
-        raise CheckpointMissingError(
-            f"{output} has committed batches but checkpoint {checkpoint} is missing; "
-            "restore the checkpoint or write to a new output folder"
-        )
+def _drop_external_table(spark: SparkSession, qualified: str) -> None:
+    """Free a name that an external table holds; a managed table is reported, not dropped."""
+    if not spark.catalog.tableExists(qualified):
+        return
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Type").first()
+    kind = kind["data_type"].strip().upper() if kind else ""
+    if kind == "MANAGED":
+        raise RuntimeError(f"{qualified} is a managed table; not replacing it")
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {qualified}")
 
 
 def register_tables(
     spark: SparkSession, folder: str, database: str = "default", feeds: list[str] | None = None
 ) -> list[str]:
-    """Expose each feed folder under ``folder`` as an external Parquet table.
-
-    A child named ``<feed>`` or ``<feed>.parquet`` is registered as table
-    ``<feed>`` with the feed's declared schema, so an empty feed is queryable.
-    A feed that an ingest writes is registered with its ingest folder; after a
-    rewrite a view over the published base and the newer files takes the table's
-    place, to be registered again after the next one.
-    Existing external tables of the same name are replaced; a managed table of
-    that name is left alone and reported as an error.  Returns the qualified
-    table names.
+    """Expose each feed folder under ``folder`` to SQL under the feed's name.
+
+    A child named ``<feed>`` or ``<feed>.parquet`` becomes an external Parquet table with
+    the feed's declared schema, so an empty feed is queryable.  A feed that a lake's ingest
+    writes is registered by :meth:`Lake.register`.  Existing external tables and views of
+    the same name are replaced; a managed table of that name is left alone and reported as
+    an error.  Returns the qualified table names.
     """
     wanted = set(feeds or FEEDS)
     found = {}
@@ -155,18 +204,12 @@ def register_tables(
             found[name] = f"{folder.rstrip('/')}/{child}"
     names = []
     for name, path in sorted(found.items()):
-        qualified = f"spark_catalog.{database}.{name}"
-        if versioned.current(spark, path) is not None:
-            Lake(folder.rstrip("/").removesuffix("/data")).read(spark, FEEDS[name]).createOrReplaceTempView(name)
-            names.append(name)
+        if fs.exists(spark, f"{path}/rows"):
+            names += Lake(folder.rstrip("/").removesuffix("/data")).register(spark, [FEEDS[name]], database)
             continue
-        if fs.exists(spark, f"{path}/live"):
-            path = f"{path}/live"
-        if spark.catalog.tableExists(qualified):
-            kind = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Type").collect()
-            if kind and kind[0]["data_type"].strip().upper() == "MANAGED":
-                raise RuntimeError(f"{qualified} is a managed table; not replacing it")
-            spark.sql(f"DROP TABLE {qualified}")
+        qualified = f"spark_catalog.{database}.{name}"
+        _drop_external_table(spark, qualified)
+        spark.sql(f"DROP VIEW IF EXISTS {qualified}")
         spark.catalog.createTable(qualified, path=path, source="parquet", schema=FEEDS[name].schema)
         names.append(qualified)
     return names

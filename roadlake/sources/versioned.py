@@ -1,10 +1,10 @@
 """Tables replaced atomically for readers: versioned folders behind a pointer.
 
-A table at ``<root>`` keeps each version in ``<root>/v-<stamp>-<id>`` and names
-the current one in ``<root>/_CURRENT``.  A rewrite writes a complete new
-version first and then replaces the pointer (one small-file write), so a
-reader resolves either the old version or the new one, never a mix.  Old
-versions stay until an operator removes them, so queries already reading them
+A table at ``<root>`` keeps each version in a folder of its own.  To publish one, a
+small new file is put under ``<root>/_pointers``, numbered one higher than the last.
+Readers take the highest complete one, so they resolve either the old version or the
+new one, never a mix and never nothing.  No file is renamed or overwritten, so this
+holds on object stores as well.  Old versions stay, so queries already reading them
 finish undisturbed.
 """
 
@@ -18,25 +18,54 @@ from pyspark.sql.types import StructType
 
 from roadlake.sources import fs
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
+#: Last line of a complete pointer.
+_END = "end"
+#: Age at which a pointer that is still incomplete belongs to a writer that has died.
+ABANDONED_SECONDS = 60
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another writer has published since the state that a change is based on."""
 
 
 def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_pointer(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and text of the newest complete pointer; 0 and None before the first."""
+    folder = f"{root.rstrip('/')}/{POINTERS}"
+    names = sorted((n for n, _ in fs.list_children(spark, folder) if n.isdigit()), reverse=True)
+    for name in names:
+        text = _complete(spark, f"{folder}/{name}")
+        if text is not None:
+            return int(name), text
+    return 0, None
+
+
+def _complete(spark: SparkSession, pointer: str) -> str | None:
+    text, _, end = (fs.read_text(spark, pointer) or "").rpartition("\n")
+    return text if end == _END else None
+
+
+def put_pointer(spark: SparkSession, root: str, text: str, after: int) -> None:
+    """Publish ``text`` as the pointer that follows number ``after``; fails if there is one."""
+    number = after + 1
+    while not fs.create_text(spark, name := f"{root.rstrip('/')}/{POINTERS}/{number:012d}", f"{text}\n{_END}"):
+        if _complete(spark, name) is not None or fs.age_seconds(spark, name) < ABANDONED_SECONDS:
+            raise ConcurrentChangeError(f"{name} was published by another writer")
+        number += 1
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     """The current version folder of the table at ``root``, if any."""
-    text = fs.read_text(spark, f"{root.rstrip('/')}/{POINTER}")
-    return text.strip() if text else None
+    return read_pointer(spark, root)[1]
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` the current version of the table at ``root``."""
-    pointer = f"{root.rstrip('/')}/{POINTER}"
-    staged = f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex[:8]}"
-    fs.write_text(spark, staged, version)
-    fs.replace(spark, staged, pointer)
+    put_pointer(spark, root, version, read_pointer(spark, root)[0])
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None, files: int | None = None) -> str:

@@ -4,8 +4,8 @@ Per feed: source -> keep the payload -> decode against the feed schema ->
 2-minute event-time watermark -> append to the feed's Parquet folder, with a
 checkpoint per feed.  One message gives one stored row: repeated, late and
 undecodable messages are all stored (the watermark has no stateful operator
-after it, so it drops nothing).  The file sink's commit log together with the
-checkpoint makes a restart resume without loss or repeats.
+after it, so it drops nothing).  Batches are committed by number, so together
+with the checkpoint a restart resumes without loss or repeats.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.feeds import FEEDS, Feed
 from roadlake.functions.codec import decode_records
-from roadlake.sources.lake import Lake, guard_output
+from roadlake.sources.lake import Lake
 
 # A function returning a fresh stream of broker records for one topic.
 SourceFactory = Callable[[Feed], DataFrame]
@@ -39,21 +39,29 @@ def start_feed_ingest(
     lake: Lake,
     trigger: dict | None = None,
     query_name: str | None = None,
+    database: str | None = None,
 ) -> StreamingQuery:
-    """Start one feed's ingest query appending to ``lake``."""
+    """Start one feed's ingest query appending to ``lake``.
+
+    With a ``database``, the feed's SQL table there is brought up to date after each batch.
+    """
     spark = messages.sparkSession
-    output, checkpoint = lake.live_path(feed), lake.checkpoint_path(feed)
-    guard_output(spark, output, checkpoint)
+    lake.guard_checkpoint(spark, feed)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lake.store_batch(spark, feed, batch, batch_id)
+        if database:
+            lake.register(spark, [feed], database)
+
     writer = (
         decode_stream(messages, feed)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", lake.checkpoint_path(feed))
         .queryName(query_name or f"ingest_{feed.name}")
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(output)
+    return writer.start()
 
 
 @dataclass
@@ -103,17 +111,19 @@ def ingest_feeds(
     lake: Lake,
     feeds: list[Feed] | None = None,
     trigger: dict | None = None,
+    database: str | None = None,
 ) -> IngestHandle:
     """Start one concurrent ingest query per feed; returns a handle to wait on.
 
     ``source`` builds each feed's broker stream (for Kafka, a subscription to
     that feed's topic only), and ``feeds`` may carry configured topic names.
+    With a ``database``, SQL tables there follow the ingest.
     """
     feeds = feeds or list(FEEDS.values())
     queries: dict[str, StreamingQuery] = {}
     try:
         for feed in feeds:
-            queries[feed.name] = start_feed_ingest(source(feed), feed, lake, trigger)
+            queries[feed.name] = start_feed_ingest(source(feed), feed, lake, trigger, database=database)
     except Exception:
         for q in queries.values():
             q.stop()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, VEHICLE
-from roadlake.functions.codec import decode_fields, encode_value, json_number_text
+from roadlake.functions.codec import decode_fields, decode_records, encode_value, json_number_text
 from roadlake.functions.positions import latitude, longitude
 from roadlake.plans import analytics
 from roadlake.sources.tables import read_table
@@ -155,3 +155,23 @@ def test_position_text_survives_a_round_trip(spark, text):
 def test_only_numbers_are_coordinates(spark, text, expected):
     row = spark.createDataFrame([(text,)], "location string")
     assert tuple(row.select(latitude(F.col("location")), longitude(F.col("location"))).first()) == expected
+
+
+@pytest.mark.parametrize(
+    "message, expected",
+    [
+        ('{"id":"a","~":true,"end":true}', {"id": "a"}),
+        ('{"location":"[1.0E-4,2]"}', {"location": "[1.0E-4,2]"}),
+        ('{"location":[1.0E-4,2]}', {"location": "[0.0001,2]"}),
+        ('{"timestamp":"2026-03-01T10:00:00+0100"}', {"timestamp": datetime(2026, 3, 1, 9)}),
+        ('{"timestamp":"2026-03-01T10:00:00.5-02"}', {"timestamp": datetime(2026, 3, 1, 12, 0, 0, 500_000)}),
+        ('{"timestamp":"2026-03-01T10:00+05:30"}', {"timestamp": datetime(2026, 3, 1, 4, 30)}),
+        ('{"timestamp":"2026-03-01T10:00"}', {"timestamp": datetime(2026, 3, 1, 10)}),
+        ('{"timestamp":"2026-03-01T10:00:00+1"}', {}),
+    ],
+)
+def test_unusual_messages(spark, message, expected):
+    """Made-up messages; every field that is not expected is NULL."""
+    row = spark.createDataFrame([(message,)], "value string")
+    for decoded in (row.select(*decode_fields(F.col("value"), VEHICLE.schema)), decode_records(row, "value", VEHICLE.schema)):
+        assert {k: v for k, v in decoded.first().asDict().items() if v is not None} == expected

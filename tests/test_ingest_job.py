@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake import ingest_job
@@ -9,7 +10,7 @@ from roadlake.feeds import FEEDS, WEATHER
 from roadlake.operators.fleet import speed_histogram_by_vehicle_type
 from roadlake.operators.maintenance import backfill_late
 from roadlake.operators.weather import sample_readings_by_condition
-from roadlake.sources import versioned
+from roadlake.sources import fs, versioned
 from roadlake.sources.lake import Lake, register_tables
 from roadlake.streaming.jobs import _session_partials
 from roadlake.workspace import new_folder
@@ -28,11 +29,19 @@ def test_stored_rows_are_counted_through_sql(spark):
     spark.sql("DROP DATABASE job_lake CASCADE")
 
 
-def test_pointer_is_replaced_by_renaming(spark):
+def test_readers_take_the_newest_complete_pointer(spark, monkeypatch):
     root = new_folder(spark, "pointer")
     for n in (1, 2):
         versioned.write_version(spark.range(n), root)
         assert versioned.read_current(spark, root).count() == n
+    # a pointer whose writer died half-way
+    fs.create_text(spark, f"{root}/{versioned.POINTERS}/{3:012d}", "/nowhe")
+    assert versioned.read_current(spark, root).count() == 2
+    with pytest.raises(versioned.ConcurrentChangeError):
+        versioned.publish(spark, root, "too soon")
+    monkeypatch.setattr(versioned, "ABANDONED_SECONDS", -10)
+    versioned.write_version(spark.range(5), root)
+    assert versioned.read_current(spark, root).count() == 5
 
 
 def test_readings_exactly_a_gap_apart_are_two_sessions(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import EMERGENCY, VEHICLE
 from roadlake.operators import cameras, maintenance
 from roadlake.plans import pipelines, upkeep
-from roadlake.sources import versioned
+from roadlake.sources import fs, versioned
 from roadlake.sources.lake import Lake, register_tables
 from roadlake.sources.messages import file_source
 from roadlake.sources.tables import read_table
@@ -68,7 +68,7 @@ def test_compaction_keeps_rows_and_ingest_continues(spark, tmp_path):
         part.write.mode("append").parquet(inbox)
         ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
     before = rows_of_spark(lake.read(spark, VEHICLE))
-    old_files = spark.read.parquet(lake.live_path(VEHICLE)).inputFiles()
+    old_files = lake.read(spark, VEHICLE).inputFiles()
     compacted = maintenance.compact_feed(spark, lake, VEHICLE)
     assert len(compacted.inputFiles()) < len(old_files)
     assert_same_rows(rows_of_spark(compacted), before, "compaction")
@@ -80,17 +80,61 @@ def test_compaction_keeps_rows_and_ingest_continues(spark, tmp_path):
     assert_same_rows(rows_of_spark(lake.read(spark, VEHICLE)), expected, "ingest after compaction")
 
 
-def test_purge_publishes_a_new_version(spark, tmp_path):
+def stored_rows(spark, lake, feed):
+    """Every row in any file of the feed, replaced files included."""
+    return spark.read.schema(feed.schema).option("recursiveFileLookup", "true").parquet(f"{lake.home(feed)}/rows")
+
+
+def test_purge_leaves_no_file_with_a_purged_row(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    odd = read_table(spark, data_dir("odd"), "emergency_data")
+    lake.import_rows(spark, EMERGENCY, odd)
+    cutoff = F.timestamp_micros(F.lit(maintenance.utc_micros("2026-03-16 12:00:00")))
+    kept = maintenance.purge_before(spark, lake, EMERGENCY, "2026-03-16 12:00:00")
+    assert_same_rows(rows_of_spark(kept), rows_of_spark(odd.where(F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff))))
+    assert stored_rows(spark, lake, EMERGENCY).where(F.col("timestamp") < cutoff).count() == 0
+    assert stored_rows(spark, lake, EMERGENCY).count() == kept.count()
+
+
+def test_only_affected_days_are_written_again(spark, tmp_path):
+    """Made-up days of one reading a minute; small files are those under half of a day."""
+    lake = Lake(str(tmp_path / "lake"))
+    minutes = spark.range(4 * 1440).select(F.timestamp_seconds(F.lit(1772409600) + F.col("id") * 60).alias("timestamp"))
+    rows = minutes.select(*(c if c == "timestamp" else F.expr("uuid()").alias(c) if c == "id" else F.lit(None).cast(t.dataType).alias(c) for c, t in zip(VEHICLE.columns, VEHICLE.schema)))
+    lake.import_rows(spark, VEHICLE, rows)
+    day = sum(os.path.getsize(f.removeprefix("file://")) for f in lake.read(spark, VEHICLE).inputFiles()) // 4
+    upkeep = maintenance.Maintenance(spark, lake, target_bytes=day, grace_seconds=0)
+    assert upkeep.run(VEHICLE)
+    before = lake.snapshot(spark, VEHICLE).parts
+    assert [p.first for p in sorted(before.values(), key=lambda p: p.first)] == ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05"]
+    assert not upkeep.run(VEHICLE)
+    assert upkeep.run(VEHICLE, "2026-03-03 12:00:00")
+    after = lake.snapshot(spark, VEHICLE).parts
+    untouched = {n for n, p in before.items() if p.first > "2026-03-03"}
+    assert untouched < set(after) and len(after) == 3
+    assert not upkeep.run(VEHICLE, "2026-03-03 12:00:00")
+    assert lake.read(spark, VEHICLE).count() == 2 * 1440 + 720
+    assert upkeep.delete_replaced() == 3
+    assert stored_rows(spark, lake, VEHICLE).count() == 2 * 1440 + 720
+
+
+def test_files_of_another_run_are_left_alone(spark, tmp_path, monkeypatch):
+    lake = Lake(str(tmp_path / "lake"))
+    lake.import_rows(spark, EMERGENCY, read_table(spark, data_dir("sf0.001"), "emergency_data"))
+    monkeypatch.setattr(fs, "_made", set())
+    upkeep = maintenance.Maintenance(spark, lake, grace_seconds=0)
+    upkeep.run(EMERGENCY)
+    assert upkeep.delete_replaced() == 0
+    assert len(upkeep.left_over) == 1 and fs.exists(spark, upkeep.left_over[0])
+
+
+def test_a_rewrite_based_on_an_old_state_is_refused(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
-    maintenance.import_table(spark, read_table(spark, data_dir("odd"), "emergency_data"), lake, EMERGENCY)
-    before = versioned.current(spark, lake.home(EMERGENCY))
-    kept = maintenance.purge_before(spark, lake, EMERGENCY, "2026-03-16 00:00:00")
-    assert versioned.current(spark, lake.home(EMERGENCY)) != before
-    cutoff = maintenance.utc_micros("2026-03-16 00:00:00")
-    assert kept.where(F.unix_micros("timestamp") < cutoff).count() == 0
-    # The previous version stays whole for readers that resolved it earlier.
-    full = read_table(spark, data_dir("odd"), "emergency_data").count()
-    assert spark.read.parquet(f"{before}/base").count() == full
+    lake.import_rows(spark, EMERGENCY, read_table(spark, data_dir("sf0.001"), "emergency_data"))
+    old = lake.snapshot(spark, EMERGENCY)
+    maintenance.compact_feed(spark, lake, EMERGENCY)
+    with pytest.raises(versioned.ConcurrentChangeError):
+        lake.publish(spark, EMERGENCY, old, {}, -1)
 
 
 def test_date_filter_prunes_partitions(spark):
@@ -186,8 +230,9 @@ def test_lake_views_cover_base_and_new_ingest_files(spark, tmp_path):
     maintenance.compact_feed(spark, lake, VEHICLE)
     second.write.mode("append").parquet(inbox)
     ingest_feeds(spark, lambda f: file_source(spark, inbox), lake, [VEHICLE], {"availableNow": True}).wait()
-    lake.register(spark, [VEHICLE])
-    assert spark.sql("SELECT count(*) FROM vehicle_data").first()[0] == vehicle_msgs.count()
+    (name,) = lake.register(spark, [VEHICLE])
+    assert spark.newSession().sql(f"SELECT count(*) FROM {name}").first()[0] == vehicle_msgs.count()
+    assert spark.table(name).schema == VEHICLE.schema
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from roadlake.feeds import FEEDS
+from roadlake.operators import messages
 from roadlake.plans import analytics
 from roadlake.sources.tables import read_table
 from roadlake.streaming.ingest import decode_stream
@@ -23,13 +24,18 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", list(FEEDS))
 def test_ingest_is_one_stage_with_one_parse(spark, name):
-    messages = read_table(spark, data_dir("sf0.01"), "feed_messages")
-    plan = _plan(decode_stream(messages, FEEDS[name]))
+    plan = _plan(decode_stream(read_table(spark, data_dir("sf0.01"), "feed_messages"), FEEDS[name]))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("from_json(") == 1
 
 
+@pytest.mark.parametrize("job", [messages.ingest_lag_by_topic, messages.late_messages])
+def test_filters_on_decoded_fields_do_not_parse_again(spark, job):
+    plan = _plan(job(read_table(spark, data_dir("sf0.01"), "feed_messages")))
+    assert plan.count("from_json(") == plan.count("FileScan") == 1
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(analytics.device_speed_summary(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<deviceId:string,timestamp:timestamp,speed:double>" in plan
