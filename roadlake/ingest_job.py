@@ -1,12 +1,18 @@
-"""Streams the five telemetry topics into a lake; to be given to ``spark-submit``."""
+"""Stores the five telemetry topics in a lake and keeps SQL tables over it; for ``spark-submit``.
+
+With ``--once`` the job stores what has arrived, reports what the tables hold for each
+day, and stops.  Otherwise it goes on until it is stopped.  A feed that fails ends the job.
+"""
 
 from __future__ import annotations
 
 import argparse
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.feeds import FEEDS
+from roadlake.feeds import FEEDS, Feed
+from roadlake.operators.maintenance import Maintenance
 from roadlake.sources.lake import Lake
 from roadlake.sources.messages import file_source, kafka_source
 from roadlake.streaming.ingest import ingest_feeds
@@ -19,25 +25,62 @@ def settings(arguments: list[str] | None = None) -> argparse.Namespace:
     source.add_argument("--files", help="folder of Parquet broker records instead of Kafka")
     parser.add_argument("--root", required=True, help="storage root of the lake")
     parser.add_argument("--topic", action="append", default=[], metavar="FEED=TOPIC", help="another topic name for a feed")
+    parser.add_argument("--database", default="default", help="where the SQL tables are registered")
     parser.add_argument("--once", action="store_true", help="store what has arrived and stop")
     parser.add_argument("--every", default="30 seconds", help="time between batches")
+    parser.add_argument("--merge-hours", type=float, help="merge the feeds' small files this often while the job goes on")
+    parser.add_argument("--keep-days", type=float, help="with --merge-hours, drop records whose event time is older")
     return parser.parse_args(arguments)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest until the job is stopped, or once."""
+def stored_per_day(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Rows and devices of each registered feed table per UTC day, asked in SQL."""
+    one = """
+        SELECT '{name}' AS table_name, date_from_unix_date(CAST(floor(unix_micros(`timestamp`) / 86400000000) AS INT)) AS day,
+               count(*) AS stored_rows, count(DISTINCT deviceId) AS devices
+        FROM {table} GROUP BY 2"""
+    return spark.sql(" UNION ALL ".join(one.format(name=t.rsplit(".", 1)[-1], table=t) for t in tables))
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Ingest until the job is stopped, or once; then returns what the tables hold."""
     topics = dict(t.split("=", 1) for t in options.topic)
     unknown = set(topics) - set(FEEDS)
     if unknown:
         raise ValueError(f"no such feed: {', '.join(sorted(unknown))}")
     feeds = [f.with_topic(topics.get(f.name, f.topic_name)) for f in FEEDS.values()]
+    lake = Lake(options.root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{options.database}")
 
     def source(feed):
         return kafka_source(spark, options.brokers, feed.topic_name) if options.brokers else file_source(spark, options.files)
 
     trigger = {"availableNow": True} if options.once else {"processingTime": options.every}
-    ingest_feeds(spark, source, Lake(options.root), feeds=feeds, trigger=trigger).wait()
+    tables = lake.register(spark, feeds, options.database)
+    running = ingest_feeds(spark, source, lake, feeds, trigger, options.database)
+    if options.once or not options.merge_hours:
+        running.wait()
+        return stored_per_day(spark, tables) if options.once else None
+    upkeep = Maintenance(spark, lake)
+    while True:
+        try:
+            running.wait(options.merge_hours * 3600)
+            return None
+        except TimeoutError:
+            maintain(upkeep, feeds, options.database, options.keep_days)
+
+
+def maintain(upkeep: Maintenance, feeds: list[Feed], database: str, keep_days: float | None = None) -> None:
+    """Merge the feeds' small files, drop records older than ``keep_days``, bring the SQL
+    tables up to date and delete files that nobody reads any more."""
+    cutoff = None if keep_days is None else (datetime.now(timezone.utc) - timedelta(days=keep_days)).isoformat()
+    for feed in feeds:
+        if upkeep.run(feed, cutoff):
+            upkeep.lake.register(upkeep.spark, [feed], database)
+    upkeep.delete_replaced()
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.appName("roadlake-ingest").getOrCreate(), settings())
+    report = run(SparkSession.builder.appName("roadlake-ingest").getOrCreate(), settings())
+    if report is not None:
+        report.orderBy("table_name", "day").show(1000, truncate=False)

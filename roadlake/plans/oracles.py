@@ -59,6 +59,8 @@ ORACLE_SQL: dict[str, str] = {
     "compact_feed_files": maintenance.COMPACT_FEED_FILES_SQL,
     "retention_purge_feed": maintenance.RETENTION_PURGE_FEED_SQL,
     "upsert_device_state": maintenance.UPSERT_DEVICE_STATE_SQL,
+    "ingest_to_sql_tables": pipelines.INGEST_TO_SQL_TABLES_SQL,
+    "journey_report_end_to_end": pipelines.JOURNEY_REPORT_END_TO_END_SQL,
     "register_feed_tables": pipelines.REGISTER_FEED_TABLES_SQL,
     "feed_freshness_by_topic": messages.FEED_FRESHNESS_BY_TOPIC_SQL,
     "device_silence_report": fleet.DEVICE_SILENCE_REPORT_SQL,

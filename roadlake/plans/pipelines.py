@@ -13,10 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake import ingest_job
 from roadlake.feeds import FEEDS, Feed
+from roadlake.operators.common import sql_incident, sql_utc
+from roadlake.operators.messages import DECODE_MESSAGE_ARCHIVE_SQL
+from roadlake.operators.journeys import JOURNEY_UNTIL_ARRIVAL_SQL, publish_observations
 from roadlake.sources.lake import Lake, refresh_tables, register_tables
-from roadlake.sources.messages import file_source
-from roadlake.sources.tables import stream_table, table_path
+from roadlake.sources.messages import file_source, publish_to_folder
+from roadlake.sources.tables import read_table, stream_table, table_path
 from roadlake.streaming import jobs
 from roadlake.streaming.ingest import ingest_feeds
 from roadlake.workspace import new_folder
@@ -96,6 +100,51 @@ def register_feed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def ingest_to_sql_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the submitted ingest job once; returns what its SQL tables hold per day."""
+    messages = table_path(spark, tables_dir, "feed_messages")
+    options = ["--files", messages, "--root", new_folder(spark, "lake"), "--database", "stored_feeds", "--once"]
+    return ingest_job.run(spark, ingest_job.settings(options))
+
+
+# Journeys as the stored feeds tell them, one row per device; the tables are put in by name.
+JOURNEYS = r"""
+WITH records AS (
+  SELECT deviceId, `timestamp`, speed, NULL AS gps_speed, NULL AS air, NULL AS cameraId, 1 AS vehicle, 0 AS incident FROM {vehicle_data}
+  UNION ALL SELECT deviceId, NULL, NULL, speed, NULL, NULL, 0, 0 FROM {gps_data}
+  UNION ALL SELECT deviceId, NULL, NULL, NULL, airQualityIndex, NULL, 0, 0 FROM {weather_data}
+  UNION ALL SELECT deviceId, NULL, NULL, NULL, NULL, cameraId, 0, 0 FROM {traffic_data}
+  UNION ALL SELECT deviceId, NULL, NULL, NULL, NULL, NULL, 0,
+                   CASE WHEN lower(regexp_replace(type, '^[ \t\r\n]+|[ \t\r\n]+$', '')) <> 'none' THEN 1 ELSE 0 END FROM {emergency_data}
+)
+SELECT deviceId, sum(vehicle) AS observations, min(`timestamp`) AS first_time, max(`timestamp`) AS last_time,
+       avg(CASE WHEN abs(speed) < double('inf') THEN speed END) AS mean_speed,
+       avg(CASE WHEN abs(gps_speed) < double('inf') THEN gps_speed END) AS mean_gps_speed,
+       max(CASE WHEN abs(air) < double('inf') THEN air END) AS max_air_quality_index,
+       count(DISTINCT cameraId) AS cameras, sum(incident) AS incidents
+FROM records GROUP BY deviceId
+"""
+
+
+def report_journeys(spark: SparkSession, observations: DataFrame, root: str, topics: dict[str, str], database: str = "journeys") -> DataFrame:
+    """Publish journeys up to their arrival, ingest them from the topics and report them by SQL.
+
+    ``topics`` names the topics of feeds that are not called like their feed; publishing and
+    ingest share it.  Messages pass through a folder under ``root``, in the place of a broker.
+    """
+    feeds = {n: f.with_topic(topics.get(n, f.topic_name)) for n, f in FEEDS.items()}
+    publish_to_folder(publish_observations(observations, feeds=feeds), f"{root}/broker")
+    options = ["--files", f"{root}/broker", "--root", f"{root}/lake", "--database", database, "--once"]
+    options += [x for n, topic in topics.items() for x in ("--topic", f"{n}={topic}")]
+    ingest_job.run(spark, ingest_job.settings(options))
+    return spark.sql(JOURNEYS.format(**{n: f"spark_catalog.{database}.{n}" for n in feeds}))
+
+
+def journey_report_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's journey, published as messages, stored from there and reported by SQL."""
+    return report_journeys(spark, read_table(spark, tables_dir, "observations"), new_folder(spark, "journeys"), {})
+
+
 # Example of ad hoc SQL over the registered feeds: readings, devices and the
 # vehicle speed range per weather condition at the same device and time.
 FEED_SQL_EXAMPLE = r"""
@@ -193,3 +242,18 @@ def stream_vehicle_weather_join(spark: SparkSession, tables_dir: str) -> DataFra
 REGISTER_FEED_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in FEEDS
 )
+
+# Rows and devices of every topic per day.
+INGEST_TO_SQL_TABLES_SQL = f"""
+SELECT topic AS table_name, CAST({sql_utc('"timestamp"')} AS DATE) AS day, count(*) AS stored_rows, count(DISTINCT "deviceId") AS devices
+FROM ({DECODE_MESSAGE_ARCHIVE_SQL}) GROUP BY ALL
+"""
+
+# Journeys straight from the observations before the arrival.
+JOURNEY_REPORT_END_TO_END_SQL = f"""
+SELECT "deviceId", count(*) AS observations, min("timestamp") AS first_time, max("timestamp") AS last_time,
+       avg(speed) FILTER (WHERE isfinite(speed)) AS mean_speed, avg("gpsSpeed") FILTER (WHERE isfinite("gpsSpeed")) AS mean_gps_speed,
+       max("airQualityIndex") FILTER (WHERE isfinite("airQualityIndex")) AS max_air_quality_index,
+       count(DISTINCT "cameraId") AS cameras, count(*) FILTER (WHERE {sql_incident('"type"')}) AS incidents
+FROM observations WHERE "observationId" IN (SELECT "observationId" FROM ({JOURNEY_UNTIL_ARRIVAL_SQL})) GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from roadlake.sources import fs, versioned
 _GROUP = 1000
 #: Begins the names of parts that hold rows of another table, as they were there.
 IMPORTED = "import-"
+_registering = Lock()
 
 
 class CheckpointMissingError(RuntimeError):
@@ -138,11 +140,13 @@ class Lake:
             qualified = f"spark_catalog.{database}.{feed.name}"
             _drop_external_table(spark, qualified)
             columns = ", ".join(f"`{c}`" for c in feed.columns)
-            parts = ", ".join(f"'{n}'" for n in ["none", *self.snapshot(spark, feed).names])
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} "
-                f"FROM parquet.`{self.home(feed)}/rows` WHERE part IN ({parts})"
-            )
+            # the ingest and maintenance may both register a feed; the later one must see all
+            with _registering:
+                parts = ", ".join(f"'{n}'" for n in ["none", *self.snapshot(spark, feed).names])
+                spark.sql(
+                    f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} "
+                    f"FROM parquet.`{self.home(feed)}/rows` WHERE part IN ({parts})"
+                )
             names.append(qualified)
         return names
 
