@@ -91,13 +91,13 @@ def capture_records(page_id: int | None, url: str | None, payload: bytes, origin
     notes = [("page-id", page_id), ("original-page-id", original if repeats else None)]
     fields = "".join(f"{name}: {value}\r\n" for name, value in notes if value is not None)
     beside = ("WARC-Target-URI", uri), ("WARC-Concurrent-To", capture)
+    asked = f"GET {slash + path or '/'} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
+    about = ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{found}")
     return [
-        _record("request", _record_id("request", page_id, found), date, "application/http; msgtype=request",
-                f"GET {slash + path or '/'} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode(), *beside),
-        _record(kind, capture, date, "application/http; msgtype=response", http if repeats else http + payload,
-                ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{found}"), *links),
+        _record("request", _record_id("request", page_id, found), date, "application/http; msgtype=request", asked, *beside),
+        _record(kind, capture, date, "application/http; msgtype=response", http if repeats else http + payload, *about, *links),
         _record("metadata", _record_id("metadata", page_id, found), date, "application/warc-fields", fields.encode(), *beside),
-    ]
+    ]
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, size: int) -> Iterator[pa.RecordBatch]:
