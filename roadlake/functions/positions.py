@@ -42,12 +42,13 @@ def position(location: Column) -> Column:
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in kilometres on a sphere of radius 6371 km."""
+    """Great-circle distance in kilometres on a sphere of radius 6371 km; NULL without both positions."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    # rounding can take h above 1; least() would turn a NULL into 1 as well
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
 def cell(coordinate: Column, per_degree: int) -> Column:

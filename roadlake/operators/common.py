@@ -56,10 +56,11 @@ def sql_finite(col: str) -> str:
 
 
 def sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return (
-        f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
-        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"
+    h = (
+        f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
     )
+    return f"(2 * 6371.0 * asin(sqrt(CASE WHEN {h} > 1 THEN 1.0 ELSE {h} END)))"
 
 
 def sql_utc(ts: str) -> str:

@@ -176,7 +176,7 @@ def device_daily_activity(vehicle: DataFrame, bucket_seconds: int = 600) -> Data
     )
 
 
-def _with_trip_start(parts: DataFrame, gap_seconds: int) -> DataFrame:
+def with_trip_start(parts: DataFrame, gap_seconds: int) -> DataFrame:
     """Add ``trip_start`` to parts of trips, each the readings of one device in one
     bucket of ``gap_seconds`` between its times ``first`` and ``last``.
 
@@ -202,7 +202,7 @@ def device_trips(vehicle: DataFrame, gap_seconds: int = 600) -> DataFrame:
         F.max(finite("speed")).alias("max_speed"),
     )
     return (
-        _with_trip_start(parts, gap_seconds)
+        with_trip_start(parts, gap_seconds)
         .groupBy("deviceId", "trip_start")
         .agg(
             F.max("last").alias("trip_end"),
@@ -232,7 +232,7 @@ def trip_origin_destination(vehicle: DataFrame, per_degree: int = 10, gap_second
         F.min(F.when(placed, F.struct((-micros).alias("t"), *tie, place))).alias("destination"),
     )
     ends = (
-        _with_trip_start(parts, gap_seconds)
+        with_trip_start(parts, gap_seconds)
         .groupBy("deviceId", "trip_start")
         .agg(F.min("origin").alias("o"), F.min("destination").alias("d"))
         .where(F.col("o").isNotNull())

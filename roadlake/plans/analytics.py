@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.operators import cameras, crossfeed, fleet, incidents, journeys, messages, sketches, weather
+from roadlake.operators import (
+    cameras,
+    crossfeed,
+    fleet,
+    incident_groups,
+    incidents,
+    journeys,
+    messages,
+    sketches,
+    trips,
+    weather,
+)
 from roadlake.sources.messages import publish_to_folder
 from roadlake.sources.tables import read_table
 from roadlake.workspace import new_folder
@@ -46,6 +57,11 @@ def device_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.device_latest_position(_t(spark, tables_dir, "vehicle_data"))
 
 
+def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with distance, speed, weather, cameras and incidents from all five feeds."""
+    return trips.trip_report(_feeds(spark, tables_dir))
+
+
 def speed_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than three standard deviations from the device's mean speed."""
     return fleet.speed_zscore_outliers(_t(spark, tables_dir, "vehicle_data"))
@@ -141,6 +157,11 @@ def incident_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame
     return incidents.incident_resolution_times(_t(spark, tables_dir, "emergency_data"))
 
 
+def merge_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, each merged from the reports of its kind that are near in space and time."""
+    return incident_groups.merge_incident_reports(_t(spark, tables_dir, "emergency_data"))
+
+
 def incident_camera_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera records within one kilometre and five minutes of each incident."""
     return incidents.incident_camera_evidence(

@@ -6,7 +6,7 @@ every job with its statement; jobs whose result is approximate, random, open
 to a choice or a side effect have none.
 """
 
-from roadlake.operators import cameras, crossfeed, fleet, incidents, journeys, maintenance, messages, weather
+from roadlake.operators import cameras, crossfeed, fleet, incident_groups, incidents, journeys, maintenance, messages, trips, weather
 from roadlake.plans import pipelines
 from roadlake.streaming import jobs
 
@@ -32,6 +32,8 @@ ORACLE_SQL: dict[str, str] = {
     "incident_rate_by_weather": incidents.INCIDENT_RATE_BY_WEATHER_SQL,
     "incident_resolution_times": incidents.INCIDENT_RESOLUTION_TIMES_SQL,
     "incident_camera_evidence": incidents.INCIDENT_CAMERA_EVIDENCE_SQL,
+    "merge_incident_reports": incident_groups.MERGE_INCIDENT_REPORTS_SQL,
+    "trip_report": trips.TRIP_REPORT_SQL,
     "camera_hourly_counts": cameras.CAMERA_HOURLY_COUNTS_SQL,
     "top_busiest_cameras": cameras.TOP_BUSIEST_CAMERAS_SQL,
     "speed_by_weather_condition": crossfeed.SPEED_BY_WEATHER_CONDITION_SQL,

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from roadlake import ingest_job
 from roadlake.feeds import FEEDS, WEATHER
 from roadlake.operators.fleet import speed_histogram_by_vehicle_type
-from roadlake.operators.maintenance import backfill_late
+from roadlake.operators.maintenance import Maintenance, backfill_late
 from roadlake.operators.weather import sample_readings_by_condition
+from roadlake.plans import pipelines
 from roadlake.sources import fs, versioned
 from roadlake.sources.lake import Lake, register_tables
+from roadlake.sources.tables import read_table
 from roadlake.streaming.jobs import _session_partials
 from roadlake.workspace import new_folder
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 
 def test_stored_rows_are_counted_through_sql(spark):
@@ -29,6 +31,47 @@ def test_stored_rows_are_counted_through_sql(spark):
     spark.sql("DROP DATABASE job_lake CASCADE")
 
 
+def test_sql_tables_follow_the_ingest(spark):
+    """Messages arrive in two portions; every session sees what is stored, also after a rewrite."""
+    root, inbox = new_folder(spark, "following"), new_folder(spark, "inbox")
+    messages = read_table(spark, data_dir("sf0.01"), "feed_messages")
+    job = ingest_job.settings(["--files", inbox, "--root", root, "--database", "following", "--once"])
+
+    def stored() -> int:
+        return ingest_job.run(spark, job).agg(F.sum("stored_rows")).first()[0]
+
+    early = F.col("offset") % 2 == 0
+    messages.where(early).write.parquet(inbox)
+    assert stored() == stored() == messages.where(early).count()
+    ingest_job.maintain(Maintenance(spark, Lake(root), grace_seconds=0), list(FEEDS.values()), "following")
+    counts = " UNION ALL ".join(f"SELECT count(*) AS n FROM spark_catalog.following.{n}" for n in FEEDS)
+    assert spark.newSession().sql(counts).agg(F.sum("n")).first()[0] == messages.where(early).count()
+    messages.where(~early).write.mode("append").parquet(inbox)
+    report = ingest_job.run(spark, job)
+    want = duck(data_dir("sf0.01")).sql(pipelines.INGEST_TO_SQL_TABLES_SQL)
+    assert_same_rows(rows_of_spark(report), rows_of_duck(want), "after two portions and a rewrite")
+
+
+def test_an_empty_topic_gives_an_empty_table(spark):
+    inbox = new_folder(spark, "inbox")
+    messages = read_table(spark, data_dir("sf0.001"), "feed_messages")
+    messages.where("topic = 'gps_data'").write.parquet(inbox)
+    report = ingest_job.run(spark, ingest_job.settings(["--files", inbox, "--root", new_folder(spark, "gps"), "--database", "gps_only", "--once"]))
+    assert {r["table_name"] for r in report.select("table_name").distinct().collect()} == {"gps_data"}
+    assert spark.table("spark_catalog.gps_only.weather_data").count() == 0
+
+
+def test_journeys_do_not_depend_on_topic_names(spark):
+    observations = read_table(spark, data_dir("sf0.001"), "observations")
+    usual = pipelines.report_journeys(spark, observations, new_folder(spark, "usual"), {}, "usual_topics")
+    topics = {"vehicle_data": "cars", "gps_data": "vehicle_data"}
+    other = pipelines.report_journeys(spark, observations, new_folder(spark, "other"), topics, "other_topics")
+    assert_same_rows(rows_of_spark(other), rows_of_spark(usual), "other topics")
+    for name in FEEDS:
+        held = spark.table(f"spark_catalog.other_topics.{name}").groupBy("deviceId").agg(F.count("*").alias("observations"))
+        assert_same_rows(rows_of_spark(held), rows_of_spark(usual.select("deviceId", "observations")), name)
+
+
 def test_readers_take_the_newest_complete_pointer(spark, monkeypatch):
     root = new_folder(spark, "pointer")
     for n in (1, 2):

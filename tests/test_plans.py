@@ -36,6 +36,11 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, job):
     assert plan.count("from_json(") == plan.count("FileScan") == 1
 
 
+def test_rows_find_their_trip_without_a_range_join(spark):
+    plan = _plan(analytics.trip_report(spark, data_dir("sf0.01")))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(analytics.device_speed_summary(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<deviceId:string,timestamp:timestamp,speed:double>" in plan

@@ -79,3 +79,13 @@ def test_speeding_runs_cross_buckets(spark, steps):
     df = spark.createDataFrame(rows, "id string, deviceId string, timestamp timestamp, speed double")
     got = speeding_episodes(df).select("start_time", "end_time", "readings", "max_speed").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_distance_of_a_day_starts_at_its_first_position(spark):
+    """Made-up readings: one degree of latitude northwards, then a day with a single position."""
+    from roadlake.operators.fleet import device_daily_activity
+
+    rows = [("a", "d", "2026-03-02 08:00:00", "[51.0,0.0]"), ("b", "d", "2026-03-02 08:30:00", "[52.0,0.0]"), ("c", "d", "2026-03-03 08:00:00", "[52.0,0.0]")]
+    vehicle = spark.createDataFrame(rows, "id string, deviceId string, timestamp string, location string")
+    days = device_daily_activity(vehicle.withColumn("timestamp", F.to_timestamp("timestamp"))).orderBy("day").collect()
+    assert [round(r["distance_km"], 2) for r in days] == [111.19, 0.0]
