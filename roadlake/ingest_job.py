@@ -33,13 +33,13 @@ def settings(arguments: list[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(arguments)
 
 
-def stored_per_day(spark: SparkSession, tables: list[str]) -> DataFrame:
-    """Rows and devices of each registered feed table per UTC day, asked in SQL."""
+def stored_per_day(spark: SparkSession, tables: list[str], different: str = "deviceId", called: str = "devices") -> DataFrame:
+    """Rows and different values of a column of each registered feed table per UTC day, asked in SQL."""
     one = """
         SELECT '{name}' AS table_name, date_from_unix_date(CAST(floor(unix_micros(`timestamp`) / 86400000000) AS INT)) AS day,
-               count(*) AS stored_rows, count(DISTINCT deviceId) AS devices
+               count(*) AS stored_rows, count(DISTINCT {different}) AS {called}
         FROM {table} GROUP BY 2"""
-    return spark.sql(" UNION ALL ".join(one.format(name=t.rsplit(".", 1)[-1], table=t) for t in tables))
+    return spark.sql(" UNION ALL ".join(one.format(name=t.rsplit(".", 1)[-1], table=t, different=different, called=called) for t in tables))
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -67,13 +67,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
             running.wait(options.merge_hours * 3600)
             return None
         except TimeoutError:
-            maintain(upkeep, feeds, options.database, options.keep_days)
+            oldest = options.keep_days and datetime.now(timezone.utc) - timedelta(days=options.keep_days)
+            maintain(upkeep, feeds, options.database, oldest.isoformat() if oldest else None)
 
 
-def maintain(upkeep: Maintenance, feeds: list[Feed], database: str, keep_days: float | None = None) -> None:
-    """Merge the feeds' small files, drop records older than ``keep_days``, bring the SQL
-    tables up to date and delete files that nobody reads any more."""
-    cutoff = None if keep_days is None else (datetime.now(timezone.utc) - timedelta(days=keep_days)).isoformat()
+def maintain(upkeep: Maintenance, feeds: list[Feed], database: str, cutoff: str | None = None) -> None:
+    """Merge the feeds' small files, drop records before ``cutoff`` (UTC), if given, bring the
+    SQL tables up to date and delete files that nobody reads any more."""
     for feed in feeds:
         if upkeep.run(feed, cutoff):
             upkeep.lake.register(upkeep.spark, [feed], database)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from roadlake.functions.times import utc_day, utc_hour, utc_minute
+from roadlake.functions.times import time_bucket, utc_day, utc_hour, utc_minute
 from roadlake.operators.common import not_null, sql_utc
+from roadlake.operators.ranks import exact_medians
+from roadlake.operators.sequences import with_previous
 from roadlake.workspace import checkpoint_root
 
 
@@ -189,3 +191,34 @@ SELECT "cameraId", CAST({sql_utc('"timestamp"')} AS DATE) AS day, count(*) AS re
        with_snapshot / count(*) AS coverage
 FROM traffic_data WHERE "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
 """
+
+
+def camera_travel_times(traffic: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Passages from one camera to another that a device reaches next, within ``gap_seconds``:
+    their number, the devices that made them, and the mean and exact median time."""
+    seen = not_null(traffic, "deviceId", "cameraId", "timestamp").select("deviceId", "timestamp", "cameraId").distinct()
+    order = [F.col("timestamp"), F.col("cameraId")]
+    moves = with_previous(seen, ["deviceId"], order, ["timestamp", "cameraId"], time_bucket(F.col("timestamp"), gap_seconds))
+    micros = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    passages = moves.select(
+        F.col("prev_cameraId").alias("from_camera"), F.col("cameraId").alias("to_camera"), "deviceId", micros.alias("micros")
+    ).where((F.col("from_camera") != F.col("to_camera")) & (F.col("micros") <= gap_seconds * 1_000_000))
+    pair = ["from_camera", "to_camera"]
+    summed = passages.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.count_distinct("deviceId").alias("devices"),
+        (F.avg("micros") / 1_000_000).alias("mean_seconds"),
+    )
+    medians = exact_medians(passages, pair, "micros", gap_seconds * 1_000_000)
+    return summed.join(medians, pair).select(*summed.columns, (F.col("median") / 1_000_000).alias("median_seconds"))
+
+
+CAMERA_TRAVEL_TIMES_SQL = """
+WITH s AS (SELECT DISTINCT "deviceId", "timestamp" AS t, "cameraId" AS c FROM traffic_data
+           WHERE "deviceId" IS NOT NULL AND "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT "deviceId", lag(c) OVER w AS from_camera, c AS to_camera, epoch_us(t) - epoch_us(lag(t) OVER w) AS us
+      FROM s WINDOW w AS (PARTITION BY "deviceId" ORDER BY t, c))
+SELECT from_camera, to_camera, count(*) AS passages, count(DISTINCT "deviceId") AS devices,
+       avg(us) / 1e6 AS mean_seconds, median(us) / 1e6 AS median_seconds
+FROM p WHERE from_camera <> to_camera AND us <= 600000000 GROUP BY ALL
+"""

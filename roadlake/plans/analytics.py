@@ -157,6 +157,11 @@ def incident_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame
     return incidents.incident_resolution_times(_t(spark, tables_dir, "emergency_data"))
 
 
+def camera_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from one camera to the next, per ordered pair of cameras."""
+    return cameras.camera_travel_times(_t(spark, tables_dir, "traffic_data"))
+
+
 def merge_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, each merged from the reports of its kind that are near in space and time."""
     return incident_groups.merge_incident_reports(_t(spark, tables_dir, "emergency_data"))

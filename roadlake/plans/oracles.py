@@ -34,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "incident_camera_evidence": incidents.INCIDENT_CAMERA_EVIDENCE_SQL,
     "merge_incident_reports": incident_groups.MERGE_INCIDENT_REPORTS_SQL,
     "trip_report": trips.TRIP_REPORT_SQL,
+    "camera_travel_times": cameras.CAMERA_TRAVEL_TIMES_SQL,
     "camera_hourly_counts": cameras.CAMERA_HOURLY_COUNTS_SQL,
     "top_busiest_cameras": cameras.TOP_BUSIEST_CAMERAS_SQL,
     "speed_by_weather_condition": crossfeed.SPEED_BY_WEATHER_CONDITION_SQL,
@@ -54,6 +55,7 @@ ORACLE_SQL: dict[str, str] = {
     "split_observations": journeys.SPLIT_OBSERVATIONS_SQL,
     "stream_windowed_device_speed": jobs.WINDOWED_DEVICE_SPEED_SQL,
     "stream_sliding_weather": jobs.SLIDING_WEATHER_SQL,
+    "stream_arrival_times": jobs.ARRIVAL_TIMES_SQL,
     "stream_device_sessions": jobs.DEVICE_SESSIONS_SQL,
     "stream_feed_counts": jobs.FEED_COUNTS_SQL,
     "stream_vehicle_weather_join": jobs.VEHICLE_WEATHER_JOIN_SQL,

@@ -217,6 +217,14 @@ def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str) -> Data
     return jobs.deduped_vehicles(spark, table)
 
 
+def stream_arrival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each device reached the destination, kept current from the vehicle topic."""
+    table = new_folder(spark, "arrival_times")
+    path = table_path(spark, tables_dir, "feed_messages")
+    jobs.start_arrival_times(file_source(spark, path), table, f"{table}/_checkpoint", trigger=DRAIN).awaitTermination()
+    return jobs.arrival_times(spark, table)
+
+
 def stream_incident_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per active incident report, published keyed by incident id."""
     out = new_folder(spark, "incident_alerts")

@@ -19,9 +19,13 @@ from pyspark.sql.types import (
 
 from roadlake.feeds import EMERGENCY, VEHICLE
 from roadlake.functions.codec import ENCODE_OPTIONS, decode_records
+from roadlake.functions.positions import latitude, longitude
 from roadlake.functions.text import clean_condition, is_incident, normalized
-from roadlake.functions.times import time_bucket, utc_day, utc_hour
-from roadlake.operators.common import finite, not_null
+from roadlake.functions.times import seconds_between, time_bucket, utc_day, utc_hour
+from roadlake.operators.common import finite, not_null, sql_coordinate
+from roadlake.operators.journeys import DESTINATION
+from roadlake.operators.journeys import arrived as has_arrived
+from roadlake.operators.messages import SQL_EVENT_TIME, sql_field_text
 from roadlake.operators.sequences import with_running_max
 from roadlake.streaming.incremental import (
     read_batch,
@@ -339,6 +343,52 @@ def roll_up_deduped_vehicles(spark: SparkSession, table: str) -> int:
     return roll_up(spark, table, "copies", _VEHICLE_COPIES, _first_copies)
 
 
+# Arrivals
+
+
+_ARRIVALS = StructType(
+    [StructField("deviceId", StringType()), StructField("journey_start", TimestampType()), StructField("arrival_time", TimestampType())]
+)
+
+
+def _merge_arrivals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("deviceId").agg(F.min("journey_start").alias("journey_start"), F.min("arrival_time").alias("arrival_time"))
+
+
+def start_arrival_times(
+    messages_stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    destination: tuple[float, float] = DESTINATION,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per device, its first record and its first one at the destination.
+
+    Both are least times, so a record that comes late, twice or out of order corrects them
+    or changes nothing.
+    """
+
+    def partials(messages: DataFrame) -> dict[str, DataFrame]:
+        vehicle = messages.where(F.col("topic") == VEHICLE.topic_name)
+        records = not_null(decode_records(vehicle, "value", VEHICLE.schema, names=["deviceId", "timestamp", "location"]), "deviceId", "timestamp")
+        there = has_arrived(latitude(F.col("location")), longitude(F.col("location")), destination)
+        times = records.select("deviceId", F.col("timestamp").alias("journey_start"), F.when(there, F.col("timestamp")).alias("arrival_time"))
+        return {"arrivals": _merge_arrivals(times)}
+
+    return start_partials(messages_stream, partials, table, checkpoint, trigger, "arrival_times")
+
+
+def arrival_times(spark: SparkSession, table: str) -> DataFrame:
+    """Devices that have arrived, with the start, end and minutes of their journey."""
+    merged = _merge_arrivals(read_partials(spark, table, "arrivals", _ARRIVALS)).where("arrival_time is not null")
+    return merged.withColumn("minutes", seconds_between(F.col("arrival_time"), F.col("journey_start")) / 60)
+
+
+def roll_up_arrival_times(spark: SparkSession, table: str) -> int:
+    """Merge the committed times into one row per device (run periodically)."""
+    return roll_up(spark, table, "arrivals", _ARRIVALS, _merge_arrivals)
+
+
 # Incident alerts
 
 
@@ -548,3 +598,12 @@ VEHICLE_WEATHER_JOIN_SQL = """
 SELECT v."deviceId", v."timestamp", v.id AS vehicle_id, w.id AS weather_id, v.speed, w."weatherCondition", w.temperature
 FROM vehicle_data v JOIN weather_data w ON v."deviceId" = w."deviceId" AND v."timestamp" = w."timestamp"
 """
+
+ARRIVAL_TIMES_SQL = f"""
+WITH r AS (SELECT {sql_field_text('deviceId')} AS "deviceId", {SQL_EVENT_TIME} AS t, {sql_field_text('location')} AS place
+           FROM feed_messages WHERE topic = 'vehicle_data'),
+a AS (SELECT "deviceId", min(t) AS journey_start,
+             min(t) FILTER (WHERE {sql_coordinate('place', 0)} >= 52.4862 AND {sql_coordinate('place', 1)} >= -1.8904) AS arrival_time
+      FROM r WHERE "deviceId" IS NOT NULL AND t IS NOT NULL GROUP BY ALL)
+SELECT *, (epoch_us(arrival_time) - epoch_us(journey_start)) / 6e7 AS minutes FROM a WHERE arrival_time IS NOT NULL
+"""
