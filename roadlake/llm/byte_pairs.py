@@ -4,8 +4,8 @@ A text is split into words by the tokenizer's pattern, and each word is encoded
 on its own, so a word needs encoding once however often it occurs.  New words of
 a batch are laid end to end as bytes.  An inverted index holds, for each pair of
 neighbouring tokens that the vocabulary can merge, the positions where it
-stands.  Merges are then applied in rank order over all those words together;
-each touches only its neighbours and their entries in the index.
+stands.  Merges are then applied in rank order, each at all its positions at once;
+it touches only their neighbours and the neighbours' entries in the index.
 
 Tokens of past words are kept up to a limit and recomputed beyond it, which
 changes nothing in the result.  The words met first stay, as they are the most
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ from roadlake.llm import texts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text whose words are held at once, and words whose tokens a task keeps.
-BLOCK = 2 << 20
+BLOCK = 6 << 20
 KEPT_WORDS = 400_000
+#: Rank of a pair that does not merge.
+NEVER = 2**31 - 1
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -43,77 +46,102 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def _pair_places(joined: bytes, edges: np.ndarray, ranks: dict[bytes, int]) -> dict[int, list[int]]:
-    """Where each mergeable pair of bytes stands within the words that ``edges`` bound, by rank."""
-    data = np.frombuffer(joined, np.uint8).astype(np.int64)
-    pairs = data[:-1] * 256 + data[1:]
-    inner = np.ones(len(data) + 1, bool)
-    inner[edges] = False
-    places = np.flatnonzero(inner[1:-1])
-    places = places[np.argsort(pairs[places], kind="stable")]
-    kinds, starts = np.unique(pairs[places], return_index=True)
-    found = zip(kinds.tolist(), np.split(places, starts[1:]))
-    return {ranks[pair]: at.tolist() for kind, at in found if (pair := kind.to_bytes(2, "big")) in ranks}
+class PairRanks:
+    """The rank of the token that two neighbouring tokens merge to, by open addressing."""
 
-
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        #: Stands for the end of a word; it merges with nothing.
+        self.end = max(ranks.values()) + 1
+        found = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    found[left * (self.end + 1) + right] = rank
+        pairs, merged = np.array(list(found), np.int64), np.array(list(found.values()), np.int32)
+        bits = (4 * len(pairs)).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.pairs, self.merged = np.full(1 << bits, -1, np.int64), np.full(1 << bits, NEVER, np.int32)
+        slot, todo = self._slot(pairs), np.arange(len(pairs))
+        while len(todo):
+            at = slot[todo]
+            free = self.pairs[at] < 0
+            self.pairs[at[free]] = pairs[todo[free]]
+            own = self.pairs[at] == pairs[todo]
+            self.merged[at[own]] = merged[todo[own]]
+            todo = todo[~own]
+            slot[todo] = (slot[todo] + 1) & self.last
+
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of tokens, ``NEVER`` for those that do not merge."""
+        pairs = left * (self.end + 1) + right
+        slot = self._slot(pairs)
+        there = self.pairs[slot]
+        out = np.where(there == pairs, self.merged[slot], NEVER)
+        todo = np.flatnonzero((there != pairs) & (there >= 0))
+        while len(todo):
+            slot[todo] = (slot[todo] + 1) & self.last
+            there = self.pairs[slot[todo]]
+            same = there == pairs[todo]
+            out[todo[same]] = self.merged[slot[todo[same]]]
+            todo = todo[~same & (there >= 0)]
+        return out
+
+
+def replay_merges(words: list[bytes], ranks: PairRanks) -> list[bytes]:
     """Token ids of each word as packed 32-bit integers.
 
-    The lowest-ranked pair merges first, and the leftmost on ties.
+    In each word the lowest-ranked pair merges first, and the leftmost on ties.
     """
-    joined = b"".join(words)
-    size = len(joined)
-    token: list[bytes | None] = [joined[i : i + 1] for i in range(size)]
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    edge = 0
-    for word in words:
-        if word:
-            before[edge] = -1
-            edge += len(word)
-            after[edge - 1] = size
-    rank_of = ranks.get
-    places = _pair_places(joined, np.cumsum([0, *map(len, words)]), ranks)
+    data = np.frombuffer(b"".join(words), np.uint8)
+    size, lengths = len(data), np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    word = np.repeat(np.arange(len(words)), lengths)
+    # one place more, after the last byte, is where every word ends
+    token = np.append(ranks.bytes[data], ranks.end)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    filled = lengths > 0
+    after[ends[filled] - 1] = after[size] = size
+    before[(ends - lengths)[filled]] = size
+    alive = np.ones(size, bool)
+
+    rank = ranks.find(token, token[after])
+    order = np.argsort(rank, kind="stable")
+    order = order[: np.searchsorted(rank[order], NEVER)]
+    kinds, starts = np.unique(rank[order], return_index=True)
+    places = defaultdict(list, zip(kinds.tolist(), (part.tolist() for part in np.split(order, starts[1:]))))
     queue = list(places)
     heapify(queue)
     while queue:
-        rank = heappop(queue)
-        waiting = places.pop(rank, None)
-        if waiting is None:
+        lowest = heappop(queue)
+        at = np.array(places.pop(lowest, []), np.int64)
+        at = np.sort(at[rank[at] == lowest])
+        if not len(at):
             continue
-        waiting.sort()
-        for n, i in enumerate(waiting):
-            left = token[i]
-            j = after[i]
-            if left is None or j >= size or rank_of(merged := left + token[j]) != rank:
-                continue
-            token[i], token[j] = merged, None
-            after[i] = k = after[j]
-            sooner = False
-            if k < size:
-                before[k] = i
-                if (new := rank_of(merged + token[k])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(queue, new)
-                    places[new].append(i)
-                    sooner = new <= rank
-            if (h := before[i]) >= 0 and (new := rank_of(token[h] + merged)) is not None:
-                if new not in places:
-                    places[new] = []
-                    heappush(queue, new)
-                places[new].append(h)
-                sooner |= new <= rank
-            if sooner and n + 1 < len(waiting):
-                # a lower rank appeared: it goes first, the rest of this pair waits
-                if rank not in places:
-                    places[rank] = []
-                    heappush(queue, rank)
-                places[rank] += waiting[n + 1 :]
-                break
-    alive = np.array([t is not None for t in token], bool)
-    ids = np.array([ranks[t] for t in token if t is not None], np.int32).tobytes()
-    ends = 4 * np.concatenate([[0], np.cumsum(alive)])[np.cumsum([0, *map(len, words)])]
-    return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        again = np.append(False, word[at[1:]] == word[at[:-1]])
+        if again.any():
+            # of a word's equal pairs only the first merges now, as it may bring a lower rank
+            places[lowest] = at[again].tolist()
+            heappush(queue, lowest)
+            at = at[~again]
+        gone = after[at]
+        following, preceding = after[gone], before[at]
+        token[at], alive[gone], rank[gone] = lowest, False, NEVER
+        after[at], before[following] = following, at
+        changed = np.concatenate([at, preceding])
+        new = ranks.find(token[changed], np.concatenate([token[following], token[at]]))
+        rank[changed] = new
+        for kind, place in zip(new[new != NEVER].tolist(), changed[new != NEVER].tolist()):
+            if kind not in places:
+                heappush(queue, kind)
+            places[kind].append(place)
+    ids = token[:size][alive].astype(np.int32).tobytes()
+    edges = 4 * np.append(0, np.cumsum(alive))[np.append(0, ends)]
+    return [ids[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
 
 class Codec:
@@ -130,13 +158,17 @@ class Codec:
         self.words = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
     def encode(self, batch: list[str]) -> pa.Array:
         """The list of token ids of each text."""
         split = [self.words(text) for text in batch]
         if len(self.known) > KEPT_WORDS:
             self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
-        new = list(dict.fromkeys(word for words in split for word in words if word not in self.known))
-        self.known.update(zip(new, replay_merges([w.encode() for w in new], self.ranks)))
+        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.known]
+        self.known.update(zip(new, replay_merges([w.encode() for w in new], self.pairs)))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
