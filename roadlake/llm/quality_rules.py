@@ -10,11 +10,14 @@ labelled documents propose sets of cutoffs, from lenient to strict.  The others
 the holdout: a set is certified if the exact binomial upper bound of its false
 rejection rate stays within ``LIMIT``.  The sets are tested in this order up to the
 first that fails, so their number costs no certainty, and the last certified one is
-used.  Languages with too few labels to certify any set are tested once more
-together, and use the common cutoffs unless these reject more than ``LIMIT`` of
-their own good documents.  The allowed error is divided by the number of languages
-plus one, so all guarantees hold together with probability 1 - ``ERROR``.  Where that
-fails too, everything that passes the base rules is kept.
+used.  The allowed error is divided by the number of languages plus one, so these
+guarantees hold together with probability 1 - ``ERROR``.
+
+Languages with too few labels to certify any set are tested once more together.  What
+holds for them together need not hold for each.  So a language uses the common cutoffs
+only if its own holdout certifies them too, within the wider ``OWN_LIMIT`` at an error of
+``OWN_ERROR``; that takes 44 good documents without a rejection.  In all other languages
+everything that passes the base rules is kept.
 """
 
 from __future__ import annotations
@@ -46,6 +49,9 @@ MAX_REPEAT_PERCENT = 50
 #: Largest false rejection rate per language or group of languages, and the chance that any guarantee fails.
 LIMIT = 0.02
 ERROR = 0.05
+#: The same for a single language that uses common cutoffs.
+OWN_LIMIT = 0.1
+OWN_ERROR = 0.01
 #: One good labelled document in so many proposes cutoffs.
 PROPOSE = 5
 #: The first sets: how many times as far from the median as the cutoffs for the first of ``STEPS``.
@@ -129,6 +135,16 @@ def tail(count: int, rejected: int, rate: float) -> float:
     return min(1.0, exp(top) * sum(exp(t - top) for t in terms))
 
 
+def _chance(limit: float):
+    """Column function of the documents and rejections of a holdout; see :func:`tail`."""
+
+    @F.pandas_udf("double")
+    def chance(n: pd.Series, rejected: pd.Series) -> pd.Series:
+        return pd.Series([tail(int(a), int(b), limit) for a, b in zip(n, rejected)], dtype="float64")
+
+    return chance
+
+
 def _above():
     return F.exists(F.arrays_zip("share", "cutoff"), lambda x: x["share"] > x["cutoff"])
 
@@ -153,13 +169,9 @@ def _certified(labelled: DataFrame, limit: float, error: float) -> DataFrame:
         .agg(F.sum("count").alias("n"), F.sum(F.when(_above(), F.col("count")).otherwise(0)).alias("rejected"), F.first("cutoff").alias("cutoff"))
     )
 
-    @F.pandas_udf("double")
-    def chance(n: pd.Series, rejected: pd.Series) -> pd.Series:
-        return pd.Series([tail(int(a), int(b), limit) for a, b in zip(n, rejected)], dtype="float64")
-
     failed = F.min(F.when(F.col("chance") > error, F.col("step")))
     return (
-        tested.withColumn("chance", chance("n", "rejected"))
+        tested.withColumn("chance", _chance(limit)("n", "rejected"))
         .groupBy("stratum")
         .agg(F.coalesce(failed, F.lit(len(sets))).alias("passed"), F.array_sort(F.collect_list(F.struct("step", "cutoff"))).alias("sets"))
         .where("passed > 0")
@@ -192,13 +204,13 @@ def cutoffs(measured: DataFrame, labels: DataFrame, limit: float = LIMIT, error:
     others = labelled.join(F.broadcast(certain), F.col("stratum").eqNullSafe(F.col("certain")), "left").where("found is null")
     common = _certified(others.select(F.lit(0).alias("stratum"), "share", "holdout"), limit, allowed).select("cutoff")
     shared = (
-        others.select("stratum", "share")
+        others.where("holdout")
         .crossJoin(F.broadcast(common))
         .groupBy("stratum")
-        .agg(F.avg(_above().cast("int")).alias("rejected"), F.first("cutoff").alias("cutoff"))
-        .where(F.col("rejected") <= limit)
+        .agg(F.count("*").alias("n"), F.sum(_above().cast("int")).alias("rejected"), F.first("cutoff").alias("cutoff"))
+        .where(_chance(OWN_LIMIT)("n", "rejected") <= OWN_ERROR)
     )
-    return own.unionByName(shared.drop("rejected")).withColumnRenamed("stratum", "lang")
+    return own.unionByName(shared.select("stratum", "cutoff")).withColumnRenamed("stratum", "lang")
 
 
 def judge(measured: DataFrame, certified: DataFrame) -> DataFrame:

@@ -244,3 +244,18 @@ def test_binomial_tail_is_exact():
     want = sum(comb(50, k) * 0.1**k * 0.9 ** (50 - k) for k in range(4))
     assert quality_rules.tail(50, 3, 0.1) == pytest.approx(want)
     assert quality_rules.tail(5, 5, 0.1) == 1
+
+
+def test_few_labels_of_a_language_do_not_cost_its_texts(spark):
+    """Made-up texts: one language has longer words and a single label, and others many labels."""
+    pick = random.Random(4)
+
+    def text(letters):
+        return " ".join("".join(pick.choices("abcdefgh", k=letters)) for _ in range(60))
+
+    rows = [(i, ["en", "de", "fr", "es"][i % 4], text(6)) for i in range(800)] + [(1000 + i, "fi", text(12)) for i in range(100)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in [*range(800), 1000]], "doc_id long, quality int")
+    rated = quality_rules.rate_documents(documents, labels).where("not kept").groupBy("lang").count().collect()
+    assert all(r["lang"] != "fi" and r["count"] <= 10 for r in rated)
+    assert quality_rules.tail(44, 0, quality_rules.OWN_LIMIT) <= quality_rules.OWN_ERROR < quality_rules.tail(43, 0, quality_rules.OWN_LIMIT)
