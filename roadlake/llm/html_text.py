@@ -33,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Elements without content, elements whose content is not markup, and elements never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe svg math template".split())
-HIDDEN = frozenset("nav footer aside form menu dialog button select option datalist object audio video canvas head".split()) | RAW
+HIDDEN = frozenset("nav footer aside menu dialog button select option datalist object audio video canvas head".split()) | RAW
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -53,8 +53,10 @@ REPLIES = frozenset("comment comments discussion disqus replies reply respond".s
 PARTS = frozenset("area block body bottom box container content inner item items left list outer right section top wrap wrapper".split())
 #: First words of names that tell a state of the page, as in "has-sidebar".
 STATES = frozenset("has hide is no not with without".split())
-#: Nesting kept in a tree; deeper elements count as part of the last one.
+#: Nesting kept in a tree; deeper elements count as part of the last one, or are left out if hidden.
 DEPTH = 48
+#: Stands for the deep elements that are left out.
+NOWHERE = -1
 #: Pages that must agree before constant text counts as template.
 AGREE = 5
 
@@ -79,7 +81,7 @@ class Page:
         for token in _TOKEN.finditer(html):
             if token.start() < at:
                 continue
-            if token.start() > at:
+            if token.start() > at and stack[-1][0] != NOWHERE:
                 self.pieces.append((stack[-1][0], html[at : token.start()]))
             at = token.end()
             tag = token[2]
@@ -89,13 +91,14 @@ class Page:
             if token[1]:
                 self._close(stack, tag)
             elif tag == "br":
-                self.pieces.append((stack[-1][0], " "))
+                if stack[-1][0] != NOWHERE:
+                    self.pieces.append((stack[-1][0], " "))
             elif tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             elif tag not in ("html", "body"):
                 self._open(stack, tag, token[3])
-        if at < len(html):
+        if at < len(html) and stack[-1][0] != NOWHERE:
             self.pieces.append((stack[-1][0], html[at:]))
 
     def _open(self, stack: list[tuple[int, str]], tag: str, attributes: str) -> None:
@@ -121,7 +124,7 @@ class Page:
             return
         self.open[tag] += 1
         if len(stack) > DEPTH:
-            stack.append((stack[-1][0], tag))
+            stack.append((NOWHERE if tag in HIDDEN else stack[-1][0], tag))
             return
         given = [n for m in _NAME.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
         names = sorted({"-".join(_WORDS.findall(n)) for n in given} - {""})
@@ -269,14 +272,14 @@ def content(template: list, page: dict[int, list]) -> set[int]:
         tag, *names = node[LABEL].split(" ")
         if tag in HIDDEN or (tag == "header" and not in_article):
             return True
-        found = {_beside(n) for n in names} - {None}
+        found = {_beside(n) for n in names} - {None} | ({tag} if tag == "form" else set())
         if found and tag not in ("article", "main"):
-            # a name alone does not rule out what holds the article
+            # a name alone does not rule out what holds the article, nor does a form around the page
             chars, inside = held[id(node)]
             if chars <= (0.5 if REPLIES.isdisjoint(found) else 0.9) * most or inside < works:
                 return True
         chars, linked = _totals(node)
-        if tag not in ("p", "article", "main", "html", "h1") and chars and linked > 0.6 * chars:
+        if not in_article and tag not in ("p", "article", "main", "html", "h1") and chars and linked > 0.6 * chars:
             return True
         return varying and chars > 0 and tag in ("div", "section", "ul", "ol", "table", "p", "header") and _constant(node, pages)
 

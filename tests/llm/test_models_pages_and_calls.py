@@ -132,3 +132,21 @@ def test_tool_calls(spark):
 @pytest.mark.parametrize("value, text", [(1.0, "1"), ({"b": [1.5, None], "a": "é"}, '{"a":"é","b":[1.5,null]}')])
 def test_canonical_json(value, text):
     assert tool_calls.canonical(value) == text
+
+
+ARTICLE = "<article><p>The first paragraph tells a story.</p><p>The second one ends it.</p>{}</article>"
+STORY = "The first paragraph tells a story.\nThe second one ends it."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        # made-up pages: all in one form, with a small form, with references, and with a very deep aside
+        (f"<form action=x><div>{ARTICLE.format('')}</div><input name=q></form>", STORY),
+        (f"{ARTICLE.format('')}<form><label>Your address</label><input></form>", STORY),
+        (ARTICLE.format("<ul><li><a href=1>Source one</a></li><li><a href=2>Source two</a></li></ul>"), f"{STORY}\nSource one\nSource two"),
+        (ARTICLE.format("<div>" * 60 + "deep<aside>beside<br>it</aside>end" + "</div>" * 60), f"{STORY}\ndeep\nend"),
+    ],
+)
+def test_articles_stay_whole(page, text):
+    assert html_text.main_text(f"<html><body><nav><a href=/>Home</a></nav>{page}</body></html>") == text
