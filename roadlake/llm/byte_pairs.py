@@ -35,8 +35,8 @@ from roadlake.llm import texts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text whose words are held at once, and words whose tokens a task keeps.
-BLOCK = 6 << 20
-KEPT_WORDS = 400_000
+BLOCK = 3 << 20
+KEPT_WORDS = 250_000
 #: Rank of a pair that does not merge.
 NEVER = 2**31 - 1
 

@@ -30,11 +30,11 @@ WINDOW = 13
 #: Words in the grams whose smallest hash is the minimiser.
 GRAM = 3
 #: Bytes of text handled at once in a task.
-BLOCK = 4 << 20
-#: Buckets per shuffle partition; a bucket is what one call holds in memory.
-BUCKETS_A_PARTITION = 3
+BLOCK = 2 << 20
+#: Bytes of text for each bucket; a bucket is what one call holds in memory.
+BUCKET = 4 << 20
 #: Bytes of packed strings that a task gathers before it compresses them by bucket.
-GATHERED = 32 << 20
+GATHERED = 12 << 20
 
 PACKED_SCHEMA = "bucket int, ids binary, hashes binary, starts binary, ends binary, strings binary, size long"
 _FIELDS = ["bucket", "ids", "hashes", "starts", "ends", "strings", "size"]
@@ -181,8 +181,8 @@ def _repeats(table: pa.Table, window: int) -> pa.Table:
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word ranges made of windows that also start in a document with a smaller id."""
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * BUCKETS_A_PARTITION
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // BUCKET, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     packed = found.keyed(documents).mapInArrow(partial(_pack, window=window, buckets=buckets), PACKED_SCHEMA)
 
     def repeats(table: pa.Table) -> pa.Table:
